@@ -37,11 +37,13 @@ from perkflow.operators.changes import PAYMENT_IMAGE_COLS, drop_deletes, fold_re
 from perkflow.operators.chunks import CHUNK, SEED_CHUNK, SINGLE, SeqChunks
 
 PAYMENT_COLS = [f"payment_{c}" for c in PAYMENT_IMAGE_COLS]
-HEADER_COLS = ["seq", "feed", "bill_key", "pos", "initiator_id", "type", "state", "actor_key"]
+HEADER_COLS = [
+    "seq", "feed", "msg_ts", "bill_key", "pos", "initiator_id", "type", "state", "actor_key", "amount_total",
+]
 # Stored per-bill state: enough to continue the fold.
 STATE_DDL = (
     "bill_key string, cnt bigint, last_first struct<seq: bigint, type: string, state: int>, "
-    "initiator bigint, last_seq bigint"
+    "initiator bigint, amount_total double, last_seq bigint"
 )
 
 
@@ -53,6 +55,7 @@ def fold_input(changes: DataFrame, null_before: str = "keep") -> DataFrame:
         .select(
             "seq",
             "feed",
+            "msg_ts",
             key_text(F.col("after_bill_id")).alias("bill_key"),
             F.col("after_is_first").alias("_f"),
             F.col("after_user_id").alias("_u"),
@@ -77,7 +80,8 @@ def fold(
 
     Returns ``(headers, payments, end_state)``:
 
-    * headers: seq, feed, bill_key, pos, initiator_id, type, state, actor_key;
+    * headers: seq, feed, msg_ts, bill_key, pos, initiator_id, type, state,
+      actor_key and amount_total (sum of the listed payment amounts);
     * payments: bill_key, pos and the twelve ``payment_*`` columns;
     * end_state: the stored bill state after these rows (``STATE_DDL``).
 
@@ -94,6 +98,7 @@ def fold(
     first_struct = F.when(F.col("_f"), F.struct(F.col("seq"), F.col("_type").alias("type"), F.col("_state").alias("state")))
     r = (
         r.withColumn("_lcnt", F.count(F.lit(1)).over(run))
+        .withColumn("_lsum", F.sum(F.coalesce(F.col("payment_amount"), F.lit(0.0))).over(run))
         .withColumn("_lepoch", F.sum(F.col("_f").cast("int")).over(run))
         .withColumn("_llast", F.max(first_struct).over(run))
     )
@@ -104,6 +109,7 @@ def fold(
 
     summ = r.groupBy("bill_key", CHUNK).agg(
         F.count(F.lit(1)).alias("cnt"),
+        F.sum(F.coalesce(F.col("payment_amount"), F.lit(0.0))).alias("amt"),
         F.max(F.col("_f").cast("int")).alias("has_first"),
         F.max(first_struct).alias("last_first"),
         F.coalesce(F.max_by("_linit", "seq"), F.lit(0).cast("bigint")).alias("value"),
@@ -115,6 +121,7 @@ def fold(
                 "bill_key",
                 F.lit(SEED_CHUNK).cast("bigint").alias(CHUNK),
                 F.col("cnt"),
+                F.col("amount_total").alias("amt"),
                 F.col("last_first").isNotNull().cast("int").alias("has_first"),
                 "last_first",
                 F.col("initiator").alias("value"),
@@ -130,6 +137,7 @@ def fold(
             "cnt",
             "last_first",
             F.col("value").alias("initiator"),
+            F.col("amt").alias("amount_total"),
             "last_seq",
         )
     else:
@@ -138,6 +146,7 @@ def fold(
         upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         s = (
             summ.withColumn("cnt_before", F.coalesce(F.sum("cnt").over(before), F.lit(0).cast("bigint")))
+            .withColumn("amt_before", F.coalesce(F.sum("amt").over(before), F.lit(0.0)))
             .withColumn("first_before", F.max("last_first").over(before))
             .withColumn("_cepoch", F.sum("has_first").over(upto))
         )
@@ -148,7 +157,7 @@ def fold(
             "init_end", F.coalesce(F.first(_nonzero(F.col("value")), ignorenulls=True).over(cep), F.lit(0).cast("bigint"))
         ).withColumn("init_before", F.coalesce(F.lag("init_end").over(by_key), F.lit(0).cast("bigint")))
         carried = s.where(F.col(CHUNK) != SEED_CHUNK).select(
-            "bill_key", CHUNK, "cnt_before", "first_before", "init_before"
+            "bill_key", CHUNK, "cnt_before", "amt_before", "first_before", "init_before"
         )
         last = s.groupBy("bill_key").agg(
             F.max_by(
@@ -156,15 +165,16 @@ def fold(
                     (F.col("cnt_before") + F.col("cnt")).alias("cnt"),
                     F.greatest(F.col("first_before"), F.col("last_first")).alias("last_first"),
                     F.col("init_end").alias("initiator"),
+                    (F.col("amt_before") + F.col("amt")).alias("amount_total"),
                 ),
                 F.col(CHUNK),
             ).alias("e"),
             F.max("last_seq").alias("last_seq"),
         )
-        ends = last.select("bill_key", "e.cnt", "e.last_first", "e.initiator", "last_seq")
+        ends = last.select("bill_key", "e.cnt", "e.last_first", "e.initiator", "e.amount_total", "last_seq")
 
     if carried is None:
-        h = r.withColumn("cnt_before", F.lit(0).cast("bigint")).withColumn(
+        h = r.withColumn("cnt_before", F.lit(0).cast("bigint")).withColumn("amt_before", F.lit(0.0)).withColumn(
             "first_before", F.lit(None).cast("struct<seq: bigint, type: string, state: int>")
         ).withColumn("init_before", F.lit(0).cast("bigint"))
     else:
@@ -178,6 +188,7 @@ def fold(
     h = h.select(
         "seq",
         "feed",
+        "msg_ts",
         "bill_key",
         (F.coalesce(F.col("cnt_before"), F.lit(0).cast("bigint")) + F.col("_lcnt")).alias("pos"),
         initiator.alias("initiator_id"),
@@ -185,6 +196,7 @@ def fold(
         F.coalesce(
             F.when(in_epoch, F.col("_llast.state")).otherwise(F.col("first_before.state")), F.lit(S.STATE_NONE)
         ).alias("state"),
+        (F.coalesce(F.col("amt_before"), F.lit(0.0)) + F.col("_lsum")).alias("amount_total"),
         *PAYMENT_COLS,
     ).withColumn("actor_key", F.col("initiator_id").cast("string"))
     headers = h.select(*HEADER_COLS)

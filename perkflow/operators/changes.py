@@ -53,6 +53,8 @@ def payment_changes(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         "feed",
         "seq",
         "key",
+        "msg_ts",
+        (F.col("outcome") == F.lit(D.NULL_MESSAGE)).alias("null_message"),
         F.col("rec.tableName").alias("table_name"),
         F.col("rec.operationType").alias("operation_type"),
         before.isNotNull().alias("has_before"),

@@ -49,3 +49,34 @@ def apply_rule(df: DataFrame, rule: RewardRule = constant_rule) -> DataFrame:
     return df.select("*", r).select(
         *[c for c in df.columns], *[F.col(f"_r.{j}").alias(c) for j, c, _ in S.REWARD_FIELDS]
     )
+
+
+def campaign_terms_rule() -> Column:
+    """Reward from the campaign's terms, for a joined bill update.
+
+    Reads ``state``, ``msg_ts``, ``amount_total``, ``bill_currency`` and the
+    ``user`` and ``campaign`` structs.  A completed bill (state 3) whose update
+    falls inside the campaign's ``[from, to]`` window (epoch seconds; a
+    missing end is open) earns:
+
+    * ``percent`` / ``cashback``: ``calculationBase`` percent of the bill total;
+    * ``fixed`` / ``fee``: ``calculationBase`` itself;
+
+    doubled for special users, rounded to cents and paid to the actor at the
+    actor's mail address in the bill's currency.  Other updates earn nothing.
+    """
+    camp, user = F.col("campaign"), F.col("user")
+    base = camp.getField("calculation_base").try_cast("double")
+    kind = F.lower(F.trim(camp.getField("calculation_type")))
+    t = F.unix_seconds(F.col("msg_ts"))
+    in_window = (t >= F.coalesce(camp.getField("from_ts"), F.lit(0))) & (
+        camp.getField("to_ts").isNull() | (t <= camp.getField("to_ts"))
+    )
+    amount = (
+        F.when(kind.isin("percent", "cashback"), F.col("amount_total") * base / F.lit(100.0))
+        .when(kind.isin("fixed", "fee"), base)
+    )
+    amount = F.round(amount * F.when(user.getField("is_special"), F.lit(2.0)).otherwise(F.lit(1.0)), 2)
+    eligible = (F.col("state") == F.lit(S.STATE_COMPLETED)) & in_window & amount.isNotNull() & (amount > 0)
+    r = reward(user.getField("user_id"), user.getField("mail"), F.coalesce(F.col("bill_currency"), F.lit("USD")), amount)
+    return F.when(eligible, F.array(r)).otherwise(F.array().cast(f"array<{REWARD_STRUCT}>"))

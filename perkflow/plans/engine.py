@@ -119,11 +119,16 @@ class Engine:
             self._chunks = SeqChunks.plan(frames, target_rows=self.options.chunk_rows)
         return self._chunks
 
+    def tap(self, stage: str, df: DataFrame) -> DataFrame:
+        """Hook to observe the rows flowing through a stage; identity by default."""
+        return df
+
     # -- bills -------------------------------------------------------------
     @cached_property
     def folded(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         rows = B.fold_input(self.payments_in, self.options.null_before)
-        return B.fold(rows, self.chunks)
+        headers, payments, ends = B.fold(rows, self.chunks)
+        return self.tap("bill_updates", headers), payments, ends
 
     @property
     def headers(self) -> DataFrame:
@@ -142,7 +147,8 @@ class Engine:
     # -- lookup tables -----------------------------------------------------
     @cached_property
     def user_table(self) -> V.Versioned:
-        return V.user_versions(self.users_in)
+        v = V.user_versions(self.users_in)
+        return V.Versioned(self.tap("user_changes", v.rows), v.payload)
 
     @cached_property
     def campaign_table(self) -> V.Versioned:
@@ -152,8 +158,8 @@ class Engine:
     @cached_property
     def campaign_join_table(self) -> V.Versioned:
         """Campaigns by exact type; a campaign without a type matches nothing."""
-        c = self.campaigns_in.where(F.col("campaign.type").isNotNull())
-        return V.campaign_versions(c, key=F.col("campaign.type"))
+        c = self.tap("campaign_records", self.campaigns_in.where(F.col("campaign").isNotNull()))
+        return V.campaign_versions(c.where(F.col("campaign.type").isNotNull()), key=F.col("campaign.type"))
 
     # -- joins -------------------------------------------------------------
     def join_users(self, how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ such as tests set the setting when it is unset.
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,14 +56,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared working folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required.  A single-machine session
+    (``local`` master) without it gets a fresh temporary folder, which is
+    then registered as its checkpoint folder.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs that keep state need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="perkflow-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that keep state need a shared folder"
-        )
     return d.rstrip("/")
 
 
@@ -110,6 +114,3 @@ def touch(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(p, True).close()
 
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
