@@ -265,3 +265,66 @@ def group(rows, key):
     for r in rows:
         d[key(r)].append(r)
     return d
+
+
+def decode_changes_rows(feeds):
+    """decode_payment_changes in plain Python: {(feed, seq): row dict} of non-rejected messages."""
+    out = {}
+    for name, rows in feeds.items():
+        for r in distinct(rows):
+            st, env = decode_envelope(r["value"], S.PAYMENT_FIELDS)
+            if st == "rejected":
+                continue
+            env = env or {"tableName": None, "operationType": None, "before": None, "after": None}
+            row = {
+                "table_name": env["tableName"],
+                "operation_type": env["operationType"],
+                "has_before": env["before"] is not None,
+                "has_after": env["after"] is not None,
+            }
+            for img in ("before", "after"):
+                for j, c, _ in S.PAYMENT_FIELDS:
+                    row[f"{img}_{c}"] = env[img][j] if env[img] is not None else None
+            out[(name, r["seq"])] = row
+    return out
+
+
+def rejected_keys(feed_rows):
+    """{(feed, seq)} of messages that do not decode; ``feed_rows``: {name: (rows, decoder)}."""
+    out = set()
+    for name, (rows, dec) in feed_rows.items():
+        for r in distinct(rows):
+            if dec(r["value"])[0] == "rejected":
+                out.add((name, r["seq"]))
+    return out
+
+
+BILL_LEAVES = [("state", S.INT), ("initiatorId", S.LONG), ("type", S.STRING)]
+
+
+def decode_composite(value):
+    st, o = parse(value)
+    if st != "decoded":
+        return st, None
+    try:
+        action = o.get("action")
+        if action is not None and not isinstance(action, dict):
+            raise Reject("action")
+        action = action or {}
+        b = action.get("action")
+        bill = None
+        if b is not None:
+            if not isinstance(b, dict):
+                raise Reject("bill")
+            bill = {j: _leaf(t, b.get(j)) for j, t in BILL_LEAVES}
+            bill["state"] = bill["state"] if bill["state"] is not None else 0
+            bill["initiatorId"] = bill["initiatorId"] if bill["initiatorId"] is not None else 0
+            ps = b.get("payments")
+            if ps is not None and not isinstance(ps, list):
+                raise Reject("payments")
+            bill["payments"] = None if ps is None else [record(S.PAYMENT_FIELDS, p) for p in ps]
+        actor = record(S.USER_FIELDS, action.get("actor"), S.USER_DEFAULTS)
+        camp = record(S.CAMPAIGN_FIELDS, o.get("campaign"))
+    except Reject:
+        return "rejected", None
+    return "decoded", {"bill": bill, "actor": actor, "campaign": camp}
