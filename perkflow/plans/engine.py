@@ -30,7 +30,7 @@ from perkflow.operators import versions as V
 from perkflow.operators.asof import asof_join
 from perkflow.operators.chunks import SeqChunks
 from perkflow.operators.rewards import RewardRule, apply_rule, constant_rule
-from perkflow.sources.feeds import read_feed, tag_feed, union_feeds
+from perkflow.sources.feeds import read_feed, spread, tag_feed, union_feeds
 
 REWARD_COLS = ["seq", "bill_key", "actor_key", "user_id", "campaign_id", "reward_user_id", "reward_email", "currency", "amount"]
 
@@ -76,7 +76,7 @@ class Inputs:
         self.spark, self.base = spark, base
 
     def raw(self, name: str) -> DataFrame:
-        return tag_feed(read_feed(self.spark, self.base, name), name)
+        return tag_feed(spread(read_feed(self.spark, self.base, name)), name)
 
     def raws(self, names) -> DataFrame:
         return union_feeds(self.raw(n) for n in names)

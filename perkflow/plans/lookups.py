@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from perkflow import schemas as S
 from perkflow.operators import changes as C
 from perkflow.operators import versions as V
+from perkflow.operators.components import components
+from perkflow.functions.keys import key_text
 from perkflow.operators.chunks import SeqChunks
 from perkflow.plans.engine import Inputs
 
@@ -123,3 +125,27 @@ def compact_keyed(raw: DataFrame) -> DataFrame:
     )
     return last.where(F.col("m.value").isNotNull()).select("feed", "key", F.col("m.seq").alias("seq"),
                                                            F.col("m.value").alias("value"))
+
+
+def mail_identity(mail):
+    """Mail text for matching accounts: outer white space trimmed, case folded.
+
+    Lower-casing plus the two folds it misses (sharp s and final sigma).
+    """
+    t = F.regexp_replace(mail, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(F.regexp_replace(F.lower(t), "ß", "ss"), "ς", "σ")
+
+
+def shared_mail_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts linked by a shared mail address, directly or through a chain.
+
+    One row per user key in a group of two or more; ``group`` is the group's
+    smallest key and ``size`` its number of keys.
+    """
+    img = C.after_image(C.user_changes(Inputs(spark, base).raw(S.USER_FEED)))
+    edges = img.select(key_text(F.col("user_id")).alias("node"), mail_identity(F.col("mail")).alias("via"))
+    labels = components(edges)
+    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    return labels.join(sized, "label").select(
+        F.col("node").alias("user_key"), F.col("label").alias("group"), "size"
+    )

@@ -26,6 +26,20 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_DDL).parquet(feed_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    A feed stored as one large row group is read by one task, and the JSON
+    decode after it would run on a single core.  Inputs that already have as
+    many splits as cores (any large feed) are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stream_feed(
     spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
