@@ -153,8 +153,8 @@ def run_step(
     store.write(V.winner_state(users, user_state), "users", run)
     store.write(V.winner_state(camps, camp_state), "campaigns", run)
 
-    ju = asof_join(headers, F.col("actor_key"), users.rows, "user", chunks, seed=user_state)
     key = F.col("type") if options.campaign_key == "type" else F.col("actor_key")
+    ju = asof_join(headers, F.col("actor_key"), users.rows, "user", chunks, seed=user_state)
     if options.campaign_key == "type":
         ju = ju.where(F.col("type").isNotNull())
     jc = asof_join(ju, key, camps.rows, "campaign", chunks, seed=camp_state)
@@ -166,7 +166,7 @@ def run_step(
     rewards = store.write(apply_rule(j, options.rule).select(*REWARD_COLS), "rewards", run)
     counts = {
         "bill_updates": headers.count(),
-        "user_changes": C.drop_deletes(inputs.users).count(),
+        "user_changes": users.rows.count(),
         "campaign_records": c_in.count(),
         "rewards": rewards.count(),
     }

@@ -219,7 +219,8 @@ def stream_latest_users(spark: SparkSession, base: str, root: str | None = None)
     store = _versions_job(spark, base, S.USER_FEED, root,
                           lambda b: V.user_versions(C.user_changes(b, dedupe=False)))
     h = _all_batches(store, "history")
-    return h.select("seq", F.col("user_id"), "inserted", "is_special", "mail", "winner_seq")
+    # The user id as text, "null" for a change without id, as in the batch history.
+    return h.select("seq", F.col("key").alias("user_id"), "inserted", "is_special", "mail", "winner_seq")
 
 
 def stream_latest_campaigns(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
