@@ -206,3 +206,43 @@ def encode_composite(spark: SparkSession, base: str) -> DataFrame:
     recs = composite_records(spark, base)
     return recs.select("seq", "key", E.composite_json(F.col("rec")).alias("value"))
 
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names) for the
+# jobs above that work on raw messages; tests compare the jobs with it.
+
+ALL_MESSAGES_SQL = """
+    SELECT 'payment_feed' AS feed, * FROM payment_feed
+    UNION ALL SELECT 'legacy_payment_feed', * FROM legacy_payment_feed
+    UNION ALL SELECT 'user_feed', * FROM user_feed
+    UNION ALL SELECT 'campaign_feed', * FROM campaign_feed
+    UNION ALL SELECT 'rewardable_feed', * FROM rewardable_feed
+"""
+
+REDELIVERED_MESSAGES_SQL = f"""
+SELECT feed, value, count(DISTINCT seq) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({ALL_MESSAGES_SQL}) m
+WHERE value IS NOT NULL
+GROUP BY feed, value
+HAVING count(DISTINCT seq) >= 2
+"""
+
+DEDUPE_LANDING_COPIES_SQL = f"""
+SELECT feed, seq, any_value(key) AS key, any_value(value) AS value,
+       any_value(topic_partition) AS topic_partition, any_value(topic_offset) AS topic_offset,
+       any_value(msg_ts) AS msg_ts, count(*) AS copies
+FROM ({ALL_MESSAGES_SQL}) m
+GROUP BY feed, seq
+"""
+
+LATE_MESSAGES_SQL = f"""
+WITH m AS (SELECT DISTINCT feed, seq, epoch_us(msg_ts) AS ts FROM ({ALL_MESSAGES_SQL}) a),
+l AS (
+    SELECT feed, seq, ts,
+           max(ts) OVER (PARTITION BY feed ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM m
+)
+SELECT feed, seq, CAST(floor((prev - ts) / 1000000) AS BIGINT) AS lag_s
+FROM l
+WHERE prev - ts > CAST(3600000000 AS BIGINT)
+"""

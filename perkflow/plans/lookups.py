@@ -149,3 +149,88 @@ def shared_mail_accounts(spark: SparkSession, base: str) -> DataFrame:
     return labels.join(sized, "label").select(
         F.col("node").alias("user_key"), F.col("label").alias("group"), "size"
     )
+
+
+# Reference SQL (DuckDB, feeds registered as views under their names); tests
+# compare the jobs above with it.
+
+STREAM_TO_TABLE_SQL = """
+WITH m AS (
+    SELECT DISTINCT 'payment_feed' AS feed, seq, key, value FROM payment_feed
+    UNION ALL SELECT DISTINCT 'user_feed', seq, key, value FROM user_feed
+    UNION ALL SELECT DISTINCT 'campaign_feed', seq, key, value FROM campaign_feed
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY feed, key ORDER BY seq DESC) AS rn
+    FROM m WHERE key IS NOT NULL
+)
+SELECT feed, key, seq, value FROM ranked WHERE rn = 1 AND value IS NOT NULL
+"""
+
+# Decoded user after images: messages that are JSON objects whose images are
+# objects or null and whose four known fields hold acceptable values.
+USER_IMAGES_SQL = """
+WITH msgs AS (SELECT seq, any_value(value) AS value FROM user_feed GROUP BY seq),
+typed AS (
+    SELECT seq, value,
+        json_type(value, '$.before') AS tb, json_type(value, '$.after') AS ta,
+        json_type(value, '$.before.id') AS b_id, json_type(value, '$.after.id') AS a_id,
+        json_type(value, '$.before.inserted') AS b_ins, json_type(value, '$.after.inserted') AS a_ins,
+        json_extract_string(value, '$.before.inserted') AS b_ins_s,
+        json_extract_string(value, '$.after.inserted') AS a_ins_s,
+        json_type(value, '$.before.isSpecial') AS b_sp, json_type(value, '$.after.isSpecial') AS a_sp,
+        json_extract_string(value, '$.before.isSpecial') AS b_sp_s,
+        json_extract_string(value, '$.after.isSpecial') AS a_sp_s,
+        json_type(value, '$.before.mail') AS b_mail, json_type(value, '$.after.mail') AS a_mail,
+        json_type(value, '$.tableName') AS t_tn, json_type(value, '$.operationType') AS t_op
+    FROM msgs
+    WHERE value IS NOT NULL AND trim(value, ' \t\n\r') <> 'null'
+      AND json_valid(value) AND json_type(value) = 'OBJECT'
+),
+ok AS (
+    SELECT * FROM typed
+    WHERE coalesce(tb, 'NULL') IN ('NULL', 'OBJECT') AND coalesce(ta, 'NULL') IN ('NULL', 'OBJECT')
+      AND coalesce(t_tn, 'NULL') NOT IN ('OBJECT', 'ARRAY') AND coalesce(t_op, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+      AND coalesce(b_id, 'NULL') NOT IN ('OBJECT', 'ARRAY') AND coalesce(a_id, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+      AND coalesce(b_mail, 'NULL') NOT IN ('OBJECT', 'ARRAY') AND coalesce(a_mail, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+      AND (coalesce(b_ins, 'NULL') = 'NULL'
+           OR (b_ins IN ('BIGINT', 'UBIGINT', 'VARCHAR') AND regexp_full_match(b_ins_s, '-?[0-9]+')
+               AND TRY_CAST(b_ins_s AS BIGINT) IS NOT NULL))
+      AND (coalesce(a_ins, 'NULL') = 'NULL'
+           OR (a_ins IN ('BIGINT', 'UBIGINT', 'VARCHAR') AND regexp_full_match(a_ins_s, '-?[0-9]+')
+               AND TRY_CAST(a_ins_s AS BIGINT) IS NOT NULL))
+      AND (coalesce(b_sp, 'NULL') IN ('NULL', 'BOOLEAN') OR (b_sp = 'VARCHAR' AND b_sp_s IN ('true', 'false')))
+      AND (coalesce(a_sp, 'NULL') IN ('NULL', 'BOOLEAN') OR (a_sp = 'VARCHAR' AND a_sp_s IN ('true', 'false')))
+)
+SELECT seq,
+    json_extract_string(value, '$.after.id') AS user_id,
+    coalesce(CAST(a_ins_s AS BIGINT), 0) AS inserted,
+    coalesce(a_sp_s = 'true', false) AS is_special,
+    json_extract_string(value, '$.after.mail') AS mail
+FROM ok
+WHERE ta = 'OBJECT'
+"""
+
+LATEST_USERS_SQL = f"""
+WITH img AS ({USER_IMAGES_SQL})
+SELECT coalesce(user_id, 'null') AS user_key,
+       arg_max(seq, (inserted, seq)) AS winner_seq,
+       arg_max(inserted, (inserted, seq)) AS inserted,
+       arg_max(is_special, (inserted, seq)) AS is_special,
+       arg_max(mail, (inserted, seq)) AS mail
+FROM img
+GROUP BY coalesce(user_id, 'null')
+"""
+
+USER_HISTORY_SQL = f"""
+WITH img AS ({USER_IMAGES_SQL}),
+k AS (SELECT *, coalesce(user_id, 'null') AS user_key FROM img),
+w AS (
+    SELECT seq, user_key,
+           max((inserted, seq)) OVER (PARTITION BY user_key ORDER BY seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS win
+    FROM k
+)
+SELECT w.seq, w.user_key, k.seq AS winner_seq, k.inserted, k.is_special, k.mail
+FROM w JOIN k ON k.seq = w.win[2]
+"""
