@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from perkflow import schemas as S
 from perkflow.functions.keys import bill_state, key_text
 from perkflow.operators.changes import PAYMENT_IMAGE_COLS, drop_deletes, fold_reject_reason, patched
-from perkflow.operators.chunks import CHUNK, SEED_CHUNK, SINGLE, SeqChunks
+from perkflow.operators.chunks import CHUNK, SEED_CHUNK, SINGLE, SeqChunks, materialize_once
 
 PAYMENT_COLS = [f"payment_{c}" for c in PAYMENT_IMAGE_COLS]
 HEADER_COLS = [
@@ -106,6 +106,9 @@ def fold(
         Window.partitionBy(*part, "_lepoch").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     r = r.withColumn("_linit", F.first(_nonzero(F.col("_u")), ignorenulls=True).over(epoch_run))
+    if not (chunks.single and state is None):
+        # Rows feed both the chunk summaries and the final join: write them once.
+        r = materialize_once(r)
 
     summ = r.groupBy("bill_key", CHUNK).agg(
         F.count(F.lit(1)).alias("cnt"),

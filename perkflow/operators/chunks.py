@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from perkflow.session import shared_dir
+
 CHUNK = "_chunk"
 SEED_CHUNK = -1
 
@@ -83,6 +85,16 @@ class SeqChunks:
 SINGLE = SeqChunks()
 
 
+def materialize_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds two branches of a plan: without
+    it, each branch would recompute it from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_max(
     rows: DataFrame,
     key: str,
@@ -112,6 +124,9 @@ def running_max(
     r = r.withColumn("_local", F.max(value).over(w))
     if chunks.single and seed is None:
         return r.withColumnRenamed("_local", out).drop(CHUNK)
+    # The scanned rows feed both the chunk summaries and the final join: write
+    # them once so the input is not decoded and shuffled a second time.
+    r = materialize_once(r)
 
     summ = r.groupBy(key, CHUNK).agg(F.max(value).alias("_v"))
     if seed is not None:
