@@ -102,6 +102,23 @@ class Engine:
         self.options = options
         self._chunks = chunks
 
+    @classmethod
+    def from_inputs(
+        cls,
+        actions: list[DataFrame],
+        actors: list[DataFrame],
+        campaigns: list[DataFrame],
+        options: EngineOptions = EngineOptions(),
+    ) -> "Engine":
+        """An engine over lists of decoded inputs per role, each merged (duplicates kept).
+
+        Every role needs at least one input.
+        """
+        for role, dfs in (("action", actions), ("actor", actors), ("campaign", campaigns)):
+            if not dfs:
+                raise ValueError(f"the {role} role needs at least one input")
+        return cls(union_feeds(actions), union_feeds(actors), union_feeds(campaigns), options)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str, options: EngineOptions = EngineOptions()) -> "Engine":
         inp = Inputs(spark, base)
