@@ -70,6 +70,42 @@ def _nonzero(c: Column) -> Column:
     return F.when(c.isNotNull() & (c != F.lit(0)), c)
 
 
+def _distinct(r: DataFrame, part: list[str], dedupe: bool) -> DataFrame:
+    """Drop landing copies (equal seq) inside the current partitioning."""
+    return r.dropDuplicates([*part, "seq"]) if dedupe else r
+
+
+def _first_struct() -> Column:
+    return F.when(F.col("_f"), F.struct(F.col("seq"), F.col("_type").alias("type"), F.col("_state").alias("state")))
+
+
+def _local_scan(r: DataFrame, part: list[str]) -> DataFrame:
+    """Running values within each partition of ``part``, in seq order."""
+    run = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    r = (
+        r.withColumn("_lcnt", F.count(F.lit(1)).over(run))
+        .withColumn("_lsum", F.sum(F.coalesce(F.col("payment_amount"), F.lit(0.0))).over(run))
+        .withColumn("_lepoch", F.sum(F.col("_f").cast("int")).over(run))
+        .withColumn("_llast", F.max(_first_struct()).over(run))
+    )
+    epoch_run = (
+        Window.partitionBy(*part, "_lepoch").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return r.withColumn("_linit", F.first(_nonzero(F.col("_u")), ignorenulls=True).over(epoch_run))
+
+
+def _summaries(r: DataFrame) -> DataFrame:
+    """One row per (bill key, chunk): what the chunk passes on to later chunks."""
+    return r.groupBy("bill_key", CHUNK).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.sum(F.coalesce(F.col("payment_amount"), F.lit(0.0))).alias("amt"),
+        F.max(F.col("_f").cast("int")).alias("has_first"),
+        F.max(_first_struct()).alias("last_first"),
+        F.coalesce(F.max_by("_linit", "seq"), F.lit(0).cast("bigint")).alias("value"),
+        F.max("seq").alias("last_seq"),
+    )
+
+
 def fold(
     rows: DataFrame,
     chunks: SeqChunks = SINGLE,
@@ -89,35 +125,21 @@ def fold(
     ``dedupe``, landing copies (equal seq) are dropped inside the fold's own
     shuffle.
     """
-    # With one chunk the partitioning is the bill key alone (no constant in it).
-    part = ["bill_key"] if chunks.single else ["bill_key", CHUNK]
-    r = rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))).repartition(*part)
-    if dedupe:
-        r = r.dropDuplicates([*part, "seq"])
-    run = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_struct = F.when(F.col("_f"), F.struct(F.col("seq"), F.col("_type").alias("type"), F.col("_state").alias("state")))
-    r = (
-        r.withColumn("_lcnt", F.count(F.lit(1)).over(run))
-        .withColumn("_lsum", F.sum(F.coalesce(F.col("payment_amount"), F.lit(0.0))).over(run))
-        .withColumn("_lepoch", F.sum(F.col("_f").cast("int")).over(run))
-        .withColumn("_llast", F.max(first_struct).over(run))
-    )
-    epoch_run = (
-        Window.partitionBy(*part, "_lepoch").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    r = r.withColumn("_linit", F.first(_nonzero(F.col("_u")), ignorenulls=True).over(epoch_run))
-    if not (chunks.single and state is None):
-        # Rows feed both the chunk summaries and the final join: write them once.
-        r = materialize_once(r)
+    single = chunks.single and state is None
+    if single:
+        # One chunk: the partitioning is the bill key alone (no constant in it).
+        part = ["bill_key"]
+        r = _local_scan(_distinct(rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))).repartition(*part), part, dedupe), part)
+        summ = _summaries(r)
+    else:
+        # Written once: the summaries read a narrow projection of it, the rows
+        # are shuffled once and meet the values carried into their chunk.
+        part = ["bill_key", CHUNK]
+        base = materialize_once(rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))))
+        narrow = base.select(*part, "seq", "_f", "_u", "_type", "_state", "payment_amount").repartition(*part)
+        summ = _summaries(_local_scan(_distinct(narrow, part, dedupe), part))
+        r = base.repartition(*part)
 
-    summ = r.groupBy("bill_key", CHUNK).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum(F.coalesce(F.col("payment_amount"), F.lit(0.0))).alias("amt"),
-        F.max(F.col("_f").cast("int")).alias("has_first"),
-        F.max(first_struct).alias("last_first"),
-        F.coalesce(F.max_by("_linit", "seq"), F.lit(0).cast("bigint")).alias("value"),
-        F.max("seq").alias("last_seq"),
-    )
     if state is not None:
         summ = summ.unionByName(
             state.select(
@@ -132,7 +154,6 @@ def fold(
             )
         )
 
-    single = chunks.single and state is None
     if single:
         carried = None
         ends = summ.select(
@@ -181,7 +202,7 @@ def fold(
             "first_before", F.lit(None).cast("struct<seq: bigint, type: string, state: int>")
         ).withColumn("init_before", F.lit(0).cast("bigint"))
     else:
-        h = r.join(carried, ["bill_key", CHUNK], "left")
+        h = _local_scan(_distinct(r.join(carried, ["bill_key", CHUNK], "left"), part, dedupe), part)
 
     in_epoch = F.col("_lepoch") > 0
     linit = F.coalesce(F.col("_linit"), F.lit(0).cast("bigint"))

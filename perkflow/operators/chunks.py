@@ -113,21 +113,19 @@ def running_max(
     row itself out.  Rows whose ``value`` is null take part only as positions.
     ``seed`` (``key``, ``value``) is a value carried in from before the first
     row, e.g. a stored winner.  ``tiebreak`` orders rows with equal ``order``.
+
+    With several chunks (or a seed) the input is written once, chunk maxima
+    come from a partial aggregation of it, and the rows are shuffled once, on
+    ``(key, chunk)``, joined to the value carried into their chunk and scanned.
     """
     o = F.col(order).desc() if descending else F.col(order).asc()
     orders = [o] + ([tiebreak] if tiebreak is not None else [])
     end = -1 if strict else Window.currentRow
-    # With one chunk the partitioning is the key alone (no constant in it).
-    part = [key] if chunks.single else [key, CHUNK]
-    r = rows.withColumn(CHUNK, chunks.chunk(F.col(order))).repartition(*part)
-    w = Window.partitionBy(*part).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
-    r = r.withColumn("_local", F.max(value).over(w))
     if chunks.single and seed is None:
-        return r.withColumnRenamed("_local", out).drop(CHUNK)
-    # The scanned rows feed both the chunk summaries and the final join: write
-    # them once so the input is not decoded and shuffled a second time.
-    r = materialize_once(r)
+        w = Window.partitionBy(key).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
+        return rows.repartition(key).withColumn(out, F.max(value).over(w))
 
+    r = materialize_once(rows.withColumn(CHUNK, chunks.chunk(F.col(order))))
     summ = r.groupBy(key, CHUNK).agg(F.max(value).alias("_v"))
     if seed is not None:
         s = seed.select(F.col(key), F.lit(SEED_CHUNK).cast("bigint").alias(CHUNK), F.col(value).alias("_v"))
@@ -140,8 +138,10 @@ def running_max(
     carried = summ.withColumn("_carry", F.max("_v").over(ws)).where(F.col(CHUNK) != SEED_CHUNK).select(
         key, CHUNK, "_carry"
     )
+    w = Window.partitionBy(key, CHUNK).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
     return (
-        r.join(carried, [key, CHUNK], "left")
-        .withColumn(out, F.greatest(F.col("_carry"), F.col("_local")))
-        .drop("_carry", "_local", CHUNK)
+        r.repartition(key, CHUNK)
+        .join(carried, [key, CHUNK], "left")
+        .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(w)))
+        .drop("_carry", CHUNK)
     )
