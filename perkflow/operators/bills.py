@@ -126,10 +126,21 @@ def fold(
     shuffle.
     """
     single = chunks.single and state is None
-    if single:
+    if chunks.single:
         # One chunk: the partitioning is the bill key alone (no constant in it).
         part = ["bill_key"]
-        r = _local_scan(_distinct(rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))).repartition(*part), part, dedupe), part)
+        r = rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))).repartition(*part)
+        if state is not None:
+            # A stored bill carries straight into the run's only chunk.
+            carried0 = state.select(
+                "bill_key",
+                F.col("cnt").alias("cnt_before"),
+                F.col("amount_total").alias("amt_before"),
+                F.col("last_first").alias("first_before"),
+                F.col("initiator").alias("init_before"),
+            )
+            r = r.join(carried0, "bill_key", "left")
+        r = _local_scan(_distinct(r, part, dedupe), part)
         summ = _summaries(r)
     else:
         # Written once: the summaries read a narrow projection of it, the rows
@@ -154,7 +165,7 @@ def fold(
             )
         )
 
-    if single:
+    if chunks.single:
         carried = None
         ends = summ.select(
             "bill_key",
@@ -197,7 +208,9 @@ def fold(
         )
         ends = last.select("bill_key", "e.cnt", "e.last_first", "e.initiator", "e.amount_total", "last_seq")
 
-    if carried is None:
+    if carried is None and state is not None:
+        h = r
+    elif carried is None:
         h = r.withColumn("cnt_before", F.lit(0).cast("bigint")).withColumn("amt_before", F.lit(0.0)).withColumn(
             "first_before", F.lit(None).cast("struct<seq: bigint, type: string, state: int>")
         ).withColumn("init_before", F.lit(0).cast("bigint"))
@@ -225,9 +238,35 @@ def fold(
     ).withColumn("actor_key", F.col("initiator_id").cast("string"))
     headers = h.select(*HEADER_COLS)
     payments = h.select("bill_key", "pos", *PAYMENT_COLS)
+    if chunks.single and state is not None:
+        ends = end_state(headers, state)
     return headers, payments, ends
 
 
+def end_state(headers: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Bill state after a run: each touched bill from its last header, others as stored.
+
+    The seq of a bill's last opening change is replaced by the seq of its
+    last header; later runs only compare it with larger seqs.
+    """
+    last = headers.groupBy("bill_key").agg(
+        F.max_by(
+            F.struct(
+                F.col("pos").alias("cnt"),
+                F.when(F.col("state") > 0, F.struct(F.col("seq"), F.col("type"), F.col("state"))).alias("last_first"),
+                F.col("initiator_id").alias("initiator"),
+                F.col("amount_total"),
+                F.col("seq").alias("last_seq"),
+            ),
+            "seq",
+        ).alias("e")
+    ).select("bill_key", "e.cnt", "e.last_first", "e.initiator", "e.amount_total", "e.last_seq")
+    if state is None:
+        return last
+    kept = state.join(last.select("bill_key"), "bill_key", "left_anti")
+    return kept.unionByName(last)
+
+
 def bill_history(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """The whole bill after every change: one row per change and payment position.
 

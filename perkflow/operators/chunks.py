@@ -124,6 +124,15 @@ def running_max(
     if chunks.single and seed is None:
         w = Window.partitionBy(key).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
         return rows.repartition(key).withColumn(out, F.max(value).over(w))
+    if chunks.single:
+        # One chunk: the seed enters as a row in front of each key's rows.
+        seeded = rows.withColumn("_seed", F.lit(False)).unionByName(
+            seed.select(F.col(key), F.col(value), F.lit(True).alias("_seed")), allowMissingColumns=True
+        )
+        w = Window.partitionBy(key).orderBy(F.col("_seed").desc(), *orders).rowsBetween(Window.unboundedPreceding, end)
+        return (
+            seeded.repartition(key).withColumn(out, F.max(value).over(w)).where(~F.col("_seed")).drop("_seed")
+        )
 
     r = materialize_once(rows.withColumn(CHUNK, chunks.chunk(F.col(order))))
     summ = r.groupBy(key, CHUNK).agg(F.max(value).alias("_v"))

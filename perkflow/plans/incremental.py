@@ -135,10 +135,10 @@ def run_step(
 
     # Bills: continue the fold from the stored state; append the new payment lines.
     rows = B.fold_input(inputs.payments, options.null_before)
-    headers, payments, ends = B.fold(rows, chunks, state=bill_state)
+    headers, payments, _ = B.fold(rows, chunks, state=bill_state)
     headers = store.write(headers, "staged_headers", run)
     payments = store.write(payments, "payments", run)
-    store.write(ends, "bills", run)
+    store.write(B.end_state(headers, bill_state), "bills", run)
     if with_history:
         prior = store.appended("payments", prev, PAYMENT_DDL) if prev is not None else None
         lines = payments if prior is None else prior.join(

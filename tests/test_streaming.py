@@ -92,3 +92,13 @@ def test_upsert_tables_equal_latest(spark, data_root):
     ccols = ["type_key", "winner_seq", "campaign_id", "version"]
     assert _rows(incremental.upsert_campaigns_table(spark, base, runs=5), ccols) == _rows(
         lookups.latest_campaigns(spark, base), ccols)
+
+
+def test_incremental_runs_with_many_chunks(spark, data_root):
+    """Runs whose scans are split into many seq chunks continue the stored state the same way."""
+    base = f"{data_root}/sf0.01"
+    store = incremental.run_all(spark, base, runs=3, options=EngineOptions(chunk_rows=500))
+    want = _rows(rewarding.rewards_batch(spark, base), REWARD_COLS)
+    assert _rows(store.appended("rewards", 2, incremental.REWARD_DDL), REWARD_COLS) == want
+    snap = ["bill_key", "pos", "initiator_id", "type", "state", "payment_id"]
+    assert _rows(incremental.bills_table(store, 2), snap) == _rows(billing.bills(spark, base), snap)
