@@ -106,24 +106,15 @@ def _summaries(r: DataFrame) -> DataFrame:
     )
 
 
-def fold(
+def fold_lines(
     rows: DataFrame,
     chunks: SeqChunks = SINGLE,
     state: DataFrame | None = None,
     dedupe: bool = True,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fold ``fold_input`` rows into bills.
-
-    Returns ``(headers, payments, end_state)``:
-
-    * headers: seq, feed, msg_ts, bill_key, pos, initiator_id, type, state,
-      actor_key and amount_total (sum of the listed payment amounts);
-    * payments: bill_key, pos and the twelve ``payment_*`` columns;
-    * end_state: the stored bill state after these rows (``STATE_DDL``).
+) -> tuple[DataFrame, DataFrame]:
+    """The fold as one table: headers and the payment appended, one row per change.
 
-    ``state`` (``STATE_DDL``) continues bills folded by an earlier run.  With
-    ``dedupe``, landing copies (equal seq) are dropped inside the fold's own
-    shuffle.
+    Returns ``(folded, end_state)``; see :func:`fold`.
     """
     single = chunks.single and state is None
     if chunks.single:
@@ -237,9 +228,37 @@ def fold(
         *PAYMENT_COLS,
     ).withColumn("actor_key", F.col("initiator_id").cast("string"))
     headers = h.select(*HEADER_COLS)
-    payments = h.select("bill_key", "pos", *PAYMENT_COLS)
     if chunks.single and state is not None:
         ends = end_state(headers, state)
+    return h.select(*HEADER_COLS, *PAYMENT_COLS), ends
+
+
+def split_lines(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers and payment lines of a folded table (``fold_lines`` output)."""
+    return folded.select(*HEADER_COLS), folded.select("bill_key", "pos", *PAYMENT_COLS)
+
+
+def fold(
+    rows: DataFrame,
+    chunks: SeqChunks = SINGLE,
+    state: DataFrame | None = None,
+    dedupe: bool = True,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fold ``fold_input`` rows into bills.
+
+    Returns ``(headers, payments, end_state)``:
+
+    * headers: seq, feed, msg_ts, bill_key, pos, initiator_id, type, state,
+      actor_key and amount_total (sum of the listed payment amounts);
+    * payments: bill_key, pos and the twelve ``payment_*`` columns;
+    * end_state: the stored bill state after these rows (``STATE_DDL``).
+
+    ``state`` (``STATE_DDL``) continues bills folded by an earlier run.  With
+    ``dedupe``, landing copies (equal seq) are dropped inside the fold's own
+    shuffle.
+    """
+    folded, ends = fold_lines(rows, chunks, state, dedupe)
+    headers, payments = split_lines(folded)
     return headers, payments, ends
 
 

@@ -38,6 +38,7 @@ from perkflow.operators.asof import asof_join
 from perkflow.operators.chunks import SeqChunks
 from perkflow.operators.rewards import apply_rule
 from perkflow.plans.engine import REWARD_COLS, EngineOptions, Inputs
+from perkflow.sources.feeds import read_feed
 from perkflow.session import job_dir, list_dir, path_exists, touch
 
 
@@ -108,6 +109,7 @@ class RunInputs:
     payments: DataFrame  # payment_changes layout, landing copies allowed
     users: DataFrame  # user_changes layout
     campaigns: DataFrame  # campaign_records layout
+    chunks: SeqChunks | None = None  # seq chunks of the run, planned from the raw messages
 
 
 def run_step(
@@ -127,6 +129,7 @@ def run_step(
     bill_state = store.read("bills", prev, B.STATE_DDL)
     user_state = store.read("users", prev, WIN_DDL_USER)
     camp_state = store.read("campaigns", prev, WIN_DDL_CAMPAIGN)
+    chunks = chunks or inputs.chunks
     if chunks is None:
         chunks = SeqChunks.plan(
             [inputs.payments.select("seq"), inputs.users.select("seq"), inputs.campaigns.select("seq")],
@@ -135,9 +138,9 @@ def run_step(
 
     # Bills: continue the fold from the stored state; append the new payment lines.
     rows = B.fold_input(inputs.payments, options.null_before)
-    headers, payments, _ = B.fold(rows, chunks, state=bill_state)
-    headers = store.write(headers, "staged_headers", run)
-    payments = store.write(payments, "payments", run)
+    folded, _ = B.fold_lines(rows, chunks, state=bill_state)
+    headers, lines = B.split_lines(store.write(folded, "folded", run))
+    payments = store.write(lines, "payments", run)
     store.write(B.end_state(headers, bill_state), "bills", run)
     if with_history:
         prior = store.appended("payments", prev, PAYMENT_DDL) if prev is not None else None
@@ -179,8 +182,11 @@ def run_step(
 
 def seq_ranges(spark: SparkSession, base: str, feeds, n: int) -> list[tuple[int, int]]:
     """``n`` consecutive half-open seq ranges covering every message of ``feeds``."""
-    inp = Inputs(spark, base)
-    row = inp.raws(feeds).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    raw = None
+    for name in feeds:
+        r = read_feed(spark, base, name).select("seq")
+        raw = r if raw is None else raw.unionByName(r)
+    row = raw.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo, hi = int(row["lo"]), int(row["hi"]) + 1
     step = max(1, math.ceil((hi - lo) / n))
     return [(lo + i * step, min(hi, lo + (i + 1) * step)) for i in range(n) if lo + i * step < hi]
@@ -193,10 +199,12 @@ def run_inputs(spark: SparkSession, base: str, lo: int, hi: int, options: Engine
     def rng(df: DataFrame) -> DataFrame:
         return df.where((F.col("seq") >= F.lit(lo)) & (F.col("seq") < F.lit(hi)))
 
+    seqs = [rng(read_feed(spark, base, n)) for n in (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)]
     return RunInputs(
         payments=C.payment_changes(rng(inp.raws(options.payment_feeds)), dedupe=False),
         users=C.user_changes(rng(inp.raw(S.USER_FEED))),
         campaigns=C.campaign_records(rng(inp.raw(S.CAMPAIGN_FEED))),
+        chunks=SeqChunks.plan(seqs, target_rows=options.chunk_rows),
     )
 
 

@@ -30,6 +30,7 @@ from perkflow import schemas as S
 from perkflow.functions import decode as D
 from perkflow.operators import changes as C
 from perkflow.operators import versions as V
+from perkflow.operators.chunks import SeqChunks
 from perkflow.plans import incremental as I
 from perkflow.plans.engine import EngineOptions
 from perkflow.plans.feeds import PAYMENT_CHANGE_COLS
@@ -167,7 +168,8 @@ def _engine_job(
         pay = C.payment_changes(staged.where(F.col("feed").isin(*options.payment_feeds)), dedupe=False)
         users = C.user_changes(staged.where(F.col("feed") == S.USER_FEED), dedupe=False)
         camps = C.campaign_records(staged.where(F.col("feed") == S.CAMPAIGN_FEED), dedupe=False)
-        I.run_step(store, batch_id, I.RunInputs(pay, users, camps), options, with_history=with_history)
+        chunks = SeqChunks.plan([staged], target_rows=options.chunk_rows)
+        I.run_step(store, batch_id, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history)
 
     run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, batch_fn)
     return store
