@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perkflow import schemas as S
 from perkflow.functions.keys import key_text
 from perkflow.operators import changes as C
-from perkflow.operators.chunks import SeqChunks, running_max
+from perkflow.operators.chunks import running_max
 from perkflow.plans.engine import Engine, EngineOptions, Inputs
 from perkflow.plans.feeds import payment_change_table
 
@@ -148,7 +148,7 @@ def late_payment_events(
     ch = C.drop_deletes(payment_change_table(spark, base)).select(
         "feed", "seq", C.patched("insertion_time").alias("insertion_time")
     )
-    chunks = SeqChunks.plan([ch], target_rows=options.chunk_rows)
+    chunks = Inputs(spark, base).chunks(S.PAYMENT_FEEDS, options.chunk_rows)
     r = running_max(ch, "feed", "insertion_time", "prev_max", chunks, strict=True)
     late = F.col("prev_max") - F.col("insertion_time")
     return r.where(F.col("insertion_time").isNotNull() & (late > F.lit(threshold_s))).select(

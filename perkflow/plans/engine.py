@@ -81,6 +81,10 @@ class Inputs:
     def raws(self, names) -> DataFrame:
         return union_feeds(self.raw(n) for n in names)
 
+    def chunks(self, names, target_rows: int = EngineOptions.chunk_rows) -> SeqChunks:
+        """Seq chunks sized from the raw ``seq`` columns of the named feeds (nothing decoded)."""
+        return SeqChunks.plan([read_feed(self.spark, self.base, n) for n in names], target_rows=target_rows)
+
 
 class Engine:
     """Lazily built DataFrames of one batch run over decoded inputs.
@@ -125,8 +129,7 @@ class Engine:
         pay = C.payment_changes(inp.raws(options.payment_feeds), dedupe=False)
         users = C.user_changes(inp.raw(S.USER_FEED))
         camps = C.campaign_records(inp.raw(S.CAMPAIGN_FEED))
-        raws = [read_feed(spark, base, n) for n in (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)]
-        chunks = SeqChunks.plan(raws, target_rows=options.chunk_rows)
+        chunks = inp.chunks((*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED), options.chunk_rows)
         return cls(pay, users, camps, options, chunks)
 
     @property

@@ -15,7 +15,7 @@ from perkflow import schemas as S
 from perkflow.functions import decode as D
 from perkflow.functions import encode as E
 from perkflow.operators import changes as C
-from perkflow.operators.chunks import SeqChunks, running_max
+from perkflow.operators.chunks import running_max
 from perkflow.plans.engine import Inputs
 from perkflow.session import job_dir
 
@@ -180,7 +180,7 @@ def late_messages(spark: SparkSession, base: str, threshold_s: int = 3600, chunk
     inp = Inputs(spark, base)
     raw = inp.raws(S.ALL_FEEDS).select("feed", "seq", F.unix_micros("msg_ts").alias("ts"))
     raw = raw.dropDuplicates(["feed", "seq"])
-    chunks = SeqChunks.plan([raw], target_rows=chunk_rows)
+    chunks = inp.chunks(S.ALL_FEEDS, chunk_rows)
     r = running_max(raw, "feed", "ts", "prev_max", chunks, strict=True)
     lag = F.col("prev_max") - F.col("ts")
     return r.where(lag > F.lit(threshold_s * 1_000_000)).select(

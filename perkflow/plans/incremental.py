@@ -199,7 +199,7 @@ def run_inputs(spark: SparkSession, base: str, lo: int, hi: int, options: Engine
     def rng(df: DataFrame) -> DataFrame:
         return df.where((F.col("seq") >= F.lit(lo)) & (F.col("seq") < F.lit(hi)))
 
-    seqs = [rng(read_feed(spark, base, n)) for n in (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)]
+    seqs = [rng(read_feed(spark, base, n).select("seq")) for n in (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)]
     return RunInputs(
         payments=C.payment_changes(rng(inp.raws(options.payment_feeds)), dedupe=False),
         users=C.user_changes(rng(inp.raw(S.USER_FEED))),

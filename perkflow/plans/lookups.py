@@ -17,15 +17,15 @@ CHUNK_ROWS = 4_000_000
 
 
 def _users(spark: SparkSession, base: str) -> tuple[V.Versioned, SeqChunks]:
-    raw = Inputs(spark, base).raw(S.USER_FEED)
-    v = V.user_versions(C.user_changes(raw))
-    return v, SeqChunks.plan([raw], target_rows=CHUNK_ROWS)
+    inp = Inputs(spark, base)
+    v = V.user_versions(C.user_changes(inp.raw(S.USER_FEED)))
+    return v, inp.chunks((S.USER_FEED,), CHUNK_ROWS)
 
 
 def _campaigns(spark: SparkSession, base: str) -> tuple[V.Versioned, SeqChunks]:
-    raw = Inputs(spark, base).raw(S.CAMPAIGN_FEED)
-    v = V.campaign_versions(C.campaign_records(raw))
-    return v, SeqChunks.plan([raw], target_rows=CHUNK_ROWS)
+    inp = Inputs(spark, base)
+    v = V.campaign_versions(C.campaign_records(inp.raw(S.CAMPAIGN_FEED)))
+    return v, inp.chunks((S.CAMPAIGN_FEED,), CHUNK_ROWS)
 
 
 def after_image(spark: SparkSession, base: str) -> DataFrame:

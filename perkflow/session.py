@@ -2,8 +2,8 @@
 
 Jobs that persist state, checkpoints or intermediate tables write under the
 folder the cluster names in ``spark.checkpoint.dir`` (a shared file system on
-a real cluster).  The library never invents a machine-local folder: callers
-such as tests set the setting when it is unset.
+a real cluster).  Only a single-machine session (``local`` master) without
+that setting gets a fresh temporary folder; on a cluster it is required.
 """
 
 from __future__ import annotations

@@ -43,11 +43,15 @@ def spread(df: DataFrame) -> DataFrame:
 def stream_feed(
     spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one feed folder; new files are picked up as they land."""
+    """Streaming read of one feed; new files are picked up as they land.
+
+    The path is a glob, so a feed stored as one parquet file and a feed
+    folder that keeps receiving files are read alike.
+    """
     r = spark.readStream.schema(FEED_DDL)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(feed_path(base, name))
+    return r.parquet(feed_path(base, name) + "*")
 
 
 def read_kafka(
@@ -78,11 +82,12 @@ def read_kafka(
 def kafka_seq(ts: Column, partition: Column, offset: Column) -> Column:
     """A sortable arrival position from Kafka coordinates.
 
-    Microseconds of the log timestamp, then partition, then offset packed in
-    the low bits; it matches log order as long as timestamps do not go back.
+    Microseconds of the log timestamp with the partition (mod 10) and offset
+    (mod 100) in the low digits as tie-breakers.  It follows log order as long
+    as timestamps do not go backwards, which Kafka does not promise across
+    partitions; pass an explicit ``seq`` when the producer provides one.
     """
-    micros = F.unix_micros(ts)
-    return micros * F.lit(1000) + (partition % 10) * 100 + (offset % 100)
+    return F.unix_micros(ts) * F.lit(1000) + (partition % 10) * 100 + (offset % 100)
 
 
 def tag_feed(df: DataFrame, name: str) -> DataFrame:

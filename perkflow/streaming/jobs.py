@@ -36,7 +36,7 @@ from perkflow.plans.engine import EngineOptions
 from perkflow.plans.feeds import PAYMENT_CHANGE_COLS
 from perkflow.plans.lookups import CAMPAIGN_OUT
 from perkflow.session import job_dir
-from perkflow.sources.feeds import FEED_DDL, feed_path, tag_feed
+from perkflow.sources.feeds import stream_feed, tag_feed
 
 # Landing copies are written close together; copies further apart in
 # producer time than this are not recognised.  Bounds the dedupe state.
@@ -47,11 +47,7 @@ def feed_stream(spark: SparkSession, base: str, names, max_files_per_trigger: in
     """The named feeds as one tagged stream, landing copies dropped."""
     out = None
     for n in names:
-        r = spark.readStream.schema(FEED_DDL)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        # A glob accepts both a single parquet file and a folder of them.
-        s = tag_feed(r.parquet(feed_path(base, n) + "*"), n)
+        s = tag_feed(stream_feed(spark, base, n, max_files_per_trigger), n)
         out = s if out is None else out.unionByName(s)
     return out.withWatermark("msg_ts", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["feed", "seq"])
 
