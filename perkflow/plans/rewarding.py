@@ -12,6 +12,7 @@ from perkflow.operators.rewards import apply_rule, campaign_terms_rule, constant
 from perkflow.plans.engine import LITERAL, REWARD_COLS, Engine, EngineOptions
 from perkflow.plans.feeds import composite_records
 from perkflow.session import job_dir
+from perkflow.sources.feeds import write_messages
 
 STAGES = ("bill_updates", "user_changes", "campaign_records", "rewards")
 
@@ -117,7 +118,7 @@ def sink_rewards(spark: SparkSession, base: str, target: str | None = None) -> D
         F.col("actor_key").alias("key"),
         reward_json(F.col("reward_user_id"), F.col("reward_email"), F.col("currency"), F.col("amount")).alias("value"),
     )
-    msgs.write.mode("overwrite").json(target)
+    write_messages(msgs, target)
     return spark.read.schema("seq bigint, key string, value string").json(target)
 
 
