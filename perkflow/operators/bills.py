@@ -116,11 +116,16 @@ def fold_lines(
 
     Returns ``(folded, end_state)``; see :func:`fold`.
     """
-    single = chunks.single and state is None
-    if chunks.single:
-        # One chunk: the partitioning is the bill key alone (no constant in it).
+    hot, base = None, None
+    if not chunks.single:
+        base = materialize_once(rows)
+        if state is None:
+            hot = chunks.hot_keys(base, "bill_key")
+    # Every bill in one piece: no chunks, or no bill larger than a chunk.
+    whole = chunks.single or (hot is not None and not hot)
+    if whole:
         part = ["bill_key"]
-        r = rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))).repartition(*part)
+        r = (rows if base is None else base).withColumn(CHUNK, F.lit(0).cast("bigint")).repartition(*part)
         if state is not None:
             # A stored bill carries straight into the run's only chunk.
             carried0 = state.select(
@@ -134,11 +139,13 @@ def fold_lines(
         r = _local_scan(_distinct(r, part, dedupe), part)
         summ = _summaries(r)
     else:
-        # Written once: the summaries read a narrow projection of it, the rows
-        # are shuffled once and meet the values carried into their chunk.
+        # Written once: the summaries read a narrow projection of the split
+        # bills, the rows are shuffled once and meet the values carried into
+        # their chunk.
         part = ["bill_key", CHUNK]
-        base = materialize_once(rows.withColumn(CHUNK, chunks.chunk(F.col("seq"))))
-        narrow = base.select(*part, "seq", "_f", "_u", "_type", "_state", "payment_amount").repartition(*part)
+        base = base.withColumn(CHUNK, chunks.chunk_of(F.col("bill_key"), F.col("seq"), hot))
+        split_rows = base if hot is None else base.where(F.col("bill_key").isin(hot))
+        narrow = split_rows.select(*part, "seq", "_f", "_u", "_type", "_state", "payment_amount").repartition(*part)
         summ = _summaries(_local_scan(_distinct(narrow, part, dedupe), part))
         r = base.repartition(*part)
 
@@ -156,7 +163,7 @@ def fold_lines(
             )
         )
 
-    if chunks.single:
+    if whole:
         carried = None
         ends = summ.select(
             "bill_key",
@@ -228,7 +235,7 @@ def fold_lines(
         *PAYMENT_COLS,
     ).withColumn("actor_key", F.col("initiator_id").cast("string"))
     headers = h.select(*HEADER_COLS)
-    if chunks.single and state is not None:
+    if (whole and state is not None) or hot:
         ends = end_state(headers, state)
     return h.select(*HEADER_COLS, *PAYMENT_COLS), ends
 

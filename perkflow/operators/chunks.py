@@ -41,11 +41,42 @@ class SeqChunks:
     lo: float = 0.0
     width: float = math.inf
     n: int = 1
+    target: int = 4_000_000  # rows per chunk
+    split: str = "hot"  # "hot": split only keys larger than a chunk; "all": every key
 
     @property
     def single(self) -> bool:
         return self.n <= 1
 
+    def hot_keys(self, df: DataFrame, key: str) -> list | None:
+        """Keys with more rows than one chunk holds, estimated from a sample of ``df``.
+
+        ``None`` means every key is split.  A key missed here is scanned whole
+        in one task (still correct); at most ``2 n + 16`` keys are kept, the
+        largest first.
+        """
+        if self.split == "all":
+            return None
+        frac = min(1.0, 400.0 / max(1, self.target))
+        cutoff = max(1, int(0.5 * self.target * frac))
+        sample = df if frac >= 1.0 else df.sample(fraction=frac, seed=17)
+        rows = (
+            sample.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= cutoff)
+            .orderBy(F.col("_n").desc())
+            .limit(2 * self.n + 16)
+            .collect()
+        )
+        return [r[0] for r in rows]
+
+    def chunk_of(self, key: Column, seq: Column, hot: list | None) -> Column:
+        """Chunk of a row: its seq range for a split key, 0 for a key scanned whole."""
+        if hot is None:
+            return self.chunk(seq)
+        return F.when(key.isin(hot), self.chunk(seq)).otherwise(F.lit(0).cast("bigint"))
+
     def chunk(self, seq: Column) -> Column:
         if self.single:
             return F.lit(0).cast("bigint")
@@ -60,6 +91,7 @@ class SeqChunks:
         target_rows: int = 4_000_000,
         max_chunks: int = 4096,
         seq: str = "seq",
+        split: str = "hot",
     ) -> "SeqChunks":
         """Size chunks from the row count and seq range of ``frames``.
 
@@ -79,7 +111,7 @@ class SeqChunks:
         if n <= 1 or row["hi"] == row["lo"]:
             return cls()
         lo, hi = float(row["lo"]), float(row["hi"])
-        return cls(lo=lo, width=(hi - lo) / n * (1 + 1e-12) or 1.0, n=n)
+        return cls(lo=lo, width=(hi - lo) / n * (1 + 1e-12) or 1.0, n=n, target=target_rows, split=split)
 
 
 SINGLE = SeqChunks()
@@ -134,8 +166,14 @@ def running_max(
             seeded.repartition(key).withColumn(out, F.max(value).over(w)).where(~F.col("_seed")).drop("_seed")
         )
 
-    r = materialize_once(rows.withColumn(CHUNK, chunks.chunk(F.col(order))))
-    summ = r.groupBy(key, CHUNK).agg(F.max(value).alias("_v"))
+    base = materialize_once(rows)
+    hot = chunks.hot_keys(base, key) if seed is None else None
+    if hot is not None and not hot:
+        # No key is larger than a chunk: one plain scan per key.
+        w = Window.partitionBy(key).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
+        return base.repartition(key).withColumn(out, F.max(value).over(w))
+    r = base.withColumn(CHUNK, chunks.chunk_of(F.col(key), F.col(order), hot))
+    summ = (r if hot is None else r.where(F.col(key).isin(hot))).groupBy(key, CHUNK).agg(F.max(value).alias("_v"))
     if seed is not None:
         s = seed.select(F.col(key), F.lit(SEED_CHUNK).cast("bigint").alias(CHUNK), F.col(value).alias("_v"))
         summ = summ.unionByName(s)

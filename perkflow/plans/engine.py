@@ -48,6 +48,8 @@ class EngineOptions:
       producer only ever read the first one.
     * ``chunk_rows``: rows per seq chunk of the per-key scans (see
       :mod:`perkflow.operators.chunks`).
+    * ``split``: ``"hot"`` splits only keys larger than a chunk (found from a
+      sample); ``"all"`` splits every key.
     * ``rule``: the reward rule.
     """
 
@@ -55,6 +57,7 @@ class EngineOptions:
     null_before: str = "keep"
     payment_feeds: tuple[str, ...] = S.PAYMENT_FEEDS
     chunk_rows: int = 4_000_000
+    split: str = "hot"
     rule: RewardRule = field(default=constant_rule, compare=False)
 
     def __post_init__(self):
@@ -81,9 +84,11 @@ class Inputs:
     def raws(self, names) -> DataFrame:
         return union_feeds(self.raw(n) for n in names)
 
-    def chunks(self, names, target_rows: int = EngineOptions.chunk_rows) -> SeqChunks:
+    def chunks(self, names, target_rows: int = EngineOptions.chunk_rows, split: str = "hot") -> SeqChunks:
         """Seq chunks sized from the raw ``seq`` columns of the named feeds (nothing decoded)."""
-        return SeqChunks.plan([read_feed(self.spark, self.base, n) for n in names], target_rows=target_rows)
+        return SeqChunks.plan(
+            [read_feed(self.spark, self.base, n) for n in names], target_rows=target_rows, split=split
+        )
 
 
 class Engine:
@@ -129,14 +134,14 @@ class Engine:
         pay = C.payment_changes(inp.raws(options.payment_feeds), dedupe=False)
         users = C.user_changes(inp.raw(S.USER_FEED))
         camps = C.campaign_records(inp.raw(S.CAMPAIGN_FEED))
-        chunks = inp.chunks((*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED), options.chunk_rows)
+        chunks = inp.chunks((*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED), options.chunk_rows, options.split)
         return cls(pay, users, camps, options, chunks)
 
     @property
     def chunks(self) -> SeqChunks:
         if self._chunks is None:
             frames = [self.payments_in, self.users_in, self.campaigns_in]
-            self._chunks = SeqChunks.plan(frames, target_rows=self.options.chunk_rows)
+            self._chunks = SeqChunks.plan(frames, target_rows=self.options.chunk_rows, split=self.options.split)
         return self._chunks
 
     def tap(self, stage: str, df: DataFrame) -> DataFrame:

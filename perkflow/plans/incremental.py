@@ -133,7 +133,7 @@ def run_step(
     if chunks is None:
         chunks = SeqChunks.plan(
             [inputs.payments.select("seq"), inputs.users.select("seq"), inputs.campaigns.select("seq")],
-            target_rows=options.chunk_rows,
+            target_rows=options.chunk_rows, split=options.split,
         )
 
     # Bills: continue the fold from the stored state; append the new payment lines.
@@ -204,7 +204,7 @@ def run_inputs(spark: SparkSession, base: str, lo: int, hi: int, options: Engine
         payments=C.payment_changes(rng(inp.raws(options.payment_feeds)), dedupe=False),
         users=C.user_changes(rng(inp.raw(S.USER_FEED))),
         campaigns=C.campaign_records(rng(inp.raw(S.CAMPAIGN_FEED))),
-        chunks=SeqChunks.plan(seqs, target_rows=options.chunk_rows),
+        chunks=SeqChunks.plan(seqs, target_rows=options.chunk_rows, split=options.split),
     )
 
 

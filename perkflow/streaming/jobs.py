@@ -164,7 +164,7 @@ def _engine_job(
         pay = C.payment_changes(staged.where(F.col("feed").isin(*options.payment_feeds)), dedupe=False)
         users = C.user_changes(staged.where(F.col("feed") == S.USER_FEED), dedupe=False)
         camps = C.campaign_records(staged.where(F.col("feed") == S.CAMPAIGN_FEED), dedupe=False)
-        chunks = SeqChunks.plan([staged], target_rows=options.chunk_rows)
+        chunks = SeqChunks.plan([staged], target_rows=options.chunk_rows, split=options.split)
         I.run_step(store, batch_id, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history)
 
     run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, batch_fn)

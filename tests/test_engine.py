@@ -56,12 +56,16 @@ def test_bill_headers_match_model(spark, base):
     assert got == want
 
 
-def test_chunked_scans_equal_single_chunk(spark, data_root):
-    """Splitting every key into many seq chunks must not change any result."""
+@pytest.mark.parametrize("split", ["hot", "all"])
+def test_chunked_scans_equal_single_chunk(spark, data_root, split):
+    """Splitting keys (hot ones or all) into many seq chunks must not change any result."""
     base = f"{data_root}/sf0.01"
     one = Engine.from_folder(spark, base)
-    many = Engine.from_folder(spark, base, EngineOptions(chunk_rows=200))
+    many = Engine.from_folder(spark, base, EngineOptions(chunk_rows=200, split=split))
     assert many.chunks.n > 10
+    if split == "hot":
+        hot = many.chunks.hot_keys(many.headers, "actor_key")
+        assert hot and len(hot) < 50
     hcols = ["seq", "bill_key", "pos", "initiator_id", "type", "state"]
     assert _rows(one.headers, hcols) == _rows(many.headers, hcols)
     assert _rows(one.rewards(), COLS) == _rows(many.rewards(), COLS)
