@@ -114,15 +114,6 @@ def text_ddl(shape) -> str:
     return "struct<" + ", ".join(f"`{n}`: {text_ddl(s)}" for n, s in shape.fields) + ">"
 
 
-def typed_ddl(shape) -> str:
-    """Spark DDL of the decoded (typed) value of ``shape``."""
-    if isinstance(shape, Leaf):
-        return shape.kind
-    if isinstance(shape, Arr):
-        return f"array<{typed_ddl(shape.elem)}>"
-    return "struct<" + ", ".join(f"`{n}`: {typed_ddl(s)}" for n, s in shape.fields) + ">"
-
-
 def _leaf_ok(kind: str, x: Column) -> Column:
     if kind in (S.LONG, S.INT):
         return x.isNull() | (x.rlike(_INT_RE) & x.try_cast(kind).isNotNull())

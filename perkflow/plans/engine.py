@@ -175,11 +175,6 @@ class Engine:
         v = V.user_versions(self.users_in)
         return V.Versioned(self.tap("user_changes", v.rows), v.payload)
 
-    @cached_property
-    def campaign_table(self) -> V.Versioned:
-        """Campaigns by type text, for reports (a null type is the key ``"null"``)."""
-        return V.campaign_versions(self.campaigns_in)
-
     @cached_property
     def campaign_join_table(self) -> V.Versioned:
         """Campaigns by exact type; a campaign without a type matches nothing."""

@@ -47,11 +47,6 @@ def decode_campaigns(spark: SparkSession, base: str) -> DataFrame:
     return C.campaign_records(Inputs(spark, base).raw(S.CAMPAIGN_FEED)).select("seq", "campaign")
 
 
-COMPOSITE_COLS = [
-    "seq", "pos", "key", "state", "initiator_id", "bill_type", "payment_count", "actor", "campaign",
-] + [f"payment_{c}" for c in C.PAYMENT_IMAGE_COLS]
-
-
 def composite_records(spark: SparkSession, base: str) -> DataFrame:
     """Decoded reward-ready records, one row per message: seq, key, rec (null for a null message)."""
     raw = Inputs(spark, base).raw(S.REWARDABLE_FEED)

@@ -97,9 +97,6 @@ REWARD_DDL = (
     "seq bigint, bill_key string, actor_key string, user_id string, campaign_id bigint, "
     "reward_user_id string, reward_email string, currency string, amount double"
 )
-HISTORY_DDL = "seq bigint, pos int, bill_key string, actor_key string, initiator_id bigint, type string, state int, " + ", ".join(
-    f"payment_{c} {t}" for _, c, t in S.PAYMENT_FIELDS
-)
 
 
 @dataclass

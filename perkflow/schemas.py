@@ -8,8 +8,6 @@ place only.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 LONG = "bigint"
 DOUBLE = "double"
 STRING = "string"
@@ -77,19 +75,6 @@ STATE_COMPLETED = 3
 COMPLETED_STATUS = "completed"  # the only status text that completes a bill
 
 
-def struct_ddl(fields: list[tuple[str, str, str]], typed: bool = True) -> str:
-    """DDL of a struct with the JSON field names, typed or all-string."""
-    return ", ".join(f"`{j}`: {t if typed else STRING}" for j, _, t in fields)
-
-
-def struct_type(fields: list[tuple[str, str, str]]) -> T.StructType:
-    return T.StructType([T.StructField(j, T._parse_datatype_string(t), True) for j, _, t in fields])
-
-
-USER_STRUCT = f"struct<{struct_ddl(USER_FIELDS)}>"
-CAMPAIGN_STRUCT = f"struct<{struct_ddl(CAMPAIGN_FIELDS)}>"
-PAYMENT_STRUCT = f"struct<{struct_ddl(PAYMENT_FIELDS)}>"
-
 # Raw message layout shared by every feed.
 FEED_DDL = (
     "seq bigint, key string, value string, topic_partition int, "

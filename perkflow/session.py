@@ -80,15 +80,6 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{shared_dir(spark)}/perkflow/{job}/{run or uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system checks."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
