@@ -212,14 +212,11 @@ WHERE ta = 'OBJECT'
 """
 
 LATEST_USERS_SQL = f"""
-WITH img AS ({USER_IMAGES_SQL})
-SELECT coalesce(user_id, 'null') AS user_key,
-       arg_max(seq, (inserted, seq)) AS winner_seq,
-       arg_max(inserted, (inserted, seq)) AS inserted,
-       arg_max(is_special, (inserted, seq)) AS is_special,
-       arg_max(mail, (inserted, seq)) AS mail
-FROM img
-GROUP BY coalesce(user_id, 'null')
+WITH img AS ({USER_IMAGES_SQL}),
+k AS (SELECT *, coalesce(user_id, 'null') AS user_key FROM img),
+w AS (SELECT user_key, max((inserted, seq)) AS win FROM k GROUP BY user_key)
+SELECT w.user_key, k.seq AS winner_seq, k.inserted, k.is_special, k.mail
+FROM w JOIN k ON k.seq = w.win[2]
 """
 
 USER_HISTORY_SQL = f"""
@@ -234,3 +231,77 @@ w AS (
 SELECT w.seq, w.user_key, k.seq AS winner_seq, k.inserted, k.is_special, k.mail
 FROM w JOIN k ON k.seq = w.win[2]
 """
+
+# Decoded campaign records: JSON objects whose seven known fields hold
+# acceptable values (integers or integer text; any scalar for text fields).
+CAMPAIGN_RECORDS_SQL = """
+WITH msgs AS (SELECT seq, any_value(value) AS value FROM campaign_feed GROUP BY seq),
+typed AS (
+    SELECT seq, value,
+        json_type(value, '$.id') AS t_id, json_extract_string(value, '$.id') AS s_id,
+        json_type(value, '$.lastChangeTimeInstance') AS t_v,
+        json_extract_string(value, '$.lastChangeTimeInstance') AS s_v,
+        json_type(value, '$.from') AS t_from, json_extract_string(value, '$.from') AS s_from,
+        json_type(value, '$.to') AS t_to, json_extract_string(value, '$.to') AS s_to,
+        json_type(value, '$.type') AS t_type, json_type(value, '$.calculationBase') AS t_base,
+        json_type(value, '$.calculationType') AS t_ctype
+    FROM msgs
+    WHERE value IS NOT NULL AND trim(value, ' \t\n\r') <> 'null'
+      AND json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT seq,
+    CAST(s_id AS BIGINT) AS campaign_id,
+    CAST(s_v AS BIGINT) AS version,
+    CAST(s_from AS BIGINT) AS from_ts,
+    CAST(s_to AS BIGINT) AS to_ts,
+    json_extract_string(value, '$.type') AS type,
+    json_extract_string(value, '$.calculationBase') AS calculation_base,
+    json_extract_string(value, '$.calculationType') AS calculation_type
+FROM typed
+WHERE (coalesce(t_id, 'NULL') = 'NULL' OR (t_id IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+        AND regexp_full_match(s_id, '-?[0-9]+') AND TRY_CAST(s_id AS BIGINT) IS NOT NULL))
+  AND (coalesce(t_v, 'NULL') = 'NULL' OR (t_v IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+        AND regexp_full_match(s_v, '-?[0-9]+') AND TRY_CAST(s_v AS BIGINT) IS NOT NULL))
+  AND (coalesce(t_from, 'NULL') = 'NULL' OR (t_from IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+        AND regexp_full_match(s_from, '-?[0-9]+') AND TRY_CAST(s_from AS BIGINT) IS NOT NULL))
+  AND (coalesce(t_to, 'NULL') = 'NULL' OR (t_to IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+        AND regexp_full_match(s_to, '-?[0-9]+') AND TRY_CAST(s_to AS BIGINT) IS NOT NULL))
+  AND coalesce(t_type, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+  AND coalesce(t_base, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+  AND coalesce(t_ctype, 'NULL') NOT IN ('OBJECT', 'ARRAY')
+"""
+
+# Winner order of a campaign: has a version, the version, then arrival.
+LATEST_CAMPAIGNS_SQL = f"""
+WITH c AS ({CAMPAIGN_RECORDS_SQL}),
+k AS (SELECT *, coalesce(type, 'null') AS type_key,
+             (version IS NOT NULL, coalesce(version, 0), seq) AS rank FROM c),
+w AS (SELECT type_key, max(rank) AS win FROM k GROUP BY type_key)
+SELECT w.type_key, k.seq AS winner_seq, k.campaign_id, k.version, k.from_ts, k.to_ts,
+       k.calculation_base, k.calculation_type
+FROM w JOIN k ON k.seq = w.win[3]
+"""
+
+CAMPAIGN_HISTORY_SQL = f"""
+WITH c AS ({CAMPAIGN_RECORDS_SQL}),
+k AS (SELECT *, coalesce(type, 'null') AS type_key,
+             (version IS NOT NULL, coalesce(version, 0), seq) AS rank FROM c),
+w AS (
+    SELECT seq, type_key,
+           max(rank) OVER (PARTITION BY type_key ORDER BY seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS win
+    FROM k
+)
+SELECT w.seq, w.type_key, k.seq AS winner_seq, k.campaign_id, k.version, k.from_ts, k.to_ts,
+       k.calculation_base, k.calculation_type
+FROM w JOIN k ON k.seq = w.win[3]
+"""
+
+CAMPAIGN_VALIDITY_SQL = f"""
+WITH h AS ({CAMPAIGN_HISTORY_SQL}),
+starts AS (SELECT * FROM h WHERE winner_seq = seq)
+SELECT type_key, seq AS valid_from_seq,
+       lead(seq) OVER (PARTITION BY type_key ORDER BY seq) AS valid_to_seq,
+       winner_seq, campaign_id, version
+FROM starts
+"""

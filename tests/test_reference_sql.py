@@ -17,6 +17,9 @@ CASES = [
     ("stream_to_table", lookups.stream_to_table_batch, lookups.STREAM_TO_TABLE_SQL),
     ("latest_users", lookups.latest_users, lookups.LATEST_USERS_SQL),
     ("user_history", lookups.user_history, lookups.USER_HISTORY_SQL),
+    ("latest_campaigns", lookups.latest_campaigns, lookups.LATEST_CAMPAIGNS_SQL),
+    ("campaign_history", lookups.campaign_history, lookups.CAMPAIGN_HISTORY_SQL),
+    ("campaign_validity", lookups.campaign_validity, lookups.CAMPAIGN_VALIDITY_SQL),
 ]
 
 
@@ -29,7 +32,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
 def test_job_equals_reference_sql(spark, data_root, name, job, sql, sf):
     import os
 
