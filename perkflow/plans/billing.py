@@ -10,7 +10,7 @@ from perkflow.functions.keys import key_text
 from perkflow.operators import changes as C
 from perkflow.operators.chunks import running_max
 from perkflow.plans.engine import Engine, EngineOptions, Inputs
-from perkflow.plans.feeds import payment_change_table
+from perkflow.plans.feeds import DECODE_PAYMENT_CHANGES_SQL, payment_change_table
 
 
 def drop_deletes(spark: SparkSession, base: str) -> DataFrame:
@@ -155,3 +155,32 @@ def late_payment_events(
         "feed", "seq", "insertion_time", late.alias("lateness_s")
     )
 
+
+
+# Reference SQL (DuckDB) for the per-change jobs above, over the decoded changes.
+PATCH_IMAGES_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL})
+SELECT feed, seq, {", ".join(f"coalesce(after_{c}, before_{c}) AS {c}" for c in C.PAYMENT_IMAGE_COLS)}
+FROM d WHERE has_after
+"""
+
+BILL_STATUS_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL})
+SELECT feed, seq, after_status AS status,
+       CASE WHEN after_status = 'completed' THEN 3 ELSE 2 END AS state,
+       coalesce(after_status = 'completed', false) AS completed
+FROM d WHERE has_after AND after_is_first
+"""
+
+REJECTED_FOLD_ROWS_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL})
+SELECT feed, seq, coalesce(CAST(after_bill_id AS VARCHAR), 'null') AS bill_key,
+       CASE WHEN after_is_first IS NULL THEN 'missing_is_first' ELSE 'first_without_user' END AS reason
+FROM d
+WHERE has_after AND (after_is_first IS NULL OR (after_is_first AND after_user_id IS NULL))
+"""
+
+MERGE_SOURCES_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL})
+SELECT feed, seq, coalesce(CAST(after_bill_id AS VARCHAR), 'null') AS bill_key FROM d WHERE has_after
+"""

@@ -241,3 +241,59 @@ SELECT feed, seq, CAST(floor((prev - ts) / 1000000) AS BIGINT) AS lag_s
 FROM l
 WHERE prev - ts > CAST(3600000000 AS BIGINT)
 """
+
+
+def _payment_field_sql(img: str, json_name: str, kind: str) -> tuple[str, str]:
+    """DuckDB (check, value) expressions for one payment field of one image."""
+    path = f"'$.{img}.{json_name}'"
+    t = f"coalesce(json_type(value, {path}), 'NULL')"
+    s = f"json_extract_string(value, {path})"
+    if kind == S.LONG:
+        ok = (f"({t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT', 'VARCHAR') "
+              f"AND regexp_full_match({s}, '-?[0-9]+') AND TRY_CAST({s} AS BIGINT) IS NOT NULL))")
+        return ok, f"CAST({s} AS BIGINT)"
+    if kind == S.DOUBLE:
+        ok = (f"({t} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') OR ({t} = 'VARCHAR' AND "
+              f"regexp_full_match({s}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')))")
+        return ok, f"CAST({s} AS DOUBLE)"
+    if kind == S.BOOLEAN:
+        return f"({t} IN ('NULL', 'BOOLEAN') OR ({t} = 'VARCHAR' AND {s} IN ('true', 'false')))", f"({s} = 'true')"
+    return f"({t} NOT IN ('OBJECT', 'ARRAY'))", s
+
+
+def _payment_changes_sql() -> str:
+    checks, cols = [], []
+    for img in ("before", "after"):
+        checks.append(f"coalesce(json_type(value, '$.{img}'), 'NULL') IN ('NULL', 'OBJECT')")
+        for j, c, kind in S.PAYMENT_FIELDS:
+            ok, val = _payment_field_sql(img, j, kind)
+            checks.append(ok)
+            cols.append(f"CASE WHEN json_type(value, '$.{img}') = 'OBJECT' THEN {val} END AS {img}_{c}")
+    for j in ("tableName", "operationType"):
+        checks.append(f"coalesce(json_type(value, '$.{j}'), 'NULL') NOT IN ('OBJECT', 'ARRAY')")
+    return f"""
+WITH msgs AS (
+    SELECT 'payment_feed' AS feed, seq, any_value(value) AS value FROM payment_feed GROUP BY seq
+    UNION ALL
+    SELECT 'legacy_payment_feed', seq, any_value(value) FROM legacy_payment_feed GROUP BY seq
+),
+kinds AS (
+    SELECT feed, seq, value,
+        CASE WHEN value IS NULL OR trim(value, ' \t\n\r') = 'null' THEN 'null'
+             WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN 'object'
+             ELSE 'rejected' END AS kind
+    FROM msgs
+)
+SELECT feed, seq,
+    CASE WHEN kind = 'object' THEN json_extract_string(value, '$.tableName') END AS table_name,
+    CASE WHEN kind = 'object' THEN json_extract_string(value, '$.operationType') END AS operation_type,
+    coalesce(kind = 'object' AND json_type(value, '$.before') = 'OBJECT', false) AS has_before,
+    coalesce(kind = 'object' AND json_type(value, '$.after') = 'OBJECT', false) AS has_after,
+    {", ".join(cols)}
+FROM kinds
+WHERE kind = 'null' OR (kind = 'object' AND {" AND ".join(checks)})
+"""
+
+
+# Decoded payment changes of both payment feeds (DuckDB), one row per message.
+DECODE_PAYMENT_CHANGES_SQL = _payment_changes_sql()

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from perkflow import schemas as S
-from perkflow.plans import feeds, lookups
+from perkflow.plans import billing, feeds, lookups
 
 CASES = [
     ("redelivered_messages", feeds.redelivered_messages, feeds.REDELIVERED_MESSAGES_SQL),
@@ -20,6 +20,11 @@ CASES = [
     ("latest_campaigns", lookups.latest_campaigns, lookups.LATEST_CAMPAIGNS_SQL),
     ("campaign_history", lookups.campaign_history, lookups.CAMPAIGN_HISTORY_SQL),
     ("campaign_validity", lookups.campaign_validity, lookups.CAMPAIGN_VALIDITY_SQL),
+    ("decode_payment_changes", feeds.decode_payment_changes, feeds.DECODE_PAYMENT_CHANGES_SQL),
+    ("patch_images", billing.patch_images, billing.PATCH_IMAGES_SQL),
+    ("bill_status", billing.bill_status, billing.BILL_STATUS_SQL),
+    ("rejected_fold_rows", billing.rejected_fold_rows, billing.REJECTED_FOLD_ROWS_SQL),
+    ("merge_sources", billing.merge_sources, billing.MERGE_SOURCES_SQL),
 ]
 
 
