@@ -184,3 +184,31 @@ MERGE_SOURCES_SQL = f"""
 WITH d AS ({DECODE_PAYMENT_CHANGES_SQL})
 SELECT feed, seq, coalesce(CAST(after_bill_id AS VARCHAR), 'null') AS bill_key FROM d WHERE has_after
 """
+
+# Bill headers after every foldable change (DuckDB): the epoch is the number
+# of opening changes so far; type and state come from the epoch's opening
+# change, the initiator is the epoch's first non-zero payer.
+BILL_HEADERS_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL}),
+f AS (
+    SELECT seq, coalesce(CAST(after_bill_id AS VARCHAR), 'null') AS bill_key, after_is_first AS f,
+           after_user_id AS u, after_type AS t, CASE WHEN after_status = 'completed' THEN 3 ELSE 2 END AS st
+    FROM d
+    WHERE has_after AND after_is_first IS NOT NULL AND NOT (after_is_first AND after_user_id IS NULL)
+),
+e AS (
+    SELECT *, sum(CASE WHEN f THEN 1 ELSE 0 END) OVER (PARTITION BY bill_key ORDER BY seq
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS epoch,
+              row_number() OVER (PARTITION BY bill_key ORDER BY seq) AS pos
+    FROM f
+)
+SELECT seq, bill_key, pos,
+    coalesce(first(CASE WHEN u <> 0 THEN u END IGNORE NULLS) OVER w, 0) AS initiator_id,
+    CAST(coalesce(first(CASE WHEN u <> 0 THEN u END IGNORE NULLS) OVER w, 0) AS VARCHAR) AS actor_key,
+    CASE WHEN epoch > 0 THEN first(t) OVER w END AS type,
+    CASE WHEN epoch > 0 THEN first(st) OVER w ELSE 0 END AS state
+FROM e
+WINDOW w AS (PARTITION BY bill_key, epoch ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+REKEY_BY_ACTOR_SQL = f"SELECT seq, bill_key, actor_key FROM ({BILL_HEADERS_SQL}) h"

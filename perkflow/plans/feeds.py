@@ -278,11 +278,11 @@ WITH msgs AS (
     SELECT 'legacy_payment_feed', seq, any_value(value) FROM legacy_payment_feed GROUP BY seq
 ),
 kinds AS (
-    SELECT feed, seq, value,
-        CASE WHEN value IS NULL OR trim(value, ' \t\n\r') = 'null' THEN 'null'
-             WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN 'object'
+    SELECT feed, seq, CASE WHEN json_valid(raw) THEN raw END AS value,
+        CASE WHEN raw IS NULL OR trim(raw, ' \t\n\r') = 'null' THEN 'null'
+             WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN 'object'
              ELSE 'rejected' END AS kind
-    FROM msgs
+    FROM (SELECT feed, seq, value AS raw FROM msgs) m
 )
 SELECT feed, seq,
     CASE WHEN kind = 'object' THEN json_extract_string(value, '$.tableName') END AS table_name,

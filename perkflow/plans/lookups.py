@@ -170,7 +170,10 @@ SELECT feed, key, seq, value FROM ranked WHERE rn = 1 AND value IS NOT NULL
 # Decoded user after images: messages that are JSON objects whose images are
 # objects or null and whose four known fields hold acceptable values.
 USER_IMAGES_SQL = """
-WITH msgs AS (SELECT seq, any_value(value) AS value FROM user_feed GROUP BY seq),
+WITH msgs AS (
+    SELECT seq, CASE WHEN json_valid(v) THEN v END AS value
+    FROM (SELECT seq, any_value(value) AS v FROM user_feed GROUP BY seq) m
+),
 typed AS (
     SELECT seq, value,
         json_type(value, '$.before') AS tb, json_type(value, '$.after') AS ta,
@@ -235,7 +238,10 @@ FROM w JOIN k ON k.seq = w.win[2]
 # Decoded campaign records: JSON objects whose seven known fields hold
 # acceptable values (integers or integer text; any scalar for text fields).
 CAMPAIGN_RECORDS_SQL = """
-WITH msgs AS (SELECT seq, any_value(value) AS value FROM campaign_feed GROUP BY seq),
+WITH msgs AS (
+    SELECT seq, CASE WHEN json_valid(v) THEN v END AS value
+    FROM (SELECT seq, any_value(value) AS v FROM campaign_feed GROUP BY seq) m
+),
 typed AS (
     SELECT seq, value,
         json_type(value, '$.id') AS t_id, json_extract_string(value, '$.id') AS s_id,

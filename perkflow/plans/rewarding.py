@@ -10,7 +10,9 @@ from perkflow.operators import changes as C
 from perkflow.operators.asof import asof_join
 from perkflow.operators.rewards import apply_rule, campaign_terms_rule, constant_rule
 from perkflow.plans.engine import LITERAL, REWARD_COLS, Engine, EngineOptions
+from perkflow.plans.billing import BILL_HEADERS_SQL
 from perkflow.plans.feeds import composite_records
+from perkflow.plans.lookups import CAMPAIGN_HISTORY_SQL, USER_HISTORY_SQL
 from perkflow.session import job_dir
 from perkflow.sources.feeds import write_messages
 
@@ -196,3 +198,21 @@ def rewards_by_arrival_window(spark: SparkSession, base: str, window_s: int = 30
     )
     return apply_rule(j, constant_rule)
 
+
+
+# Reference SQL (DuckDB): bill headers as-of joined to the user and campaign
+# histories (the winner right after each change) on arrival order.
+JOIN_ACTORS_SQL = f"""
+WITH h AS ({BILL_HEADERS_SQL}), uh AS ({USER_HISTORY_SQL})
+SELECT h.seq, h.bill_key, h.actor_key, h.type, uh.winner_seq AS user_winner_seq,
+       uh.inserted, uh.is_special, uh.mail
+FROM h ASOF JOIN uh ON uh.user_key = h.actor_key AND h.seq > uh.seq
+"""
+
+REWARDS_BATCH_SQL = f"""
+WITH ja AS ({JOIN_ACTORS_SQL}),
+ch AS (SELECT * FROM ({CAMPAIGN_HISTORY_SQL}) c WHERE type_key <> 'null')
+SELECT ja.seq, ja.bill_key, ja.actor_key, ja.actor_key AS user_id, ch.campaign_id,
+       '123' AS reward_user_id, 'ya@ya.ya' AS reward_email, 'USD' AS currency, 10.0 AS amount
+FROM ja ASOF JOIN ch ON ch.type_key = ja.type AND ja.seq > ch.seq
+"""

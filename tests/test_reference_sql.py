@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from perkflow import schemas as S
-from perkflow.plans import billing, feeds, lookups
+from perkflow.plans import billing, feeds, lookups, rewarding
 
 CASES = [
     ("redelivered_messages", feeds.redelivered_messages, feeds.REDELIVERED_MESSAGES_SQL),
@@ -25,6 +25,9 @@ CASES = [
     ("bill_status", billing.bill_status, billing.BILL_STATUS_SQL),
     ("rejected_fold_rows", billing.rejected_fold_rows, billing.REJECTED_FOLD_ROWS_SQL),
     ("merge_sources", billing.merge_sources, billing.MERGE_SOURCES_SQL),
+    ("rekey_by_actor", billing.rekey_by_actor, billing.REKEY_BY_ACTOR_SQL),
+    ("join_actors", rewarding.join_actors, rewarding.JOIN_ACTORS_SQL),
+    ("rewards_batch", rewarding.rewards_batch, rewarding.REWARDS_BATCH_SQL),
 ]
 
 
