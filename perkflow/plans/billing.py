@@ -212,3 +212,60 @@ WINDOW w AS (PARTITION BY bill_key, epoch ORDER BY seq ROWS BETWEEN UNBOUNDED PR
 """
 
 REKEY_BY_ACTOR_SQL = f"SELECT seq, bill_key, actor_key FROM ({BILL_HEADERS_SQL}) h"
+
+# Payment lines (DuckDB): the patched payment of every foldable change, at its
+# position in the bill.
+BILL_LINES_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL})
+SELECT seq, coalesce(CAST(after_bill_id AS VARCHAR), 'null') AS bill_key,
+       row_number() OVER (PARTITION BY coalesce(CAST(after_bill_id AS VARCHAR), 'null') ORDER BY seq) AS pos,
+       {", ".join(f"coalesce(after_{c}, before_{c}) AS payment_{c}" for c in C.PAYMENT_IMAGE_COLS)}
+FROM d
+WHERE has_after AND after_is_first IS NOT NULL AND NOT (after_is_first AND after_user_id IS NULL)
+"""
+
+BILL_HISTORY_SQL = f"""
+WITH h AS ({BILL_HEADERS_SQL}), l AS ({BILL_LINES_SQL})
+SELECT h.seq, CAST(l.pos AS INTEGER) AS pos, h.bill_key, h.actor_key, h.initiator_id, h.type, h.state,
+       {", ".join(f"l.payment_{c}" for c in C.PAYMENT_IMAGE_COLS)}
+FROM h JOIN l ON l.bill_key = h.bill_key AND l.pos <= h.pos
+"""
+
+BILLS_SQL = f"""
+WITH h AS ({BILL_HEADERS_SQL}), l AS ({BILL_LINES_SQL}),
+last AS (
+    SELECT bill_key, max(seq) AS last_seq, count(*) AS changes FROM h GROUP BY bill_key
+)
+SELECT l.bill_key, CAST(l.pos AS INTEGER) AS pos, h.initiator_id, h.type, h.state,
+       {", ".join(f"l.payment_{c}" for c in C.PAYMENT_IMAGE_COLS)}, last.changes, last.last_seq
+FROM last JOIN h ON h.seq = last.last_seq JOIN l ON l.bill_key = last.bill_key
+"""
+
+HOT_BILL_KEYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, bill_key) AS INTEGER) AS rank, bill_key, changes
+FROM (SELECT bill_key, count(*) AS changes FROM ({BILL_HEADERS_SQL}) h GROUP BY bill_key) c
+ORDER BY changes DESC, bill_key LIMIT 20
+"""
+
+HOT_ACTOR_KEYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY updates DESC, actor_key) AS INTEGER) AS rank, actor_key, updates
+FROM (SELECT actor_key, count(*) AS updates FROM ({BILL_HEADERS_SQL}) h GROUP BY actor_key) c
+ORDER BY updates DESC, actor_key LIMIT 20
+"""
+
+REOPENED_BILLS_SQL = f"""
+WITH h AS ({BILL_HEADERS_SQL}),
+done AS (SELECT bill_key, min(seq) AS completed_seq FROM h WHERE state = 3 GROUP BY bill_key)
+SELECT done.bill_key, done.completed_seq, min(h.seq) AS reopened_seq
+FROM done JOIN h ON h.bill_key = done.bill_key AND h.state = 2 AND h.seq > done.completed_seq
+GROUP BY done.bill_key, done.completed_seq
+"""
+
+DUPLICATE_PAYMENT_ENTRIES_SQL = f"""
+SELECT bill_key, payment_id, count(*) AS entries FROM ({BILL_LINES_SQL}) l
+WHERE payment_id IS NOT NULL GROUP BY bill_key, payment_id HAVING count(*) >= 2
+"""
+
+NULL_BILL_KEY_CHANGES_SQL = f"""
+SELECT seq, payment_id, payment_user_id AS user_id FROM ({BILL_LINES_SQL}) l WHERE bill_key = 'null'
+"""

@@ -216,3 +216,10 @@ SELECT ja.seq, ja.bill_key, ja.actor_key, ja.actor_key AS user_id, ch.campaign_i
        '123' AS reward_user_id, 'ya@ya.ya' AS reward_email, 'USD' AS currency, 10.0 AS amount
 FROM ja ASOF JOIN ch ON ch.type_key = ja.type AND ja.seq > ch.seq
 """
+
+JOIN_CAMPAIGNS_SQL = f"""
+WITH ja AS ({JOIN_ACTORS_SQL}),
+ch AS (SELECT * FROM ({CAMPAIGN_HISTORY_SQL}) c WHERE type_key <> 'null')
+SELECT ja.seq, ja.actor_key, ja.type, ch.winner_seq AS campaign_winner_seq, ch.campaign_id, ch.version
+FROM ja ASOF JOIN ch ON ch.type_key = ja.type AND ja.seq > ch.seq
+"""

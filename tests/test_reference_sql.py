@@ -28,6 +28,14 @@ CASES = [
     ("rekey_by_actor", billing.rekey_by_actor, billing.REKEY_BY_ACTOR_SQL),
     ("join_actors", rewarding.join_actors, rewarding.JOIN_ACTORS_SQL),
     ("rewards_batch", rewarding.rewards_batch, rewarding.REWARDS_BATCH_SQL),
+    ("join_campaigns", rewarding.join_campaigns, rewarding.JOIN_CAMPAIGNS_SQL),
+    ("bill_history", billing.bill_history, billing.BILL_HISTORY_SQL),
+    ("bills", billing.bills, billing.BILLS_SQL),
+    ("hot_bill_keys", billing.hot_bill_keys, billing.HOT_BILL_KEYS_SQL),
+    ("hot_actor_keys", billing.hot_actor_keys, billing.HOT_ACTOR_KEYS_SQL),
+    ("reopened_bills", billing.reopened_bills, billing.REOPENED_BILLS_SQL),
+    ("duplicate_payment_entries", billing.duplicate_payment_entries, billing.DUPLICATE_PAYMENT_ENTRIES_SQL),
+    ("null_bill_key_changes", billing.null_bill_key_changes, billing.NULL_BILL_KEY_CHANGES_SQL),
 ]
 
 
