@@ -269,3 +269,18 @@ WHERE payment_id IS NOT NULL GROUP BY bill_key, payment_id HAVING count(*) >= 2
 NULL_BILL_KEY_CHANGES_SQL = f"""
 SELECT seq, payment_id, payment_user_id AS user_id FROM ({BILL_LINES_SQL}) l WHERE bill_key = 'null'
 """
+
+LATE_PAYMENT_EVENTS_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL}),
+t AS (
+    SELECT feed, seq, coalesce(after_insertion_time, before_insertion_time) AS insertion_time
+    FROM d WHERE has_after
+),
+r AS (
+    SELECT *, max(insertion_time) OVER (PARTITION BY feed ORDER BY seq
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+    FROM t
+)
+SELECT feed, seq, insertion_time, prev_max - insertion_time AS lateness_s
+FROM r WHERE insertion_time IS NOT NULL AND prev_max - insertion_time > 3600
+"""

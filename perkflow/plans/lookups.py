@@ -311,3 +311,14 @@ SELECT type_key, seq AS valid_from_seq,
        winner_seq, campaign_id, version
 FROM starts
 """
+
+AFTER_IMAGE_SQL = f"SELECT seq, user_id, inserted, is_special, mail FROM ({USER_IMAGES_SQL}) i"
+
+USER_VALIDITY_SQL = f"""
+WITH h AS ({USER_HISTORY_SQL}),
+starts AS (SELECT * FROM h WHERE winner_seq = seq)
+SELECT user_key, seq AS valid_from_seq,
+       lead(seq) OVER (PARTITION BY user_key ORDER BY seq) AS valid_to_seq,
+       winner_seq, inserted, is_special, mail
+FROM starts
+"""

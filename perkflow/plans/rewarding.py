@@ -223,3 +223,38 @@ ch AS (SELECT * FROM ({CAMPAIGN_HISTORY_SQL}) c WHERE type_key <> 'null')
 SELECT ja.seq, ja.actor_key, ja.type, ch.winner_seq AS campaign_winner_seq, ch.campaign_id, ch.version
 FROM ja ASOF JOIN ch ON ch.type_key = ja.type AND ja.seq > ch.seq
 """
+
+JOIN_CAMPAIGNS_LITERAL_SQL = f"""
+WITH ja AS ({JOIN_ACTORS_SQL}),
+ch AS (SELECT * FROM ({CAMPAIGN_HISTORY_SQL}) c WHERE type_key <> 'null')
+SELECT ja.seq, ja.actor_key, ja.type, ch.winner_seq AS campaign_winner_seq, ch.campaign_id, ch.version
+FROM ja ASOF JOIN ch ON ch.type_key = ja.actor_key AND ja.seq > ch.seq
+"""
+
+UNJOINED_BILL_UPDATES_SQL = f"""
+WITH h AS ({BILL_HEADERS_SQL}), uh AS ({USER_HISTORY_SQL}),
+firsts AS (SELECT user_key, min(seq) AS first_seq FROM uh GROUP BY user_key),
+m AS (
+    SELECT h.seq, h.bill_key, h.actor_key, uh.seq AS matched
+    FROM h ASOF LEFT JOIN uh ON uh.user_key = h.actor_key AND h.seq > uh.seq
+)
+SELECT m.seq, m.bill_key, m.actor_key, firsts.first_seq AS later_user_seq
+FROM m LEFT JOIN firsts ON firsts.user_key = m.actor_key
+WHERE m.matched IS NULL
+"""
+
+UNMATCHED_CAMPAIGN_ACTIONS_SQL = f"""
+WITH ja AS ({JOIN_ACTORS_SQL}),
+ch AS (SELECT * FROM ({CAMPAIGN_HISTORY_SQL}) c WHERE type_key <> 'null'),
+m AS (
+    SELECT ja.seq, ja.actor_key, ja.type, ch.seq AS matched
+    FROM ja ASOF LEFT JOIN ch ON ch.type_key = ja.type AND ja.seq > ch.seq
+)
+SELECT seq, actor_key, type FROM m WHERE type IS NULL OR matched IS NULL
+"""
+
+REWARDS_PER_CAMPAIGN_SQL = f"""
+SELECT campaign_id, currency, count(*) AS rewards, sum(amount) AS amount_total,
+       count(DISTINCT actor_key) AS actors
+FROM ({REWARDS_BATCH_SQL}) r GROUP BY campaign_id, currency
+"""

@@ -36,6 +36,13 @@ CASES = [
     ("reopened_bills", billing.reopened_bills, billing.REOPENED_BILLS_SQL),
     ("duplicate_payment_entries", billing.duplicate_payment_entries, billing.DUPLICATE_PAYMENT_ENTRIES_SQL),
     ("null_bill_key_changes", billing.null_bill_key_changes, billing.NULL_BILL_KEY_CHANGES_SQL),
+    ("after_image", lookups.after_image, lookups.AFTER_IMAGE_SQL),
+    ("user_validity", lookups.user_validity, lookups.USER_VALIDITY_SQL),
+    ("late_payment_events", billing.late_payment_events, billing.LATE_PAYMENT_EVENTS_SQL),
+    ("join_campaigns_literal", rewarding.join_campaigns_literal, rewarding.JOIN_CAMPAIGNS_LITERAL_SQL),
+    ("unjoined_bill_updates", rewarding.unjoined_bill_updates, rewarding.UNJOINED_BILL_UPDATES_SQL),
+    ("unmatched_campaign_actions", rewarding.unmatched_campaign_actions, rewarding.UNMATCHED_CAMPAIGN_ACTIONS_SQL),
+    ("rewards_per_campaign", rewarding.rewards_per_campaign, rewarding.REWARDS_PER_CAMPAIGN_SQL),
 ]
 
 
