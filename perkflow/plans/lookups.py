@@ -322,3 +322,35 @@ SELECT user_key, seq AS valid_from_seq,
        winner_seq, inserted, is_special, mail
 FROM starts
 """
+
+# Each change with the winner before it (prev) and after it (win), per key.
+VERSION_STEPS_SQL = f"""
+WITH u AS (
+    SELECT 'user_feed' AS feed, seq, coalesce(user_id, 'null') AS key, inserted AS version,
+           (true, inserted, seq) AS rank
+    FROM ({USER_IMAGES_SQL}) i
+    UNION ALL
+    SELECT 'campaign_feed', seq, coalesce(type, 'null'), version,
+           (version IS NOT NULL, coalesce(version, 0), seq)
+    FROM ({CAMPAIGN_RECORDS_SQL}) c
+),
+s AS (
+    SELECT *, max(rank) OVER (PARTITION BY feed, key ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM u
+)
+SELECT feed, seq, key, version, prev,
+       CASE WHEN prev IS NULL OR rank > prev THEN rank ELSE prev END AS win
+FROM s
+"""
+
+STALE_CHANGES_SQL = f"""
+SELECT feed, seq, key, version, CASE WHEN win[1] THEN win[2] END AS winner_version
+FROM ({VERSION_STEPS_SQL}) v WHERE win[3] <> seq
+"""
+
+VERSION_TIES_SQL = f"""
+SELECT feed, seq, key, version, prev[3] AS replaced_seq
+FROM ({VERSION_STEPS_SQL}) v
+WHERE prev IS NOT NULL AND version IS NOT DISTINCT FROM (CASE WHEN prev[1] THEN prev[2] END)
+"""

@@ -43,6 +43,8 @@ CASES = [
     ("unjoined_bill_updates", rewarding.unjoined_bill_updates, rewarding.UNJOINED_BILL_UPDATES_SQL),
     ("unmatched_campaign_actions", rewarding.unmatched_campaign_actions, rewarding.UNMATCHED_CAMPAIGN_ACTIONS_SQL),
     ("rewards_per_campaign", rewarding.rewards_per_campaign, rewarding.REWARDS_PER_CAMPAIGN_SQL),
+    ("stale_changes", lookups.stale_changes, lookups.STALE_CHANGES_SQL),
+    ("version_ties", lookups.version_ties, lookups.VERSION_TIES_SQL),
 ]
 
 
