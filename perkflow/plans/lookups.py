@@ -12,6 +12,7 @@ from perkflow.operators.components import components
 from perkflow.functions.keys import key_text
 from perkflow.operators.chunks import SeqChunks
 from perkflow.plans.engine import Inputs
+from perkflow.plans.feeds import DECODE_PAYMENT_CHANGES_SQL
 
 CHUNK_ROWS = 4_000_000
 
@@ -354,3 +355,10 @@ SELECT feed, seq, key, version, prev[3] AS replaced_seq
 FROM ({VERSION_STEPS_SQL}) v
 WHERE prev IS NOT NULL AND version IS NOT DISTINCT FROM (CASE WHEN prev[1] THEN prev[2] END)
 """
+
+KEY_BY_SQL = f"""
+SELECT feed, seq, coalesce(CAST(after_bill_id AS VARCHAR), 'null') AS key
+FROM ({DECODE_PAYMENT_CHANGES_SQL}) d WHERE has_after
+UNION ALL SELECT 'user_feed', seq, coalesce(user_id, 'null') FROM ({USER_IMAGES_SQL}) u
+UNION ALL SELECT 'campaign_feed', seq, coalesce(type, 'null') FROM ({CAMPAIGN_RECORDS_SQL}) c
+"""

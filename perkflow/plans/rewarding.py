@@ -11,7 +11,7 @@ from perkflow.operators.asof import asof_join
 from perkflow.operators.rewards import apply_rule, campaign_terms_rule, constant_rule
 from perkflow.plans.engine import LITERAL, REWARD_COLS, Engine, EngineOptions
 from perkflow.plans.billing import BILL_HEADERS_SQL
-from perkflow.plans.feeds import composite_records
+from perkflow.plans.feeds import DECODE_PAYMENT_CHANGES_SQL, composite_records
 from perkflow.plans.lookups import CAMPAIGN_HISTORY_SQL, USER_HISTORY_SQL
 from perkflow.session import job_dir
 from perkflow.sources.feeds import write_messages
@@ -258,3 +258,26 @@ SELECT campaign_id, currency, count(*) AS rewards, sum(amount) AS amount_total,
        count(DISTINCT actor_key) AS actors
 FROM ({REWARDS_BATCH_SQL}) r GROUP BY campaign_id, currency
 """
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'bill_updates' AS stage, (SELECT count(*) FROM ({BILL_HEADERS_SQL}) h) AS rows
+UNION ALL SELECT 'user_changes', (SELECT count(*) FROM ({USER_HISTORY_SQL}) u)
+UNION ALL SELECT 'campaign_records', (SELECT count(*) FROM ({CAMPAIGN_HISTORY_SQL}) c)
+UNION ALL SELECT 'rewards', (SELECT count(*) FROM ({REWARDS_BATCH_SQL}) r)
+"""
+
+PAYMENT_REWARDS_SQL = f"""
+WITH d AS ({DECODE_PAYMENT_CHANGES_SQL}),
+a AS (
+    SELECT seq, coalesce(after_id, before_id) AS payment_id,
+           CAST(coalesce(after_user_id, before_user_id) AS VARCHAR) AS actor_key,
+           coalesce(after_type, before_type) AS type
+    FROM d WHERE has_after AND coalesce(after_user_id, before_user_id) IS NOT NULL
+),
+uh AS ({USER_HISTORY_SQL}),
+ch AS (SELECT * FROM ({CAMPAIGN_HISTORY_SQL}) c WHERE type_key <> 'null'),
+ju AS (SELECT a.* FROM a ASOF JOIN uh ON uh.user_key = a.actor_key AND a.seq > uh.seq)
+SELECT ju.seq, ju.payment_id, ju.actor_key, ju.actor_key AS user_id, ch.campaign_id,
+       '123' AS reward_user_id, 'ya@ya.ya' AS reward_email, 'USD' AS currency, 10.0 AS amount
+FROM ju ASOF JOIN ch ON ch.type_key = ju.type AND ju.seq > ch.seq
+"""

@@ -45,6 +45,9 @@ CASES = [
     ("rewards_per_campaign", rewarding.rewards_per_campaign, rewarding.REWARDS_PER_CAMPAIGN_SQL),
     ("stale_changes", lookups.stale_changes, lookups.STALE_CHANGES_SQL),
     ("version_ties", lookups.version_ties, lookups.VERSION_TIES_SQL),
+    ("stage_counts", rewarding.stage_counts, rewarding.STAGE_COUNTS_SQL),
+    ("payment_rewards", rewarding.payment_rewards, rewarding.PAYMENT_REWARDS_SQL),
+    ("key_by", lookups.key_by, lookups.KEY_BY_SQL),
 ]
 
 
