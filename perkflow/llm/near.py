@@ -7,11 +7,14 @@ only the class's first document goes on.
 
 Inverted lists of retained values give the candidates.  Two similar documents
 share most of their sketches, so they also share some of their rarest values;
-only those are listed, which keeps common phrases out.  A first pass compares
-each document with the first one of its lists and joins large groups of copies
-into components.  A second pass compares what is still apart: members of a
-list's largest component are never compared with each other.  Overlaps of the
-merged sketches drop most chance matches, and exact set sizes decide.
+only those are listed, which keeps common phrases out.  First, each document
+is compared with the most typical one of each list, the one whose values most
+others share.  Overlaps of the merged sketches drop most chance matches, and
+what remains forms groups; exact set sizes decide which pairs are links.  A
+large group of copies is mostly linked by then.  Its other members are
+compared with the whole group inside tasks, block by block, so that pairs never
+become rows.  A last pass compares documents of different groups that still
+meet in lists.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -32,6 +36,10 @@ from perkflow.operators.components import connected
 KEPT, SHARED = 64, 38
 #: Cells in which value frequencies and document ids are counted; tables of this size are broadcast.
 CELLS = 1 << 17
+#: Similar documents meet in one list, and in so many if they have more than ``SMALL`` shingles.
+SMALL, MEETINGS = 20, 4
+#: Documents of a group that are held together.
+BLOCK = 500
 SETS = "doc_id long, n_shingles long, set_id binary, sketch array<long>, shingles array<long>"
 
 
@@ -78,11 +86,11 @@ def shingle_sets(docs: DataFrame, length: int, full: bool) -> DataFrame:
 
 
 def rarest(sketches: DataFrame) -> DataFrame:
-    """Inverted-list entries ``value, doc_id, n``: the rarest retained values of each sketch.
+    """Inverted-list entries ``value, doc_id, n, typical``: the rarest retained values of each sketch.
 
-    Of ``r`` retained values a similar document shares ``s`` or more, so one of
-    any ``r - s + 1`` is shared; ``need`` more are listed, and pairs must then
-    meet in that many lists and one.
+    Of ``r`` retained values a similar document shares ``s`` or more, so it
+    shares ``m`` or more of any ``r - s + m``; ``m`` is ``meetings(n)``.
+    ``typical`` is higher the more documents share the sketch's values.
     """
     cell = lambda v: F.pmod(v, F.lit(CELLS))
     counted = sketches.select(F.explode("sketch").alias("v")).groupBy(cell(F.col("v")).alias("cell")).agg(F.count("*").alias("n")).collect()
@@ -91,47 +99,97 @@ def rarest(sketches: DataFrame) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, docs, sizes = [], [], []
+            columns: list[list[np.ndarray]] = [[], [], [], []]
             for doc, n, sketch in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "sketch")), strict=True):
                 v = np.array(sketch, np.int64)
                 shared = -(-4 * n // 5) if n <= KEPT * 4 // 5 else SHARED
-                v = v[np.lexsort((v, common[v % CELLS]))][:len(v) - shared + 1 + meetings(n) - 1]
-                values.append(v)
-                docs.append(np.full(len(v), doc))
-                sizes.append(np.full(len(v), n))
-            if values:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in (values, docs, sizes)], ["value", "doc_id", "n"])
+                typical = np.log(common[v % CELLS]).mean()
+                v = v[np.lexsort((v, common[v % CELLS]))][:len(v) - shared + meetings(n)]
+                for column, x in zip(columns, (v, *(np.full(len(v), x) for x in (doc, n, typical))), strict=True):
+                    column.append(x)
+            if columns[0]:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, map(np.concatenate, columns))), ["value", "doc_id", "n", "typical"])
 
-    return sketches.select("doc_id", "n_shingles", "sketch").mapInArrow(entries, "value long, doc_id long, n long")
+    return sketches.select("doc_id", "n_shingles", "sketch").mapInArrow(entries, "value long, doc_id long, n long, typical double")
 
 
 def meetings(n: int) -> int:
     """Lists in which a similar document must be met."""
-    return 1 if n <= 20 else 4
+    return 1 if n <= SMALL else MEETINGS
 
 
 def similar_size(n: str, m: str) -> Column:
     return (F.col(n) * 5 >= F.col(m) * 4) & (F.col(m) * 5 >= F.col(n) * 4)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, length: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` whose sets have the wanted similarity: sketches sort out, full sets decide."""
+def met_enough(pairs: DataFrame, a: str, b: str, n: Column) -> DataFrame:
+    """Pairs ``a, b`` that meet in as many lists as similar documents of ``n`` shingles do."""
+    return (pairs.groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).agg(F.count("*").alias("lists"), F.min(n).alias("n"))
+            .where(F.col("lists") >= F.when(F.col("n") <= SMALL, 1).otherwise(MEETINGS)).select("a", "b"))
+
+
+def close_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose merged sketches don't rule out the wanted similarity (four deviations below it)."""
     union = F.slice(F.array_sort(F.array_union("s", "t")), 1, KEPT)
     estimate = F.size(F.array_intersect(F.array_intersect("s", "t"), union)) / F.size(union)
-    close = written(pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("s")), "a")
-                    .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("t")), "b")
-                    .where(estimate >= percent / 100 - 0.2).select("a", "b"), "near-close")
-    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    return written(pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("s")), "a")
+                   .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("t")), "b")
+                   .where(estimate >= percent / 100 - 0.2).select("a", "b"), "near-close")
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """Whole shingle sets, ``doc_id, shingles``, of the documents in ``ids``."""
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
     some = docs.withColumn("cell", cell).join(F.broadcast(ids.select(cell).distinct()), "cell", "left_semi")  # most others stay behind
-    sets = written(shingle_sets(some.select("doc_id", "text"), length, True).dropDuplicates(["doc_id"]).join(ids.distinct(), "doc_id", "left_semi")
+    return written(shingle_sets(some.select("doc_id", "text"), length, True).dropDuplicates(["doc_id"]).join(ids.distinct(), "doc_id", "left_semi")
                    .select("doc_id", "shingles"), "near-sets")
+
+
+def confirmed(close: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` whose whole sets have the wanted similarity."""
     both = (close.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t")), "b"))
     common = F.size(F.array_intersect("s", "t"))
     return both.where(common * 100 >= (F.size("s") + F.size("t") - common) * percent).select("a", "b")
 
 
+def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group; ``members`` has ``doc_id, group, component``.
+
+    Documents outside a group's largest component are compared with the whole
+    group, block against block.  Only one link for each document and
+    component it meets leaves a task.
+    """
+    sizes = members.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
+    rows = written(members.join(sizes, "group").join(sets, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "near-groups")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["group", "component", "doc_id", "shingles"]
+    apart = rows.where("component <> main").select(*columns, F.col("block").alias("part"), every.alias("block"))
+    held = rows.select(*columns, "block", every.alias("part"))
+
+    def compare(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        if not len(one) or not len(other):
+            return pd.DataFrame({"a": [], "b": []})
+        lengths = other["shingles"].map(len).to_numpy()
+        values, owner = np.concatenate(other["shingles"].to_numpy()), np.repeat(np.arange(len(other)), lengths)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        ids, components, out = other["doc_id"].to_numpy(), other["component"].to_numpy(), []
+        for doc, component, own in zip(one["doc_id"], one["component"], one["shingles"], strict=True):
+            first, last = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+            n = last - first
+            at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            common = np.bincount(owner[at], minlength=len(other))
+            match = np.flatnonzero((common * 100 >= (len(own) + lengths - common) * percent) & (components != component))
+            _, some = np.unique(components[match], return_index=True)
+            out += [(doc, b) for b in ids[match[some]]]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    key = ["group", "block", "part"]
+    return apart.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``percent`` (80 or more), directly or through others.
 
@@ -149,25 +207,26 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     classes = written(sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")), "near-classes")
     sketches = written(sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-firsts")
     lists = written(rarest(sketches), "near-lists")
-    enough = F.count("*") >= F.when(F.min("n") <= 20, 1).otherwise(4)
-
-    heads = lists.groupBy("value").agg(F.min("doc_id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    near_head = (lists.join(heads, "value").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).agg(enough.alias("enough"))
-                 .where("enough").select("a", "b"))
-    links = written(confirmed(near_head, docs, sketches, length, percent), "near-links")
-
-    joined = connected(links)
-    placed = written(lists.join(heads.select("value"), "value", "left_semi").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                     .select("value", "doc_id", "n", F.coalesce("label", "doc_id").alias("component")), "near-placed")
-    largest = (placed.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value")
-               .agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("components")).where("components > 1"))
+    shared = lists.groupBy("value").agg(F.max_by(F.struct("doc_id", "n"), F.struct("typical", -F.col("doc_id"))).alias("head"), F.count("*").alias("members")).where("members > 1")
+    lists = written(lists.join(shared, "value").drop("members"), "near-shared-lists")
+    heads = lists.where((F.col("doc_id") != F.col("head.doc_id")) & similar_size("n", "head.n"))
+    close = close_pairs(met_enough(heads, "head.doc_id", "doc_id", F.least("n", "head.n")), sketches, percent)
+    groups = written(connected(close, "a", "b"), "near-groups-of-close").select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
+    whole = full_sets(docs, groups.select("doc_id"), length)
+    links = written(confirmed(close, whole, percent), "near-links")
+    joined = connected(links).withColumnRenamed("node", "doc_id")
+    members = written(groups.join(joined, "doc_id", "left").select("doc_id", "group", F.coalesce("label", "doc_id").alias("component")), "near-members")
+    inner = written(links_in_groups(members, whole, percent), "near-inner-links")
+
+    placed = written(lists.drop("head", "typical").join(members.drop("component"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "near-placed")
+    largest = (placed.groupBy("value", "group").agg(F.count("*").alias("members")).groupBy("value")
+               .agg(F.max_by("group", F.struct("members", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
     apart = placed.join(largest.select("value", "main"), "value")
-    others = apart.where("component <> main").select("value", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("component").alias("own"))
-    met = (others.join(apart, "value").where((F.col("own") != F.col("component")) & similar_size("n", "m")
-                                             & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("doc_id"))))
-           .groupBy(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).agg(
-               (F.count("*") >= F.when(F.min(F.least("n", "m")) <= 20, 1).otherwise(4)).alias("enough")).where("enough").select("a", "b"))
-    more = written(confirmed(met.join(links, ["a", "b"], "left_anti"), docs, sketches, length, percent), "near-more-links")
+    others = apart.where("group <> main").select("value", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("group").alias("own"))
+    pairs = others.join(apart, "value").where((F.col("own") != F.col("group")) & similar_size("n", "m")
+                                              & ((F.col("group") == F.col("main")) | (F.col("x") < F.col("doc_id"))))
+    far = close_pairs(met_enough(pairs, "x", "doc_id", F.least("n", "m")), sketches, percent)
+    more = written(confirmed(far, full_sets(docs, far.select(F.explode(F.array("a", "b")).alias("doc_id")), length), percent).union(inner), "near-more-links")
 
     labels = connected(links.union(more)).select(F.col("node").alias("first"), "label")
     labelled = classes.join(labels, "first", "left").select("set_id", F.coalesce("label", "first").alias("group"))
