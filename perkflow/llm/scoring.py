@@ -50,14 +50,14 @@ class WordTable(dict):
 
     def __init__(self, hashes: np.ndarray):
         super().__init__()
-        self.hashes = hashes
+        self.rows = dict(zip(hashes.tolist(), range(len(hashes)), strict=True))
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        at = int(np.searchsorted(self.hashes, h := hash_of(word)))
-        self[word] = out = at if at < len(self.hashes) and self.hashes[at] == h else -1 - ending_of(word)
-        return out
+        row = self.rows.get(hash_of(word))
+        if row is None:  # rare, so not worth keeping
+            return -1 - ending_of(word)
+        self[word] = row
+        return row
 
 
 @dataclass
@@ -113,7 +113,7 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
 
 
 def context_of(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens one and two places before; a text starts after two ends."""
+    """The tokens one and two places before; the first follows two ends."""
     return np.r_[end, outputs[:-1]], np.r_[end, end, outputs[:-2]][:len(outputs)]
 
 
@@ -167,19 +167,16 @@ def train_model(docs: DataFrame, words: Vocabulary, batch: int = 4096, least: in
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, random = WordTable(words.hashes), np.random.default_rng(11)
-        own, slopes, tokens, steps, rows, again = LogBilinear(words.masses), np.zeros_like(model.tables), 0, 0, [], []
+        own, slopes, tokens, steps, again = LogBilinear(words.masses), np.zeros_like(model.tables), 0, 0, []
         for _, texts in text_runs(batches):
-            for text in texts:
-                _, outputs = words.ids([*words_of(text), END], table)
-                rows.append(np.column_stack([outputs, *context_of(outputs, end)]))
-            seen = random.permutation(np.concatenate(rows))
-            tokens += sum(map(len, rows))
+            _, outputs = words.ids([w for t in texts for w in (*words_of(t), END)], table)
+            seen = random.permutation(np.column_stack([outputs, *context_of(outputs, end)]))
+            tokens += len(seen)
             for at in range(0, len(seen), batch):
                 own.train(seen[at:at + batch], random, slopes)
                 steps += 1
             if steps < least:
                 again.append(seen.astype(np.int16))
-            rows = []
         while tokens and steps < least:
             for seen in again:
                 for at in range(0, len(seen), batch):
@@ -220,18 +217,22 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(words.hashes)
         for keys, texts in text_runs(batches):
-            rows = []
-            for doc, text_ in zip(keys, texts, strict=True):
-                found = [*words_of(text_), END]
-                at, outputs = words.ids(found, table)
-                a, b = context_of(outputs, end)
-                known = at >= 0
-                common = logs[at[known]]
-                model_score = ((first[a, outputs] + second[b, outputs] - log_sums[a, b]).sum(dtype=np.float64) / np.log(10)
-                               - shares[outputs].sum() + common[~single[outputs[known]]].sum())
-                rows.append((doc, len(found), int(known.sum()), float(common.sum()), float(model_score), [hash_of(found[i]) for i in np.flatnonzero(~known)]))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+            found = [[*words_of(t), END] for t in texts]
+            lengths = np.array([len(f) for f in found])
+            starts = np.cumsum(lengths) - lengths
+            found = [w for f in found for w in f]
+            at, outputs = words.ids(found, table)
+            a, b = context_of(outputs, end)  # each text but the first follows an end
+            a[starts], b[starts] = end, end
+            b[(starts + 1)[lengths > 1]] = end
+            known = at >= 0
+            common = np.where(known, logs[at], 0) if len(logs) else np.zeros(len(at))
+            by_model = (first[a, outputs] + second[b, outputs] - log_sums[a, b]).astype(np.float64) / np.log(10) - shares[outputs] + np.where(single[outputs], 0, common)
+            rare = np.flatnonzero(~known)
+            hashes = pa.array([hash_of(found[i]) for i in rare], pa.int64())
+            ends = np.searchsorted(rare, [*starts, len(found)])
+            rows = [lengths, *(np.add.reduceat(x, starts) for x in (known.astype(np.int64), common, by_model))]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *map(pa.array, rows), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hashes)],
                                              ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
 
     scored = written(docs.select(*body).mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
