@@ -9,9 +9,9 @@ Inverted lists of retained values give the candidates.  Two similar documents
 share most of their sketches, so they also share some of their rarest values;
 only those are listed, which keeps common phrases out.  First, each document
 is compared with the most typical one of each list, the one whose values most
-others share.  Overlaps of the merged sketches drop most chance matches, and
-what remains forms groups; exact set sizes decide which pairs are links.  A
-large group of copies is mostly linked by then.  Its other members are
+others share.  Those that meet in enough lists form groups.  Overlaps of the
+merged sketches drop most chance matches, and exact set sizes decide.  A large
+group of copies is mostly linked by then.  Its other members are
 compared with the whole group inside tasks, block by block, so that pairs never
 become rows.  A last pass compares documents of different groups that still
 meet in lists.
@@ -210,8 +210,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     shared = lists.groupBy("value").agg(F.max_by(F.struct("doc_id", "n"), F.struct("typical", -F.col("doc_id"))).alias("head"), F.count("*").alias("members")).where("members > 1")
     lists = written(lists.join(shared, "value").drop("members"), "near-shared-lists")
     heads = lists.where((F.col("doc_id") != F.col("head.doc_id")) & similar_size("n", "head.n"))
-    close = close_pairs(met_enough(heads, "head.doc_id", "doc_id", F.least("n", "head.n")), sketches, percent)
-    groups = written(connected(close, "a", "b"), "near-groups-of-close").select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
+    met = written(met_enough(heads, "head.doc_id", "doc_id", F.least("n", "head.n")), "near-met")
+    close = close_pairs(met, sketches, percent)
+    groups = written(connected(met), "near-groups-of-met").select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
     whole = full_sets(docs, groups.select("doc_id"), length)
     links = written(confirmed(close, whole, percent), "near-links")
     joined = connected(links).withColumnRenamed("node", "doc_id")
