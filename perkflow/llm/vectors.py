@@ -4,8 +4,8 @@ Vectors of one label are clustered; each joins the shards of its two nearest
 centres.  Every shard builds a graph by robust pruning: a neighbour is left
 out if one already chosen is closer to it.  A vector's lists from both shards
 are united.  The search then starts at the medoid of a cell (the vectors whose
-nearest centre it is), walks greedily towards the query, and from the first
-match on expands every match, until no new one turns up.  Cosines in double
+nearest centre it is) and at the query's own neighbours there, walks greedily
+towards the query, and expands every match until no new one turns up.  Cosines in double
 precision decide.  A sample of queries is compared with all vectors of their
 label to audit the recall.
 
@@ -59,11 +59,17 @@ def pruned(x: np.ndarray, degree: int = DEGREE, reach: float = 1.2, candidates:
     return out
 
 
-def search(queries: np.ndarray, x: np.ndarray, lists: np.ndarray, least: float) -> np.ndarray:
-    """Which nodes each query finds: a greedy walk from the medoid that expands every match."""
+def search(queries: np.ndarray, x: np.ndarray, edges: tuple[np.ndarray, np.ndarray], least: float, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which nodes each query finds: a greedy walk from the medoid that expands every match.
+
+    ``edges`` has the nodes that lists belong to, in order, and the nodes they hold.
+    ``known`` has pairs of a query and a node in its own neighbour lists; the walk starts there, too.
+    """
     start = int((x @ x.mean(0)).argmax())
+    first, last = (np.searchsorted(edges[0], np.arange(len(x)), side) for side in ("left", "right"))
     near = np.full((len(queries), len(x)), -2.0)
     near[:, start] = queries @ x[start]
+    near[known] = np.einsum("ij,ij->i", queries[known[0]], x[known[1]])
     done = np.zeros(near.shape, bool)
     active = np.arange(len(queries))
     while len(active):
@@ -76,9 +82,9 @@ def search(queries: np.ndarray, x: np.ndarray, lists: np.ndarray, least: float)
         expand[np.flatnonzero(go), best[go]] = True
         q, node = np.nonzero(expand)
         done[active[q], node] = True
-        to = lists[node]
-        q = np.repeat(active[q], lists.shape[1])[to.ravel() >= 0]
-        to = to.ravel()[to.ravel() >= 0]
+        n = last[node] - first[node]
+        q = np.repeat(active[q], n)
+        to = edges[1][np.arange(n.sum()) + np.repeat(first[node] - np.cumsum(n) + n, n)]
         new = near[q, to] == -2
         pairs = np.unique(q[new] * len(x) + to[new])
         q, to = pairs // len(x), pairs % len(x)
@@ -166,8 +172,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     graph = (placed.join(lists, "vec_id").withColumn("cell", F.element_at("cells", 1)).join(F.broadcast(cells), ["label", "cell"])
              .select("label", "cell", block("node"), "blocks", "vec_id", "x", "copies", "near"))
     graph = written(graph, "vector-graph")
-    asked = (placed.select("vec_id", "label", "x", F.explode("cells").alias("cell")).join(F.broadcast(cells), ["label", "cell"])
-             .select("*", block("query").alias("part")).select("label", "cell", "part", "vec_id", "x", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    asked = (placed.join(graph.select("vec_id", F.col("near").alias("around")), "vec_id").select("vec_id", "label", "x", "around", F.explode("cells").alias("cell"))
+             .join(F.broadcast(cells), ["label", "cell"]).select("*", block("query").alias("part")).select("label", "cell", "part", "vec_id", "x", "around", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
     held = graph.select("label", "cell", "block", "vec_id", "x", "copies", "near", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"))
 
     def find(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
@@ -178,15 +184,18 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         flat = np.concatenate(own["near"].to_numpy()).astype(np.int64)
         lengths = own["near"].map(len).to_numpy()
         at = np.searchsorted(ids, flat).clip(0, len(ids) - 1)
-        lists = np.full((len(ids), max(1, lengths.max()) + 1), -1)
-        place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        lists[np.repeat(np.arange(len(ids)), lengths), place] = np.where(ids[at] == flat, at, -1)
-        lists[:, -1] = (np.arange(len(ids)) + 1) % len(ids)  # a ring keeps every node within reach
+        a, b = np.repeat(np.arange(len(ids)), lengths)[ids[at] == flat], at[ids[at] == flat]
+        ring = np.arange(len(ids))  # keeps every node within reach
+        edges = np.unique(np.c_[np.r_[a, b, ring], np.r_[b, a, np.roll(ring, 1)]], axis=0).T  # links work both ways
         x, out = unit(own["x"]), []
         for start in range(0, len(queries), BLOCK):
             some = queries.iloc[start:start + BLOCK]
             asked_ids = some["vec_id"].to_numpy()
-            found = search(unit(some["x"]), x, lists, least) & (asked_ids[:, None] != ids)
+            theirs = [np.r_[i, near] for i, near in zip(asked_ids, some["around"], strict=True)]
+            query, node = np.repeat(np.arange(len(some)), list(map(len, theirs))), np.concatenate(theirs).astype(np.int64)
+            place = np.searchsorted(ids, node).clip(0, len(ids) - 1)
+            here = ids[place] == node
+            found = search(unit(some["x"]), x, edges, least, (query[here], place[here])) & (asked_ids[:, None] != ids)
             a, b = spanning(asked_ids, ids, found)
             out += [pd.DataFrame({"vec_id": asked_ids, "label": asked_ids, "links": found @ own["copies"].to_numpy()}), pd.DataFrame({"vec_id": a, "label": b, "links": 0})]
         return pd.concat(out)
