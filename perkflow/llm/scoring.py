@@ -75,7 +75,7 @@ class Vocabulary:
     def ids(self, words: list[bytes], table: WordTable) -> tuple[np.ndarray, np.ndarray]:
         """Table rows (negative for others) and outputs of words."""
         rows = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-        return rows, np.where(rows >= 0, self.outputs[rows] if len(self.outputs) else 0, -1 - rows)
+        return rows, np.where(rows >= 0, self.outputs[np.maximum(rows, 0)] if len(self.outputs) else 0, -1 - rows)
 
 
 def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
@@ -226,7 +226,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             a[starts], b[starts] = end, end
             b[(starts + 1)[lengths > 1]] = end
             known = at >= 0
-            common = np.where(known, logs[at], 0) if len(logs) else np.zeros(len(at))
+            common = np.where(known, logs[np.maximum(at, 0)], 0) if len(logs) else np.zeros(len(at))
             by_model = (first[a, outputs] + second[b, outputs] - log_sums[a, b]).astype(np.float64) / np.log(10) - shares[outputs] + np.where(single[outputs], 0, common)
             rare = np.flatnonzero(~known)
             hashes = pa.array([hash_of(found[i]) for i in rare], pa.int64())
