@@ -43,8 +43,8 @@ JSON_OPTIONS = {
 
 # Integer text: optional minus sign and digits.
 _INT_RE = r"^-?[0-9]+$"
-# Decimal text as JSON or Java would print a number, plus NaN and infinities.
-_NUM_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+# Decimal text as JSON or Java would print a finite number.
+_NUM_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
@@ -122,9 +122,9 @@ def _leaf_ok(kind: str, x: Column) -> Column:
     if kind == S.BOOLEAN:
         return x.isNull() | x.isin("true", "false")
     # A string field takes any scalar; an object or array in it is refused.
-    return x.isNull() | ~(
-        (x.startswith("{") & x.endswith("}")) | (x.startswith("[") & x.endswith("]"))
-    )
+    # Text in braces, such as "{promo}", is text unless it is JSON itself.
+    braced = (x.startswith("{") & x.endswith("}")) | (x.startswith("[") & x.endswith("]"))
+    return x.isNull() | ~F.when(braced, F.try_parse_json(x).isNotNull()).otherwise(False)
 
 
 def _leaf_value(kind: str, x: Column) -> Column:

@@ -4,8 +4,7 @@ Every job is one streaming query over the feed folders:
 
     readStream (file source, fixed schema)
       -> tag with the feed name
-      -> drop landing copies (equal seq) with a watermark-bounded
-         ``dropDuplicatesWithinWatermark`` on the producer timestamp
+      -> drop landing copies (equal seq), however late they come
       -> foreachBatch: the batch engine step on the micro-batch
 
 Stateful steps keep their state in versioned tables under the job folder
@@ -35,21 +34,22 @@ from perkflow.plans import incremental as I
 from perkflow.plans.engine import EngineOptions
 from perkflow.plans.feeds import PAYMENT_CHANGE_COLS
 from perkflow.plans.lookups import CAMPAIGN_OUT
+from perkflow.schemas import FEED_DDL
 from perkflow.session import job_dir
 from perkflow.sources.feeds import stream_feed, tag_feed
 
-# Landing copies are written close together; copies further apart in
-# producer time than this are not recognised.  Bounds the dedupe state.
-DEDUPE_DELAY = "7 days"
-
 
 def feed_stream(spark: SparkSession, base: str, names, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The named feeds as one tagged stream, landing copies dropped."""
+    """The named feeds as one tagged stream, landing copies dropped.
+
+    Every position seen so far is kept in the query's state, so that neither a
+    late message is lost nor a late copy let through.
+    """
     out = None
     for n in names:
         s = tag_feed(stream_feed(spark, base, n, max_files_per_trigger), n)
         out = s if out is None else out.unionByName(s)
-    return out.withWatermark("msg_ts", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["feed", "seq"])
+    return out.dropDuplicates(["feed", "seq"])
 
 
 def run_stream(stream: DataFrame, root: str, fn: Callable[[DataFrame, int], None]) -> None:
@@ -151,6 +151,26 @@ def stream_rejects(spark: SparkSession, base: str, root: str | None = None) -> D
 # ---------------------------------------------------------------------------
 # The stateful engine on micro-batches
 
+WAITING_DDL = FEED_DDL + ", feed string"
+
+
+def _ready(store: I.RunStore, new: DataFrame, run: int, names, last: bool) -> DataFrame:
+    """Messages up to the position that every feed has reached; later ones wait for the next run.
+
+    Feeds arrive at different speeds.  A bill update must see exactly the
+    users and campaigns that came before it, so nothing is processed before
+    all that precede it are there.  The ``last`` run takes what still waits.
+    """
+    waiting = store.read("waiting", store.previous(run), WAITING_DDL)
+    messages = new if waiting is None else new.unionByName(waiting.select(new.columns))
+    reached = store.read("reached", store.previous(run), "feed string, seq bigint")
+    seen = new.select("feed", "seq") if reached is None else new.select("feed", "seq").unionByName(reached)
+    store.write(seen.groupBy("feed").agg(F.max("seq").alias("seq")), "reached", run)
+    ends = {r.feed: r.seq for r in store.read("reached", run, "feed string, seq bigint").collect()}
+    horizon = max(ends.values(), default=0) if last else min(ends.get(n, -1) for n in names)
+    store.write(messages.where(F.col("seq") > horizon), "waiting", run)
+    return store.write(messages.where(F.col("seq") <= horizon), "ready", run)
+
 
 def _engine_job(
     spark: SparkSession, base: str, root: str | None, with_history: bool,
@@ -159,15 +179,19 @@ def _engine_job(
     store = I.RunStore(spark, root or job_dir(spark, "engine_stream"))
     names = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
 
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        staged = _stage_batch(store, batch, batch_id)
+    def step(batch: DataFrame, run: int, last: bool = False) -> None:
+        staged = _ready(store, _stage_batch(store, batch, run), run, names, last)
         pay = C.payment_changes(staged.where(F.col("feed").isin(*options.payment_feeds)), dedupe=False)
         users = C.user_changes(staged.where(F.col("feed") == S.USER_FEED), dedupe=False)
         camps = C.campaign_records(staged.where(F.col("feed") == S.CAMPAIGN_FEED), dedupe=False)
         chunks = SeqChunks.plan([staged], target_rows=options.chunk_rows, split=options.split)
-        I.run_step(store, batch_id, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history)
+        I.run_step(store, run, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history)
 
-    run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, batch_fn)
+    # Even runs are micro-batches; the odd one after the last takes what still waits.
+    run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, lambda batch, i: step(batch, 2 * i))
+    done = store.committed()
+    if done and done[-1] % 2 == 0:
+        step(spark.createDataFrame([], WAITING_DDL), done[-1] + 1, last=True)
     return store
 
 
@@ -183,9 +207,9 @@ def stream_bill_snapshots(spark: SparkSession, base: str, root: str | None = Non
     return I.bills_table(store, store.committed()[-1])
 
 
-def rewards_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """The whole engine as one restartable stream over the four feeds; rewards per micro-batch."""
-    store = _engine_job(spark, base, root, with_history=False)
+def rewards_stream(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole engine as one restartable stream over the four feeds; the same rewards for micro-batches of any size."""
+    store = _engine_job(spark, base, root, with_history=False, max_files_per_trigger=max_files_per_trigger)
     return _all_batches(store, "rewards")
 
 

@@ -102,3 +102,18 @@ def test_incremental_runs_with_many_chunks(spark, data_root):
     assert _rows(store.appended("rewards", 2, incremental.REWARD_DDL), REWARD_COLS) == want
     snap = ["bill_key", "pos", "initiator_id", "type", "state", "payment_id"]
     assert _rows(incremental.bills_table(store, 2), snap) == _rows(billing.bills(spark, base), snap)
+
+
+def test_rewards_do_not_depend_on_the_size_of_micro_batches(spark, data_root):
+    """Feeds come in files of unequal size, one per trigger; most messages are weeks older than the newest seen."""
+    base = f"{data_root}/sf0.001"
+    feeds = tempfile.mkdtemp(prefix="perkflow-uneven-feeds-")  # scratch copy of the feeds
+    for name in S.ALL_FEEDS:
+        raw = read_feed(spark, base, name)
+        parts = {"payment_feed": 3, S.USER_FEED: 2}.get(name, 1)
+        cuts = raw.agg(F.percentile_approx("seq", [i / parts for i in range(1, parts)] or [1.0])).first()[0]
+        bounds = [-1, *(cuts if parts > 1 else []), 1 << 62]
+        for low, high in zip(bounds, bounds[1:]):
+            raw.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.mode("append").parquet(os.path.join(feeds, f"{name}.parquet"))
+    got = jobs.rewards_stream(spark, feeds, max_files_per_trigger=1)
+    assert _rows(got, REWARD_COLS) == _rows(rewarding.rewards_batch(spark, base), REWARD_COLS)
