@@ -197,18 +197,21 @@ def decode_frame(df: DataFrame, shape: Obj, value: str = "value") -> DataFrame:
         .when(~body.endswith("}"), F.lit("broken"))
         .otherwise(F.lit("parse"))
     )
-    schema = text_ddl(shape)[:-1] + ", `_corrupt`: string>"
+    # In a list of one with a field after it, text that follows the object is seen.
+    schema = f"struct<`m`: array<{text_ddl(shape)}>, `end`: string, `_corrupt`: string>"
+    wrapped = F.concat(F.lit('{"m": ['), v, F.lit('], "end": "."}'))
     staged = materialize(df, pre, "_pre")
     parsed = materialize(
-        staged, F.when(F.col("_pre") == F.lit("parse"), F.from_json(v, schema, JSON_OPTIONS)), "_p"
+        staged, F.when(F.col("_pre") == F.lit("parse"), F.from_json(wrapped, schema, JSON_OPTIONS)), "_w"
     )
-    p = F.col("_p")
+    w = F.col("_w")
+    p = F.get(w.getField("m"), F.lit(0))
     reason = (
         F.when(F.col("_pre") == F.lit("null"), F.lit(None).cast("string"))
         .when(F.col("_pre") == F.lit("blank"), F.lit("blank message"))
         .when(F.col("_pre") == F.lit("non-object"), F.lit("not a JSON object"))
         .when(F.col("_pre") == F.lit("broken"), F.lit("broken JSON"))
-        .when(p.isNull() | p.getField("_corrupt").isNotNull(),
+        .when(p.isNull() | w.getField("_corrupt").isNotNull() | w.getField("end").isNull() | (F.size(w.getField("m")) != 1),
               F.lit("broken JSON or a field of the wrong shape"))
     )
     for bad, path in problems(shape, p, ""):
@@ -221,4 +224,4 @@ def decode_frame(df: DataFrame, shape: Obj, value: str = "value") -> DataFrame:
     )
     return checked.withColumn(
         "rec", F.when(F.col("outcome") == F.lit(DECODED), typed(shape, p))
-    ).drop("_pre", "_p")
+    ).drop("_pre", "_w")

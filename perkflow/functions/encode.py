@@ -8,7 +8,7 @@ the consumers of these topics expect them: a payment's and a bill's
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkflow import schemas as S
@@ -95,3 +95,9 @@ def reward_json(user_id: Column, email: Column, currency: Column, amount: Column
     return to_json(
         F.struct(user_id.alias("userId"), email.alias("userEmail"), currency.alias("currency"), amount.alias("amount"))
     )
+
+
+def reward_messages(rewards: DataFrame) -> DataFrame:
+    """Rewards as messages ``seq, key, value``: JSON text under the actor key."""
+    value = reward_json(F.col("reward_user_id"), F.col("reward_email"), F.col("currency"), F.col("amount"))
+    return rewards.select("seq", F.col("actor_key").alias("key"), value.alias("value"))

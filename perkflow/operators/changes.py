@@ -10,6 +10,7 @@ take.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,13 @@ SHAPE_OF_FEED = {
     "rewardable_feed": D.REWARDABLE,
 }
 
+
+def quarantine(raw: DataFrame, names: Iterable[str], dedupe: bool = True) -> DataFrame:
+    """Undecodable messages of the named feeds, each checked against its own layout."""
+    parts = [rejects(raw.where(F.col("feed") == n), SHAPE_OF_FEED[n], dedupe) for n in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------------------
 # Stateless operators on payment changes
 

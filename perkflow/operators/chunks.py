@@ -52,8 +52,8 @@ class SeqChunks:
         """Keys with more rows than one chunk holds, estimated from a sample of ``df``.
 
         ``None`` means every key is split.  A key missed here is scanned whole
-        in one task (still correct); at most ``2 n + 16`` keys are kept, the
-        largest first.
+        in one task (still correct).  No more than about ``2 n`` keys can be
+        that large.
         """
         if self.split == "all":
             return None
@@ -65,8 +65,6 @@ class SeqChunks:
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= cutoff)
-            .orderBy(F.col("_n").desc())
-            .limit(2 * self.n + 16)
             .collect()
         )
         return [r[0] for r in rows]
@@ -89,7 +87,6 @@ class SeqChunks:
         cls,
         frames: list[DataFrame],
         target_rows: int = 4_000_000,
-        max_chunks: int = 4096,
         seq: str = "seq",
         split: str = "hot",
     ) -> "SeqChunks":
@@ -107,7 +104,7 @@ class SeqChunks:
         row = u.agg(F.min("s").alias("lo"), F.max("s").alias("hi"), F.count("s").alias("n")).first()
         if row is None or row["n"] == 0 or row["lo"] is None:
             return cls()
-        n = int(min(max_chunks, max(1, math.ceil(row["n"] / max(1, target_rows)))))
+        n = max(1, math.ceil(row["n"] / max(1, target_rows)))
         if n <= 1 or row["hi"] == row["lo"]:
             return cls()
         lo, hi = float(row["lo"]), float(row["hi"])

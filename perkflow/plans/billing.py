@@ -11,6 +11,7 @@ from perkflow.operators import changes as C
 from perkflow.operators.chunks import running_max
 from perkflow.plans.engine import Engine, EngineOptions, Inputs
 from perkflow.plans.feeds import DECODE_PAYMENT_CHANGES_SQL, payment_change_table
+from perkflow.session import job_dir
 
 
 def drop_deletes(spark: SparkSession, base: str) -> DataFrame:
@@ -120,6 +121,39 @@ def _bill_sizes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def current_payments(raw: DataFrame) -> DataFrame:
+    """The payments table behind a change feed: partial updates merged, deletes applied.
+
+    A message with the text of an earlier one of its feed is a redelivery and
+    is ignored, so that it cannot bring back an old state.  Each field has
+    the last value that is not null, of the changes after the payment's last
+    deletion.
+    """
+    text = F.sha2("value", 256).alias("_text")
+    firsts = raw.where(F.col("value").isNotNull()).groupBy("feed", text).agg(
+        F.min(F.struct("seq", "key", "msg_ts", "value")).alias("m")).select("feed", "m.*")
+    changes = C.payment_changes(firsts, dedupe=False)
+    deleted = changes.where("has_before and not has_after").groupBy("feed", F.col("before_id").alias("id")).agg(
+        F.max("seq").alias("_deleted"))
+    written = C.drop_deletes(changes).select("feed", "seq", *[C.patched(c).alias(c) for c in C.PAYMENT_IMAGE_COLS])
+    fields = [c for c in C.PAYMENT_IMAGE_COLS if c != "id"]
+    return (
+        written.where(F.col("id").isNotNull()).join(deleted, ["feed", "id"], "left")
+        .where(F.col("_deleted").isNull() | (F.col("seq") > F.col("_deleted")))
+        .groupBy("feed", "id")
+        .agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c) for c in fields], F.max("seq").alias("last_seq"))
+    )
+
+
+def replicate_payments(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the current payments of both feeds, and beside them the messages that cannot be decoded."""
+    target = target or job_dir(spark, "payments")
+    raw = Inputs(spark, base).raws(S.PAYMENT_FEEDS)
+    current_payments(raw).write.mode("overwrite").parquet(f"{target}/current")
+    C.quarantine(raw, S.PAYMENT_FEEDS).write.mode("overwrite").parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/current")
+
+
 def bill_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distribution of payments per bill (median, 90th, 99th percentile, max)."""
     sizes = _bill_sizes(spark, base)

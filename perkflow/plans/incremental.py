@@ -25,6 +25,7 @@ rewrite only touched files.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,9 +117,12 @@ def run_step(
     options: EngineOptions = EngineOptions(),
     with_history: bool = False,
     chunks: SeqChunks | None = None,
+    send: Callable[[DataFrame], None] | None = None,
 ) -> dict[str, int]:
     """Process one run: fold, join, reward; write outputs and new state; commit.
 
+    ``send`` gets the run's rewards before the commit; a run that is repeated
+    after a failure sends them again and should replace what it sent.
     Returns row counts per stage of this run.
     """
     spark = store.spark
@@ -164,6 +168,8 @@ def run_step(
         "user", "campaign", "type", "state", "initiator_id",
     )
     rewards = store.write(apply_rule(j, options.rule).select(*REWARD_COLS), "rewards", run)
+    if send is not None:
+        send(rewards)
     counts = {
         "bill_updates": headers.count(),
         "user_changes": users.rows.count(),

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from perkflow.functions.encode import reward_json
+from perkflow import schemas as S
+from perkflow.functions.encode import reward_messages
 from perkflow.operators import changes as C
 from perkflow.operators.asof import asof_join
+from perkflow.operators.bills import fold_input, fold_lines
+from perkflow.operators.chunks import materialize_once
 from perkflow.operators.rewards import apply_rule, campaign_terms_rule, constant_rule
-from perkflow.plans.engine import LITERAL, REWARD_COLS, Engine, EngineOptions
+from perkflow.plans.engine import LITERAL, REWARD_COLS, Engine, EngineOptions, Inputs
 from perkflow.plans.billing import BILL_HEADERS_SQL
 from perkflow.plans.feeds import DECODE_PAYMENT_CHANGES_SQL, composite_records
 from perkflow.plans.lookups import CAMPAIGN_HISTORY_SQL, USER_HISTORY_SQL
@@ -82,7 +85,9 @@ def run_rewards(
     """Run the engine once, write the rewards table and count rows per stage.
 
     The counts are Spark observations on the same run (no second pass), in
-    place of a log line per row.  Returns the written table and the counts.
+    place of a log line per row.  Messages that cannot be decoded are written
+    with their reason to the folder ``<target>-rejected``.  Returns the written
+    table and the counts.
     """
     target = target or job_dir(spark, "rewards")
     e = Engine.from_folder(spark, base, options)
@@ -91,6 +96,8 @@ def run_rewards(
     e.tap = lambda stage, df: df.observe(taps[stage], one)
     e.rewards().observe(taps["rewards"], one).write.mode("overwrite").parquet(target)
     counts = {s: int(taps[s].get.get("rows", 0)) for s in STAGES}
+    feeds = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
+    C.quarantine(Inputs(spark, base).raws(feeds), feeds).write.mode("overwrite").parquet(f"{target.rstrip('/')}-rejected")
     return spark.read.parquet(target), counts
 
 
@@ -115,12 +122,7 @@ def sink_rewards(spark: SparkSession, base: str, target: str | None = None) -> D
     """Rewards as JSON messages under the actor key, written to a folder (a rerun replaces it)."""
     target = target or job_dir(spark, "sink_rewards")
     r = Engine.from_folder(spark, base).rewards()
-    msgs = r.select(
-        "seq",
-        F.col("actor_key").alias("key"),
-        reward_json(F.col("reward_user_id"), F.col("reward_email"), F.col("currency"), F.col("amount")).alias("value"),
-    )
-    write_messages(msgs, target)
+    write_messages(reward_messages(r), target)
     return spark.read.schema("seq bigint, key string, value string").json(target)
 
 
@@ -160,19 +162,66 @@ def payment_rewards(spark: SparkSession, base: str) -> DataFrame:
     return apply_rule(j, constant_rule)
 
 
+def settle_missed_rewards(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Rewards for bill updates that came before their user or campaign was known.
+
+    The engine drops such updates for good.  Each is joined again at
+    ``known_seq``, the position from which both are known; updates whose user
+    or campaign never arrives stay out.  The result is written to ``target``.
+    """
+    target = target or job_dir(spark, "settled_rewards")
+    e = Engine.from_folder(spark, base)
+    first = lambda table, key, name: table.rows.groupBy(F.col("key").alias(key)).agg(F.min("seq").alias(name))
+    known = F.greatest("_user_seq", "_campaign_seq")
+    missed = (
+        e.headers.select(F.col("seq").alias("update_seq"), "bill_key", "actor_key", "type")
+        .join(first(e.user_table, "actor_key", "_user_seq"), "actor_key")
+        .join(first(e.campaign_join_table, "type", "_campaign_seq"), "type")
+        .where(known > F.col("update_seq"))
+        # The as-of joins see what came before ``seq``.
+        .select("update_seq", "bill_key", "actor_key", "type", known.alias("known_seq"), (known + 1).alias("seq"))
+    )
+    ju = asof_join(missed, F.col("actor_key"), e.user_table.rows, "user", e.chunks)
+    jc = asof_join(ju, F.col("type"), e.campaign_join_table.rows, "campaign", e.chunks)
+    j = jc.select(
+        F.col("update_seq").alias("seq"), "bill_key", "actor_key",
+        F.col("user.user_id").alias("user_id"), F.col("campaign.campaign_id").alias("campaign_id"), "known_seq",
+    )
+    apply_rule(j, constant_rule).select(*REWARD_COLS, "known_seq").write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def completed_bills(folded: DataFrame) -> DataFrame:
+    """Each completed bill at the first change that left it completed.
+
+    ``folded`` has one row per change (:func:`perkflow.operators.bills.fold_lines`).
+    ``amount_total`` counts every payment listed by then once, with its latest
+    entry; ``bill_currency`` is that of the completing change.
+    """
+    done = folded.where(F.col("state") == S.STATE_COMPLETED).groupBy("bill_key").agg(
+        F.min(F.struct("seq", "pos", "msg_ts", "actor_key", "type", "state",
+                       F.col("payment_amount_currency").alias("bill_currency"))).alias("done"))
+    entries = folded.select("bill_key", "pos", "payment_id", "payment_amount").join(
+        done.select("bill_key", F.col("done.pos").alias("_last")), "bill_key").where(F.col("pos") <= F.col("_last"))
+    payment = ["bill_key", "payment_id", F.when(F.col("payment_id").isNull(), F.col("pos")).alias("_unnamed")]
+    totals = (entries.groupBy(*payment).agg(F.max(F.struct("pos", "payment_amount")).alias("e"))
+              .groupBy("bill_key").agg(F.coalesce(F.sum("e.payment_amount"), F.lit(0.0)).alias("amount_total")))
+    return done.select("bill_key", "done.*").join(totals, "bill_key")
+
+
 def campaign_reward_rules(spark: SparkSession, base: str) -> DataFrame:
     """Rewards computed from the campaign's own terms instead of the fixed reward.
 
-    See :func:`perkflow.operators.rewards.campaign_terms_rule`: completed
-    bills inside the campaign's validity window earn a percentage of the bill
-    total or a fixed amount, doubled for special users, paid to the actor.
+    See :func:`perkflow.operators.rewards.campaign_terms_rule`: a bill that is
+    completed inside the campaign's validity window earns once, a percentage
+    of its total or a fixed amount, doubled for special users, paid to the actor.
     """
     e = Engine.from_folder(spark, base)
-    j = e.join_campaigns()
-    cur = e.bill_payments.select("bill_key", "pos", F.col("payment_amount_currency").alias("bill_currency"))
-    j = j.join(cur, ["bill_key", "pos"], "left")
-    out = apply_rule(j, campaign_terms_rule)
-    return out.select(
+    folded, _ = fold_lines(fold_input(e.payments_in), e.chunks)
+    done = completed_bills(materialize_once(folded))
+    ju = asof_join(done, F.col("actor_key"), e.user_table.rows, "user", e.chunks)
+    j = asof_join(ju.where(F.col("type").isNotNull()), F.col("type"), e.campaign_join_table.rows, "campaign", e.chunks)
+    return apply_rule(j, campaign_terms_rule).select(
         "seq", "bill_key", "actor_key", F.col("user.user_id").alias("user_id"),
         F.col("campaign.campaign_id").alias("campaign_id"),
         F.col("campaign.calculation_type").alias("calculation_type"),
@@ -180,16 +229,16 @@ def campaign_reward_rules(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def rewards_by_arrival_window(spark: SparkSession, base: str, window_s: int = 30) -> DataFrame:
+def rewards_by_arrival_window(spark: SparkSession, base: str, positions: int = 1000) -> DataFrame:
     """Rewards with update caching: of the updates of a bill within one window, only the last emits.
 
-    The window is ``window_s`` seconds of producer time, the way a record
-    cache flushed on a commit interval merges updates of one key.
+    A window is ``positions`` places of the arrival order, the way a record
+    cache that is flushed at intervals merges updates of one key.
     """
     e = Engine.from_folder(spark, base)
-    h = e.headers.withColumn("window_start", F.floor(F.unix_seconds("msg_ts") / window_s) * window_s)
-    last = h.groupBy("bill_key", "window_start").agg(F.max_by(F.struct(*e.headers.columns), "seq").alias("h"))
-    acts = last.select("window_start", "h.*")
+    h = e.headers.select("seq", "bill_key", "actor_key", "type", (F.floor(F.col("seq") / positions) * positions).alias("window_start"))
+    last = h.groupBy("bill_key", "window_start").agg(F.max(F.struct("seq", "actor_key", "type")).alias("h"))
+    acts = last.select("bill_key", "window_start", "h.*")
     ju = asof_join(acts, F.col("actor_key"), e.user_table.rows, "user", e.chunks)
     jc = asof_join(ju.where(F.col("type").isNotNull()), F.col("type"), e.campaign_join_table.rows, "campaign", e.chunks)
     j = jc.select(
@@ -199,7 +248,6 @@ def rewards_by_arrival_window(spark: SparkSession, base: str, window_s: int = 30
     return apply_rule(j, constant_rule)
 
 
-
 # Reference SQL (DuckDB): bill headers as-of joined to the user and campaign
 # histories (the winner right after each change) on arrival order.
 JOIN_ACTORS_SQL = f"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from perkflow import schemas as S
 from perkflow.functions import decode as D
+from perkflow.functions.encode import reward_messages
 from perkflow.operators import changes as C
 from perkflow.operators import versions as V
 from perkflow.operators.chunks import SeqChunks
@@ -174,8 +175,12 @@ def _ready(store: I.RunStore, new: DataFrame, run: int, names, last: bool) -> Da
 
 def _engine_job(
     spark: SparkSession, base: str, root: str | None, with_history: bool,
-    options: EngineOptions = EngineOptions(), max_files_per_trigger: int | None = None,
+    options: EngineOptions = EngineOptions(), max_files_per_trigger: int | None = None, messages: bool = False,
 ) -> I.RunStore:
+    """Run the engine on the streams; each run also sets aside what it cannot decode or fold.
+
+    With ``messages`` every run writes its rewards as JSON messages too.
+    """
     store = I.RunStore(spark, root or job_dir(spark, "engine_stream"))
     names = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
 
@@ -185,7 +190,10 @@ def _engine_job(
         users = C.user_changes(staged.where(F.col("feed") == S.USER_FEED), dedupe=False)
         camps = C.campaign_records(staged.where(F.col("feed") == S.CAMPAIGN_FEED), dedupe=False)
         chunks = SeqChunks.plan([staged], target_rows=options.chunk_rows, split=options.split)
-        I.run_step(store, run, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history)
+        store.write(C.quarantine(staged, names, dedupe=False), "quarantine", run)
+        store.write(C.fold_rejects(pay), "unfoldable", run)
+        send = (lambda rewards: store.write(reward_messages(rewards), "messages", run)) if messages else None
+        I.run_step(store, run, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history, send=send)
 
     # Even runs are micro-batches; the odd one after the last takes what still waits.
     run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, lambda batch, i: step(batch, 2 * i))
@@ -213,6 +221,17 @@ def rewards_stream(spark: SparkSession, base: str, root: str | None = None, max_
     return _all_batches(store, "rewards")
 
 
+def stream_reward_messages(
+    spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Rewards sent as JSON messages with every micro-batch; returns all messages sent so far.
+
+    A micro-batch that is replayed after a stop replaces its own messages.
+    """
+    store = _engine_job(spark, base, root, with_history=False, max_files_per_trigger=max_files_per_trigger, messages=True)
+    return _all_batches(store, "messages")
+
+
 def stream_stage_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Running row counts per stage of the streaming engine, totalled over micro-batches."""
     store = _engine_job(spark, base, root, with_history=False)
