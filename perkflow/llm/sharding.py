@@ -1,16 +1,25 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Linked documents start on shards by their hash.  In every round each link
-votes for the shard that already holds most of it, and its other documents
-move there as far as the shard has room.  A link larger than a shard fills one
-and goes on to the next.  Documents without links then level the shards: they
-are dealt out by size class, largest first, each to the emptiest shard.
+A link is a group of equal texts.  Links of at least a hundredth of a shard
+are placed first, largest first: each goes whole to the fullest shard that has
+room for it.  Only a link that no shard can take whole is cut; it fills the
+emptiest shard and goes on to the next.
+
+Documents of smaller links start on shards by their hash.  In every round each
+link votes for the shard that holds most of it, of those with room for all of
+it, and moves there as a whole as far as the room goes.  Links that find no
+room, and documents without links, then level the shards: they are dealt out
+by size class, largest first, each to the emptiest shard.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 from heapq import heapify, heapreplace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,28 +30,61 @@ from perkflow.llm.common import running_total, written
 OVERHEAD = 16
 
 
-def propagated(linked: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    """Move linked documents (``row, doc_id, size, link``) to their neighbours' shards; adds ``shard``."""
-    placed = written(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")), "shard-start")
-    for _ in range(rounds):
-        loads = {r.shard: r.size for r in placed.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
-        room = linked.sparkSession.createDataFrame([(s, capacity - loads.get(s, 0)) for s in range(shards)], "shard int, room long").where("room > 0")
-        held = placed.groupBy("link", "shard").agg(F.sum("size").alias("held")).join(F.broadcast(room), "shard")
-        votes = held.groupBy("link").agg(F.max_by(F.struct(F.col("shard").alias("to"), "room"), F.struct("held", "shard")).alias("vote"))
-        moving = written(placed.join(votes, "link").where("vote.to <> shard").select("row", "doc_id", "size", "vote.to", "vote.room"), "shard-wishes")
-        moved = written(running_total(moving, "size", ["doc_id", "row"], ["to"]).where("before + size <= room").select("row", "to"), "shard-moves")
-        if moved.isEmpty():
+#: Links of at least a shard's capacity divided by this are placed one by one.
+LARGE = 100
+
+
+def fitted(links: Iterable[tuple[str, int, int]], shards: int, capacity: int) -> tuple[dict[str, list[tuple[int, int]]], dict[int, int]]:
+    """Place links (name, documents, size of each): shards with their number of documents by link, and the loads."""
+    rooms, homes = [(capacity, s) for s in range(shards)], defaultdict(list)
+    for link, n, each in sorted(links, key=lambda x: (-x[1] * x[2], x[0])):
+        while n:
+            at = bisect_left(rooms, (n * each, -1))
+            whole = at < shards
+            room, s = rooms.pop(at if whole else -1)
+            here = n if whole else min(n, max(1, room // each))
+            homes[link].append((s, here))
+            insort(rooms, (room - here * each, s))
+            n -= here
+    return homes, {s: capacity - room for room, s in rooms}
+
+
+def propagated(linked: DataFrame, loads: dict[int, int], shards: int, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """Move links (of ``row, doc_id, size, link``) to the shards that hold most of them, and update ``loads``.
+
+    Returns the links that found room (``link, shard``) and the others
+    (``row, doc_id, size, link``, one row each).  Rounds end when less than a
+    hundredth of the links still waiting finds room.
+    """
+    spark = linked.sparkSession
+    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
+    held = linked.groupBy("link", start).agg(F.sum("size").alias("held"), F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
+    waiting = written(held.groupBy("link").agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.sum("held").alias("size"),
+                                               F.collect_list(F.struct("held", "shard")).alias("held")), "shard-links")
+    left, moved = waiting.count(), []
+    while left:
+        rooms = F.broadcast(spark.createDataFrame([([capacity - loads.get(s, 0) for s in range(shards)],)], "rooms array<long>"))
+        best = F.array_max(F.filter("held", lambda h: F.get("rooms", h["shard"]) >= F.col("size")))
+        votes = written(waiting.crossJoin(rooms).withColumn("to", best["shard"]).where("to is not null")
+                        .select("link", "size", "to", F.get("rooms", F.col("to")).alias("room")), "shard-votes")
+        moves = written(running_total(votes, "size", ["link"], ["to"]).where("before + size <= room").select("link", "size", F.col("to").alias("shard")), "shard-moves")
+        found = 0
+        for r in moves.groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect():
+            loads[r.shard] = loads.get(r.shard, 0) + r["size"]
+            found += r.n
+        moved.append(moves.select("link", "shard"))
+        waiting = written(waiting.join(moves.select("link"), "link", "left_anti"), "shard-waiting")
+        if 100 * found < left:
             break
-        placed = written(placed.join(moved, "row", "left")
-                         .select("row", "doc_id", "size", "link", F.coalesce("to", "shard").alias("shard")), "shard-round")
-    return placed
+        left -= found
+    return reduce(DataFrame.unionByName, moved, spark.createDataFrame([], "link string, shard int")), waiting.select("row", "doc_id", "size", "link")
 
 
 def levelled(free: DataFrame, loads: dict[int, int], shards: int) -> DataFrame:
-    """Deal documents without links to the emptiest shards, largest size class first."""
+    """Deal documents, or whole links, to the emptiest shards, largest size class first."""
     digits = F.greatest(F.lit(0), F.length(F.conv(F.col("size").cast("string"), 10, 2)) - 8)  # sizes of over 8 bits keep 8 of them
     classed = written(free.withColumn("class", F.struct(digits.alias("d"), F.floor(F.col("size") / F.pow(F.lit(2), digits)).alias("s")))
-                      .select("row", "doc_id", "size", (F.col("class.d") * 256 + F.col("class.s")).cast("long").alias("class")), "shard-free")
+                      .select("row", "doc_id", "size", "link", (F.col("class.d") * 256 + F.col("class.s")).cast("long").alias("class")), "shard-free")
     classes = classed.groupBy("class").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()
     emptiest = [(loads.get(s, 0), s) for s in range(shards)]
     heapify(emptiest)
@@ -68,30 +110,41 @@ def levelled(free: DataFrame, loads: dict[int, int], shards: int) -> DataFrame:
     plan = free.sparkSession.createDataFrame(rows, "class long, ends array<long>")
     ranked = running_total(classed, F.lit(1), ["doc_id", "row"], ["class"], "rank", 64)
     return ranked.join(F.broadcast(plan), "class").select(
-        "row", "doc_id", "size", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("shard"))
+        "row", "doc_id", "size", "link", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("shard"))
 
 
-def shard(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", rounds: int = 4) -> DataFrame:
+def shard(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Put documents into shards of nearly equal bytes; equal texts are links to keep together.
 
     Returns ``doc_id, size`` (UTF-8 bytes and 16 more), ``text_crc32``,
     ``shard`` (0 to ``shards - 1``) and ``slot``, gapless from 0 in each shard.
     A null text has no bytes and, like the empty text, no links.  Rows that
     repeat a document get a slot each.  The same input gives the same shards.
-    At most one row per shard, and one per shard and size class, reaches the
-    driver.
+    At most one row per shard and size class, and ``LARGE`` links per shard,
+    reach the driver.
     """
     body = F.col(text).cast("string")
     sized = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("doc_id"),
                                 (F.coalesce(F.octet_length(body), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
                                 F.crc32(F.coalesce(body, F.lit(""))).alias("text_crc32"), F.md5(body).alias("link")), "shard-sizes")
     narrow = sized.select("row", "doc_id", "size", F.when(F.col("size") > OVERHEAD, F.col("link")).alias("link"))
-    shared = narrow.where("link is not null").groupBy("link").count().where("count > 1").drop("count")
-    linked = narrow.join(shared, "link").select("row", "doc_id", "size", "link")
     capacity = -(-(sized.agg(F.sum("size")).first()[0] or 0) // shards)
-    kept = propagated(linked, shards, capacity, rounds)
-    loads = {r.shard: r.size for r in kept.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
-    rest = levelled(narrow.join(kept.select("row"), "row", "left_anti").drop("link"), loads, shards)
-    placed = written(kept.drop("link").unionByName(rest), "shard-placed")
+    shared = written(narrow.where("link is not null").groupBy("link").agg(F.count("*").alias("n"), F.max("size").alias("each")).where("n > 1")
+                     .withColumn("large", F.col("n") * F.col("each") * LARGE >= capacity), "shard-shared")
+    linked = written(narrow.join(shared.select("link", "large"), "link", "left"), "shard-linked")
+
+    homes, loads = fitted(map(tuple, shared.where("large").select("link", "n", "each").collect()), shards, capacity)
+    ends = [(link, [s for s, _ in own], list(accumulate(n for _, n in own))) for link, own in homes.items()]
+    plan = docs.sparkSession.createDataFrame(ends, "link string, shards array<int>, ends array<long>")
+    ranked = running_total(linked.where("large").select("row", "doc_id", "size", "link"), F.lit(1), ["doc_id", "row"], ["link"], "rank")
+    large = ranked.join(F.broadcast(plan), "link").select(
+        "row", "doc_id", "size", F.get("shards", F.size(F.filter("ends", lambda e: e <= F.col("rank")))).alias("shard"))
+
+    small = linked.where("not large").select("row", "doc_id", "size", "link")
+    moved, waiting = propagated(small, loads, shards, capacity)
+    single = linked.where("large is null").select("row", "doc_id", "size", F.lit(None).cast("string").alias("link"))
+    dealt = written(levelled(single.unionByName(waiting), loads, shards), "shard-dealt")
+    whole = small.join(moved.unionByName(dealt.where("link is not null").select("link", "shard")), "link").drop("link")
+    placed = written(large.unionByName(whole).unionByName(dealt.where("link is null").drop("link")), "shard-placed")
     slots = running_total(placed, F.lit(1), ["doc_id", "row"], ["shard"], "slot")
     return slots.join(sized.select("row", "text_crc32"), "row").select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -177,6 +177,22 @@ def test_shards(docs, empty):
     assert shard(empty, 4).count() == 0
 
 
+def test_shards_keep_groups_whole(spark):
+    """Groups of a third of all bytes, of most of a shard, and of few copies, beside little else."""
+    counts = [4000, 280, *[2 + i % 4 for i in range(1800)]]
+    texts = [f"{i:06} made up text" for i, n in enumerate(counts) for _ in range(n)] + [f"{i:06} single, made up" for i in range(1500)]
+    random.Random(5).shuffle(texts)
+    rows = shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 40).collect()
+    loads, homes = Counter(), defaultdict(set)
+    for r in rows:
+        loads[r.shard] += r.size
+        homes[texts[r.doc_id]].add(r.shard)
+    mean = sum(loads.values()) / 40
+    most = {t: -(-n * (len(t) + 16) // mean) + 1 if n * (len(t) + 16) > mean else 1 for t, n in Counter(texts).items()}
+    assert len(rows) == len(texts) and all(len(h) <= most[t] for t, h in homes.items())
+    assert max(loads.values()) < 1.02 * mean and min(loads.values()) > 0.98 * mean
+
+
 def test_languages(spark, docs, empty):
     # invented words in two made-up languages
     r = random.Random(2)
