@@ -1,15 +1,16 @@
 """Log-probabilities of texts from a log-bilinear neural model over words.
 
-Frequent words are outputs of their own; all others share outputs by their
-last letters, and a word's share within its output follows from its count.
-The model adds an output's bias to the products of its vector with those of
-the two tokens before.  It is trained in numpy with noise-contrastive
-estimation, a copy on each partition of the corpus, and the copies are
-averaged.  As a context is one of few pairs, batched matrix products give the
-normalising sums of all of them once; scoring then looks them up.
+Words are outputs of their own if they are frequent enough, which more of them
+are in a larger corpus; all others share outputs by their last letters, and a
+word's share within its output follows from its count.  Outputs are grouped in
+classes, and the model gives the class, and then the output within the class:
+in both steps a bias and the products of a vector with those of the two tokens
+before, normalised exactly in batched matrix products.  It is trained in numpy
+with noise-contrastive estimation, a copy on each core's part of the corpus,
+and the copies are averaged.
 
 Counts cover every training document.  Words with more than a millionth of all
-tokens (so at most a million) are looked up on the map side; the rest are
+tokens (so at most a million) or with an output of their own are looked up on the map side; the rest are
 joined with the count table.
 """
 
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 
 from perkflow.llm.common import text_runs, words_of, written
 
-#: Outputs: frequent words, then groups of other words by their ending.
-WORDS, ENDINGS, WIDTH = 400, 112, 24
-OUTPUTS = WORDS + ENDINGS
+#: Outputs shared by other words of the same ending, which come first, and the width of vectors.
+ENDINGS, WIDTH = 112, 24
+#: A word has an output of its own if its count is at least the root of all tokens, divided by this.
+OWN = 50
 #: The token after a text's last word; no word is empty.
 END = b""
 #: Words with at least this share of all tokens are looked up on the map side.
@@ -42,7 +44,7 @@ def hash_of(word: bytes) -> int:
 
 
 def ending_of(word: bytes) -> int:
-    return WORDS + zlib.crc32(word[-3:]) % ENDINGS
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
 class WordTable(dict):
@@ -62,10 +64,11 @@ class WordTable(dict):
 
 @dataclass
 class Vocabulary:
-    """Counts of the training tokens: of the words looked up on the map side, sorted by hash, and of all outputs."""
+    """Counts of the training tokens: of the words looked up on the map side (``least`` times or more), sorted by hash, and of all outputs."""
 
     tokens: int
     distinct: int
+    least: float
     hashes: np.ndarray
     counts: np.ndarray
     outputs: np.ndarray
@@ -98,18 +101,19 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
 
     table = written(docs.mapInArrow(count, "word long, output int, n long").groupBy("word").agg(F.max("output").alias("output"), F.sum("n").alias("n")), "score-words")
     tokens, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = np.array(sorted(map(tuple, table.where(F.col("n") >= tokens * LOOKED_UP).select("word", "n", "output").collect())), np.int64).reshape(-1, 3)
+    own = tokens ** 0.5 / OWN
+    least = min(tokens * LOOKED_UP, own)
+    frequent = np.array(sorted(map(tuple, table.where(F.col("n") >= least).select("word", "n", "output").collect())), np.int64).reshape(-1, 3)
     hashes, counts, outputs = frequent.T.copy()
-    top = np.lexsort((hashes, -counts))[:WORDS]
-    outputs[top] = np.arange(len(top))
-    masses, kinds = np.zeros(OUTPUTS), np.zeros(OUTPUTS)
+    top = np.lexsort((hashes, -counts))[:(counts >= own).sum()]
+    masses, kinds = np.zeros((2, ENDINGS + len(top)))
     for r in table.groupBy("output").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
         masses[r.output], kinds[r.output] = r.n, r.kinds
-    own = frequent[top, 2]
-    np.subtract.at(masses, own, counts[top])
-    np.subtract.at(kinds, own, 1)
-    masses[:len(top)], kinds[:len(top)] = counts[top], 1
-    return table, Vocabulary(tokens, distinct, hashes, counts, outputs, masses, kinds)
+    np.subtract.at(masses, outputs[top], counts[top])
+    np.subtract.at(kinds, outputs[top], 1)
+    outputs[top] = np.arange(ENDINGS, len(masses))
+    masses[ENDINGS:], kinds[ENDINGS:] = counts[top], 1
+    return table, Vocabulary(tokens, distinct, least, hashes, counts, outputs, masses, kinds)
 
 
 def context_of(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,56 +122,89 @@ def context_of(outputs: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LogBilinear:
-    """Tables of output vectors, biases, and context vectors for both places."""
+    """Rows of output vectors, context vectors for both places, and class vectors; the last column is the bias."""
 
     def __init__(self, masses: np.ndarray, seed: int = 3):
-        random = np.random.default_rng(seed)
-        self.noise = (masses + 1) / (masses + 1).sum()
-        self.tables = random.normal(0, 0.1, (3, OUTPUTS, WIDTH + 1)).astype(np.float32)
-        self.tables[:, :, -1] = 0
-        self.tables[0, :, -1] = np.log(self.noise)  # last column: the output's bias
+        n = len(masses)
+        # classes by frequency, of about equal sums of roots, keep the products small
+        self.order = np.argsort(-masses, kind="stable")
+        roots = np.sqrt(masses[self.order] + 1)
+        steps = (np.cumsum(roots) - roots / 2) / roots.sum() * np.ceil(np.sqrt(n))
+        found, at = np.unique(steps.astype(np.int64), return_inverse=True)
+        self.classes = np.empty(n, np.int64)
+        self.classes[self.order] = at
+        self.bounds = np.searchsorted(at, np.arange(len(found) + 1))
+        self.starts = np.array([0, n, 2 * n, 3 * n])
+        noise = (masses + 1) / (masses + 1).sum()
+        self.noise = noise, np.bincount(self.classes, noise)
+        self.rows = np.random.default_rng(seed).normal(0, 0.1, (3 * n + len(found), WIDTH + 1)).astype(np.float32)
+        self.rows[:, -1] = 0
+        self.rows[:n, -1], self.rows[3 * n:, -1] = map(np.log, self.noise)
+
+    def tables(self) -> list[np.ndarray]:
+        return np.split(self.rows, self.starts[1:])
 
     def train(self, seen: np.ndarray, random: np.random.Generator, slopes: np.ndarray, noise: int = 64, rate: float = 0.15) -> None:
-        """One step on rows of (output, one before, two before), against noise words shared by the batch."""
-        out, one, two = self.tables
-        fake = random.choice(OUTPUTS, noise, p=self.noise)
-        context = one[seen[:, 1], :-1] + two[seen[:, 2], :-1]
-        known = out[seen[:, 0]]
-        # noise words count per token as ``noise`` tries each
-        true = (context * known[:, :-1]).sum(1) + known[:, -1] - np.log(noise * self.noise[seen[:, 0]])
-        false = context @ out[fake, :-1].T + out[fake, -1] - np.log(noise * self.noise[fake])
-        pull = (1 / (1 + np.exp(np.clip(true, -30, 30)))).astype(np.float32)[:, None]
-        push = (1 / (1 + np.exp(np.clip(-false, -30, 30)))).astype(np.float32)
-        toward = pull * known[:, :-1] - push @ out[fake, :-1]
-        change = np.zeros_like(self.tables)
-        np.add.at(change[0], seen[:, 0], pull * np.column_stack([context, np.ones(len(seen), np.float32)]))
-        np.add.at(change[0], fake, -np.column_stack([push.T @ context, push.sum(0)]))
-        np.add.at(change[1, :, :-1], seen[:, 1], toward)
-        np.add.at(change[2, :, :-1], seen[:, 2], toward)
-        change /= len(seen)
-        slopes += change ** 2
-        self.tables += rate * change / np.sqrt(slopes + 1e-8)
-
-    def log_sums(self) -> np.ndarray:
-        """Log of the normalising sum after every pair of context tokens."""
-        out, one, two = self.tables
-        first, second = (np.exp(t[:, :-1] @ out[:, :-1].T) for t in (one, two))
-        return np.log((first * np.exp(out[:, -1])) @ second.T)
+        """One step on rows of (output, one before, two before), against noise shared by the batch."""
+        out, one, two, classes = self.tables()
+        context = one[seen[:, 1]] + two[seen[:, 2]]
+        context[:, -1] = 1
+        toward, rows, changes = np.zeros_like(context), [], []
+        for table, ids, share, start in ((out, seen[:, 0], self.noise[0], 0), (classes, self.classes[seen[:, 0]], self.noise[1], self.starts[3])):
+            fake = np.searchsorted(np.cumsum(share), random.random(noise)).clip(0, len(share) - 1)
+            known, wrong = table[ids], table[fake]
+            # noise counts per token as ``noise`` tries each
+            true = np.einsum("ij,ij->i", context, known) - np.log(noise * share[ids])
+            false = context @ wrong.T - np.log(noise * share[fake]).astype(np.float32)
+            pull = (1 / (1 + np.exp(np.clip(true, -30, 30)))).astype(np.float32)[:, None]
+            push = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
+            toward += pull * known - push @ wrong
+            rows += [start + ids, start + fake]
+            changes += [pull * context, -push.T @ context]
+        toward[:, -1] = 0
+        rows = np.concatenate([*rows, self.starts[1] + seen[:, 1], self.starts[2] + seen[:, 2]])
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        change = np.add.reduceat(np.concatenate([*changes, toward, toward])[order], first) / len(seen)
+        rows = rows[first]
+        slopes[rows] += change ** 2
+        self.rows[rows] += rate * change / np.sqrt(slopes[rows] + 1e-8)
+
+    def log_shares(self, outputs: np.ndarray, a: np.ndarray, b: np.ndarray, block: int = 4096) -> np.ndarray:
+        """Log-probability of outputs after the tokens ``a`` (one before) and ``b`` (two before)."""
+        out, one, two, classes = self.tables()
+        context = one[a] + two[b]
+        context[:, -1] = 1
+        own = self.classes[outputs]
+        logs = np.einsum("ij,ij->i", context, out[outputs] + classes[own])
+        for at in range(0, len(logs), block):
+            logs[at:at + block] -= np.log(np.exp(context[at:at + block] @ classes.T).sum(1))
+        order = np.argsort(own, kind="stable")
+        ends = np.searchsorted(own[order], np.arange(len(classes) + 1))
+        for k in np.flatnonzero(np.diff(ends)):
+            members = out[self.order[self.bounds[k]:self.bounds[k + 1]]].T
+            for at in range(ends[k], ends[k + 1], block):
+                some = order[at:min(at + block, ends[k + 1])]
+                logs[some] -= np.log(np.exp(context[some] @ members).sum(1))
+        return logs
 
 
 def train_model(docs: DataFrame, words: Vocabulary, batch: int = 4096, least: int = 400) -> LogBilinear:
-    """Train a copy on every partition of ``doc_id, text`` and average them by their number of tokens.
+    """Train a copy on every core's part of ``doc_id, text`` and average them by their number of tokens.
 
-    Every token is seen once; partitions with fewer than ``least`` batches go
+    A vector is averaged over the copies that met it.  Every token is seen
+    once; parts with fewer than ``least`` batches go
     over theirs again until they have taken as many steps.
     """
     model = LogBilinear(words.masses)
-    end = int(words.outputs[np.searchsorted(words.hashes, hash_of(END))]) if words.tokens else 0
+    end = int(words.ids([END], WordTable(words.hashes))[1][0])
     columns = [f"v{i}" for i in range(WIDTH + 1)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, random = WordTable(words.hashes), np.random.default_rng(11)
-        own, slopes, tokens, steps, again = LogBilinear(words.masses), np.zeros_like(model.tables), 0, 0, []
+        own = LogBilinear(words.masses)
+        slopes, tokens, steps, again = np.zeros_like(own.rows), 0, 0, []
         for _, texts in text_runs(batches):
             _, outputs = words.ids([w for t in texts for w in (*words_of(t), END)], table)
             seen = random.permutation(np.column_stack([outputs, *context_of(outputs, end)]))
@@ -176,20 +213,22 @@ def train_model(docs: DataFrame, words: Vocabulary, batch: int = 4096, least: in
                 own.train(seen[at:at + batch], random, slopes)
                 steps += 1
             if steps < least:
-                again.append(seen.astype(np.int16))
+                again.append(seen.astype(np.int32))
         while tokens and steps < least:
             for seen in again:
                 for at in range(0, len(seen), batch):
                     own.train(seen[at:at + batch].astype(np.int64), random, slopes)
                     steps += 1
         if tokens:
-            flat = own.tables.reshape(-1, WIDTH + 1).astype(np.float64) * tokens
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(np.full(len(flat), tokens)), *map(pa.array, flat.T)], ["row", "tokens", *columns])
-
-    sums = (docs.mapInArrow(train, ", ".join(["row long, tokens long", *[f"{c} double" for c in columns]]))
-            .groupBy("row").agg(F.sum("tokens").alias("tokens"), *[F.sum(c).alias(c) for c in columns]).collect())
-    for r in sums:
-        model.tables[r.row // OUTPUTS, r.row % OUTPUTS] = np.array(r[2:]) / r.tokens
+            met = np.flatnonzero(slopes.any(1))
+            for at in range(0, len(met), 10_000):
+                some = met[at:at + 10_000]
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(np.full(len(some), tokens)), *map(pa.array, own.rows[some].T.copy())], ["row", "tokens", *columns])
+
+    parts = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)  # so that the copies don't outgrow the corpus
+    means = (parts.mapInArrow(train, ", ".join(["row long, tokens long", *[f"{c} float" for c in columns]]))
+             .groupBy("row").agg(*[(F.sum(F.col(c) * F.col("tokens")) / F.sum("tokens")).cast("float").alias(c) for c in columns]).toArrow())
+    model.rows[means["row"].to_numpy()] = np.column_stack([means[c].to_numpy() for c in columns])
     return model
 
 
@@ -206,12 +245,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     training_docs = docs.where(training).select(*body)
     counted, words = count_words(training_docs)
     model = train_model(training_docs, words)
-    log_sums, (out, one, two) = model.log_sums(), model.tables
-    first, second = one[:, :-1] @ out[:, :-1].T + out[:, -1], two[:, :-1] @ out[:, :-1].T
-    end = int(words.outputs[np.searchsorted(words.hashes, hash_of(END))]) if words.tokens else 0
+    end = int(words.ids([END], WordTable(words.hashes))[1][0])
     logs = np.log10(words.counts + 0.5)
-    single = np.zeros(OUTPUTS, bool)
-    single[:min(WORDS, len(words.hashes))] = True
+    single = np.arange(len(words.masses)) >= ENDINGS
     shares = np.where(single, 0, np.log10(words.masses + 0.5 * (words.kinds + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +263,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             b[(starts + 1)[lengths > 1]] = end
             known = at >= 0
             common = np.where(known, logs[np.maximum(at, 0)], 0) if len(logs) else np.zeros(len(at))
-            by_model = (first[a, outputs] + second[b, outputs] - log_sums[a, b]).astype(np.float64) / np.log(10) - shares[outputs] + np.where(single[outputs], 0, common)
+            by_model = model.log_shares(outputs, a, b).astype(np.float64) / np.log(10) - shares[outputs] + np.where(single[outputs], 0, common)
             rare = np.flatnonzero(~known)
             hashes = pa.array([hash_of(found[i]) for i in rare], pa.int64())
             ends = np.searchsorted(rare, [*starts, len(found)])
@@ -238,7 +274,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     scored = written(docs.select(*body).mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>")
                      .withColumn("row", F.monotonically_increasing_id()), "score-texts")
     seen = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counted.where(F.col("n") < words.tokens * LOOKED_UP).select("word", "n"), "word", "left")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counted.where(F.col("n") < words.least).select("word", "n"), "word", "left")
             .groupBy("row").agg(F.sum(F.log10(seen + 0.5)).alias("rare_log"), F.sum((seen > 0).cast("long")).alias("rare_known")))
     rest, more = F.coalesce("rare_log", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
     all_tokens = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))

@@ -228,6 +228,17 @@ def test_scores(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_scores_know_the_order_of_many_words(spark):
+    """Made-up pairs of equally frequent words with the same ending: a word is likelier after its partner."""
+    pairs = [(f"a{i}xyz", f"b{i}xyz") for i in range(600)]
+    r = random.Random(6)
+    texts = [" ".join(w for p in r.choices(pairs, k=100) for w in p) for _ in range(600)]
+    asked = [" ".join((a, pairs[(i + shift) % 600][1])) for shift in (0, 7) for i, (a, _) in enumerate(pairs)]
+    docs = spark.createDataFrame(list(enumerate(asked + texts)), "doc_id long, text string")
+    scores = {x.doc_id: x.score for x in score_texts(docs, F.col("doc_id") >= 1200).where("doc_id < 1200").collect()}
+    assert sum(scores[i] > scores[600 + i] + 0.3 for i in range(600)) > 540
+
+
 def test_scores_beat_counts_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = score_texts(docs, F.col("doc_id") % 5 != 1).where("doc_id % 5 = 1").agg(F.sum("score"), F.sum("base_score")).first()
