@@ -5,16 +5,15 @@ are its sketch: a sample of its shingles that falls on the same shingles in
 every other document.  Documents with equal sets are one class from the start;
 only the class's first document goes on.
 
-Inverted lists of retained values give the candidates.  Two similar documents
-share most of their sketches, so they also share some of their rarest values;
-only those are listed, which keeps common phrases out.  First, each document
-is compared with the most typical one of each list, the one whose values most
-others share.  Those that meet in enough lists form groups.  Overlaps of the
-merged sketches drop most chance matches, and exact set sizes decide.  A large
-group of copies is mostly linked by then.  Its other members are
-compared with the whole group inside tasks, block by block, so that pairs never
-become rows.  A last pass compares documents of different groups that still
-meet in lists.
+Two similar documents share most of their sketches.  So values that no other
+document keeps tell nothing, and a document left with too few others has no
+near copy: most documents end here.  Inverted lists of the rarest values left
+give the candidates.  First, each document is compared with the most typical
+one of each list, the one whose values most others share: overlaps of the merged
+sketches drop most chance matches, and exact set sizes decide.  A large group of
+copies is mostly linked by then.  Where a list still holds documents apart from
+its main component, they are compared with the documents of that component's
+lists inside tasks, block by block, so that pairs never become rows.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ from perkflow.operators.components import connected
 #: Values in a sketch, and those that two similar documents share at least:
 #: 51 of 64 are expected at a similarity of 0.8, and 38 is four deviations below.
 KEPT, SHARED = 64, 38
-#: Cells in which value frequencies and document ids are counted; tables of this size are broadcast.
+#: Cells in which wanted document ids are noted; a table of this size is broadcast.
 CELLS = 1 << 17
 #: Similar documents meet in one list, and in so many if they have more than ``SMALL`` shingles.
 SMALL, MEETINGS = 20, 4
@@ -85,37 +84,35 @@ def shingle_sets(docs: DataFrame, length: int, full: bool) -> DataFrame:
     return docs.mapInArrow(sets, SETS)
 
 
-def rarest(sketches: DataFrame) -> DataFrame:
-    """Inverted-list entries ``value, doc_id, n, typical``: the rarest retained values of each sketch.
+def needed(n: Column) -> Column:
+    """Retained values that a document of ``n`` shingles shares with any similar one."""
+    return F.when(n <= KEPT * 4 // 5, F.ceil(n * 4 / 5)).otherwise(SHARED).cast("int")
 
-    Of ``r`` retained values a similar document shares ``s`` or more, so it
-    shares ``m`` or more of any ``r - s + m``; ``m`` is ``meetings(n)``.
-    ``typical`` is higher the more documents share the sketch's values.
-    """
-    cell = lambda v: F.pmod(v, F.lit(CELLS))
-    counted = sketches.select(F.explode("sketch").alias("v")).groupBy(cell(F.col("v")).alias("cell")).agg(F.count("*").alias("n")).collect()
-    common = np.zeros(CELLS, np.int64)
-    common[[r.cell for r in counted]] = [r.n for r in counted]
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], []]
-            for doc, n, sketch in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_shingles", "sketch")), strict=True):
-                v = np.array(sketch, np.int64)
-                shared = -(-4 * n // 5) if n <= KEPT * 4 // 5 else SHARED
-                typical = np.log(common[v % CELLS]).mean()
-                v = v[np.lexsort((v, common[v % CELLS]))][:len(v) - shared + meetings(n)]
-                for column, x in zip(columns, (v, *(np.full(len(v), x) for x in (doc, n, typical))), strict=True):
-                    column.append(x)
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, map(np.concatenate, columns))), ["value", "doc_id", "n", "typical"])
+def shared_values(values: DataFrame) -> DataFrame:
+    """Keep the values that other documents retain too, and the documents that have enough of them.
+
+    ``values`` has ``doc_id, n, value``.  Returns ``doc_id, n, held``: the
+    values with their number of documents, rarest first.
+    """
+    common = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
+    held = F.array_sort(F.collect_list(F.struct("docs", "value")))  # no more than a sketch
+    return values.join(common, "value").groupBy("doc_id", "n").agg(held.alias("held")).where(F.size("held") >= needed(F.col("n")))
 
-    return sketches.select("doc_id", "n_shingles", "sketch").mapInArrow(entries, "value long, doc_id long, n long, typical double")
 
+def inverted_lists(sketches: DataFrame) -> DataFrame:
+    """Inverted-list entries ``value, doc_id, n, typical``: the rarest shared values of each sketch.
 
-def meetings(n: int) -> int:
-    """Lists in which a similar document must be met."""
-    return 1 if n <= SMALL else MEETINGS
+    Of ``r`` shared values a similar document has ``s`` or more, so it has
+    ``m`` or more of the rarest ``r - s + m``; ``m`` is ``MEETINGS``, or 1 for
+    small sets.  Values are counted twice, as the first count leaves fewer documents.
+    ``typical`` is higher the more documents share the sketch's values.
+    """
+    first = written(shared_values(sketches.select("doc_id", F.col("n_shingles").alias("n"), F.explode("sketch").alias("value"))), "near-shared")
+    held = shared_values(first.select("doc_id", "n", F.explode("held.value").alias("value")))
+    typical = F.aggregate("held", F.lit(0.0), lambda total, v: total + F.log(v.docs)) / F.size("held")
+    rarest = F.slice("held", F.lit(1), F.size("held") - needed(F.col("n")) + F.when(F.col("n") <= SMALL, 1).otherwise(MEETINGS))
+    return held.select("doc_id", "n", typical.alias("typical"), F.explode(rarest.value).alias("value"))
 
 
 def similar_size(n: str, m: str) -> Column:
@@ -161,12 +158,14 @@ def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     component it meets leaves a task.
     """
     sizes = members.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
-    rows = written(members.join(sizes, "group").join(sets, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "near-groups")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.ceil(F.sum("n") / BLOCK).alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).alias("parts")).where("parts > 0")
+    rows = written(members.join(sizes, "group").join(sets, "doc_id"), "near-groups")
+    among = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     columns = ["group", "component", "doc_id", "shingles"]
-    apart = rows.where("component <> main").select(*columns, F.col("block").alias("part"), every.alias("block"))
-    held = rows.select(*columns, "block", every.alias("part"))
+    apart = rows.where("component <> main").select(*columns, among("parts").alias("part"), every("blocks").alias("block"))
+    held = rows.select(*columns, among("blocks").alias("block"), every("parts").alias("part"))
 
     def compare(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         if not len(one) or not len(other):
@@ -206,28 +205,20 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     sets = written(shingle_sets(docs, length, False).drop("shingles"), "near-sketches")
     classes = written(sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first")), "near-classes")
     sketches = written(sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-firsts")
-    lists = written(rarest(sketches), "near-lists")
+    lists = written(inverted_lists(sketches), "near-lists")
     shared = lists.groupBy("value").agg(F.max_by(F.struct("doc_id", "n"), F.struct("typical", -F.col("doc_id"))).alias("head"), F.count("*").alias("members")).where("members > 1")
-    lists = written(lists.join(shared, "value").drop("members"), "near-shared-lists")
+    lists = written(lists.drop("typical").join(shared, "value").drop("members"), "near-shared-lists")
+    whole = full_sets(docs, lists.select("doc_id"), length)
     heads = lists.where((F.col("doc_id") != F.col("head.doc_id")) & similar_size("n", "head.n"))
     met = written(met_enough(heads, "head.doc_id", "doc_id", F.least("n", "head.n")), "near-met")
-    close = close_pairs(met, sketches, percent)
-    groups = written(connected(met), "near-groups-of-met").select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
-    whole = full_sets(docs, groups.select("doc_id"), length)
-    links = written(confirmed(close, whole, percent), "near-links")
-    joined = connected(links).withColumnRenamed("node", "doc_id")
-    members = written(groups.join(joined, "doc_id", "left").select("doc_id", "group", F.coalesce("label", "doc_id").alias("component")), "near-members")
-    inner = written(links_in_groups(members, whole, percent), "near-inner-links")
-
-    placed = written(lists.drop("head", "typical").join(members.drop("component"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "near-placed")
-    largest = (placed.groupBy("value", "group").agg(F.count("*").alias("members")).groupBy("value")
-               .agg(F.max_by("group", F.struct("members", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    apart = placed.join(largest.select("value", "main"), "value")
-    others = apart.where("group <> main").select("value", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("group").alias("own"))
-    pairs = others.join(apart, "value").where((F.col("own") != F.col("group")) & similar_size("n", "m")
-                                              & ((F.col("group") == F.col("main")) | (F.col("x") < F.col("doc_id"))))
-    far = close_pairs(met_enough(pairs, "x", "doc_id", F.least("n", "m")), sketches, percent)
-    more = written(confirmed(far, full_sets(docs, far.select(F.explode(F.array("a", "b")).alias("doc_id")), length), percent).union(inner), "near-more-links")
+    links = written(confirmed(close_pairs(met, sketches, percent), whole, percent), "near-links")
+
+    placed = written(lists.drop("head", "n").join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .select("value", "doc_id", F.coalesce("label", "doc_id").alias("component")), "near-placed")
+    mixed = (placed.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value")
+             .agg(F.max_by("component", F.struct("members", "component")).alias("group"), F.count("*").alias("components")).where("components > 1"))
+    members = written(placed.join(mixed, "value").select("doc_id", "group", "component").distinct(), "near-members")
+    more = written(links_in_groups(members, whole, percent), "near-more-links")
 
     labels = connected(links.union(more)).select(F.col("node").alias("first"), "label")
     labelled = classes.join(labels, "first", "left").select("set_id", F.coalesce("label", "first").alias("group"))
