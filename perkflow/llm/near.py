@@ -12,8 +12,9 @@ give the candidates.  First, each document is compared with the most typical
 one of each list, the one whose values most others share: overlaps of the merged
 sketches drop most chance matches, and exact set sizes decide.  A large group of
 copies is mostly linked by then.  Where a list still holds documents apart from
-its main component, they are compared with the documents of that component's
-lists inside tasks, block by block, so that pairs never become rows.
+its main component, they are compared as pairs if the list is short.  If it is long,
+they are compared with all its documents inside tasks, block by block, so that
+pairs never become rows.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ from perkflow.operators.components import connected
 #: 51 of 64 are expected at a similarity of 0.8, and 38 is four deviations below.
 KEPT, SHARED = 64, 38
 #: Cells in which wanted document ids are noted; a table of this size is broadcast.
-CELLS = 1 << 17
+CELLS = 1 << 20
 #: Similar documents meet in one list, and in so many if they have more than ``SMALL`` shingles.
 SMALL, MEETINGS = 20, 4
-#: Documents of a group that are held together.
+#: Documents of a list whose pairs may become rows, and those of a group that are held together.
+SHORT = 64
 BLOCK = 500
 SETS = "doc_id long, n_shingles long, set_id binary, sketch array<long>, shingles array<long>"
 
@@ -89,27 +91,30 @@ def needed(n: Column) -> Column:
     return F.when(n <= KEPT * 4 // 5, F.ceil(n * 4 / 5)).otherwise(SHARED).cast("int")
 
 
-def shared_values(values: DataFrame) -> DataFrame:
-    """Keep the values that other documents retain too, and the documents that have enough of them.
-
-    ``values`` has ``doc_id, n, value``.  Returns ``doc_id, n, held``: the
-    values with their number of documents, rarest first.
-    """
-    common = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
+def with_enough(values: DataFrame) -> DataFrame:
+    """Documents with as many ``held`` values, rarest first, as similar ones share."""
     held = F.array_sort(F.collect_list(F.struct("docs", "value")))  # no more than a sketch
-    return values.join(common, "value").groupBy("doc_id", "n").agg(held.alias("held")).where(F.size("held") >= needed(F.col("n")))
+    return values.groupBy("doc_id", "n").agg(held.alias("held")).where(F.size("held") >= needed(F.col("n")))
 
 
 def inverted_lists(sketches: DataFrame) -> DataFrame:
     """Inverted-list entries ``value, doc_id, n, typical``: the rarest shared values of each sketch.
 
-    Of ``r`` shared values a similar document has ``s`` or more, so it has
-    ``m`` or more of the rarest ``r - s + m``; ``m`` is ``MEETINGS``, or 1 for
-    small sets.  Values are counted twice, as the first count leaves fewer documents.
+    Only values that other documents retain count; then, among the documents
+    left, only those that one of similar size retains.  Of ``r`` such values a
+    similar document has ``s`` or more, so it has ``m`` or more of the rarest
+    ``r - s + m``; ``m`` is ``MEETINGS``, or 1 for small sets.
     ``typical`` is higher the more documents share the sketch's values.
     """
-    first = written(shared_values(sketches.select("doc_id", F.col("n_shingles").alias("n"), F.explode("sketch").alias("value"))), "near-shared")
-    held = shared_values(first.select("doc_id", "n", F.explode("held.value").alias("value")))
+    values = sketches.select("doc_id", F.col("n_shingles").alias("n"), F.explode("sketch").alias("value"))
+    common = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
+    first = written(with_enough(values.join(common, "value")), "near-shared")
+    band = F.floor(F.log("n") / F.log(F.lit(1.25)) + 1e-9)  # similar sizes lie in neighbouring bands
+    values = first.select("doc_id", "n", band.alias("band"), F.inline("held"))
+    around = F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band")
+    common = (values.groupBy("value", "band").agg(F.count("*").alias("n")).select("value", "n", around)
+              .groupBy("value", "band").agg(F.sum("n").alias("near")).where("near > 1").drop("near"))
+    held = with_enough(values.join(common, ["value", "band"]))
     typical = F.aggregate("held", F.lit(0.0), lambda total, v: total + F.log(v.docs)) / F.size("held")
     rarest = F.slice("held", F.lit(1), F.size("held") - needed(F.col("n")) + F.when(F.col("n") <= SMALL, 1).otherwise(MEETINGS))
     return held.select("doc_id", "n", typical.alias("typical"), F.explode(rarest.value).alias("value"))
@@ -154,8 +159,8 @@ def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """Links between the components of each group; ``members`` has ``doc_id, group, component``.
 
     Documents outside a group's largest component are compared with the whole
-    group, block against block.  Only one link for each document and
-    component it meets leaves a task.
+    group, block against block.  A task returns only links that join components
+    which its earlier ones have not joined.
     """
     sizes = members.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.ceil(F.sum("n") / BLOCK).alias("blocks"),
@@ -174,15 +179,19 @@ def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         values, owner = np.concatenate(other["shingles"].to_numpy()), np.repeat(np.arange(len(other)), lengths)
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
-        ids, components, out = other["doc_id"].to_numpy(), other["component"].to_numpy(), []
+        ids, components, out, joined = other["doc_id"].to_numpy(), other["component"].to_numpy(copy=True), [], {}
         for doc, component, own in zip(one["doc_id"], one["component"], one["shingles"], strict=True):
+            while component in joined:
+                component = joined[component]
             first, last = np.searchsorted(values, own), np.searchsorted(values, own, "right")
             n = last - first
             at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
             common = np.bincount(owner[at], minlength=len(other))
             match = np.flatnonzero((common * 100 >= (len(own) + lengths - common) * percent) & (components != component))
-            _, some = np.unique(components[match], return_index=True)
+            met, some = np.unique(components[match], return_index=True)
             out += [(doc, b) for b in ids[match[some]]]
+            joined.update(dict.fromkeys(met.tolist(), component))
+            components[np.isin(components, met)] = component
         return pd.DataFrame(out, columns=["a", "b"])
 
     key = ["group", "block", "part"]
@@ -213,12 +222,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     met = written(met_enough(heads, "head.doc_id", "doc_id", F.least("n", "head.n")), "near-met")
     links = written(confirmed(close_pairs(met, sketches, percent), whole, percent), "near-links")
 
-    placed = written(lists.drop("head", "n").join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                     .select("value", "doc_id", F.coalesce("label", "doc_id").alias("component")), "near-placed")
+    placed = written(lists.drop("head").join(connected(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .select("value", "doc_id", "n", F.coalesce("label", "doc_id").alias("component")), "near-placed")
     mixed = (placed.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value")
-             .agg(F.max_by("component", F.struct("members", "component")).alias("group"), F.count("*").alias("components")).where("components > 1"))
-    members = written(placed.join(mixed, "value").select("doc_id", "group", "component").distinct(), "near-members")
-    more = written(links_in_groups(members, whole, percent), "near-more-links")
+             .agg(F.max_by("component", F.struct("members", "component")).alias("group"), F.count("*").alias("components"), F.sum("members").alias("members"))
+             .where("components > 1"))
+    apart = written(placed.join(mixed, "value").drop("components"), "near-apart")
+    short = apart.where(F.col("members") <= SHORT)
+    others = short.where("component <> group").select("value", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("component").alias("own"))
+    pairs = others.join(short, "value").where((F.col("own") != F.col("component")) & similar_size("n", "m")
+                                              & ((F.col("component") == F.col("group")) | (F.col("x") < F.col("doc_id"))))
+    far = close_pairs(met_enough(pairs, "x", "doc_id", F.least("n", "m")), sketches, percent)
+    members = written(apart.where(F.col("members") > SHORT).select("doc_id", "group", "component").distinct(), "near-members")
+    more = written(confirmed(far, whole, percent).union(links_in_groups(members, whole, percent)), "near-more-links")
 
     labels = connected(links.union(more)).select(F.col("node").alias("first"), "label")
     labelled = classes.join(labels, "first", "left").select("set_id", F.coalesce("label", "first").alias("group"))
