@@ -10,6 +10,10 @@ leaves are all strings (Spark hands back the text of any scalar), then each
 leaf is validated and converted with ``try_cast``.  Everything stays inside
 the JVM and whole-stage code generation; no Python runs per row.
 
+Two things get lost when a scalar is handed back as text: how a decimal number
+was written, and whether ``[1]`` was a list or a text.  Where a string field holds
+one of these, the message is edited before it is parsed (:func:`explicit`).
+
 Outcome of a message:
 
 * ``decoded`` – a JSON object whose known fields all hold acceptable values;
@@ -45,7 +49,12 @@ JSON_OPTIONS = {
 _INT_RE = r"^-?[0-9]+$"
 # Decimal text as JSON or Java would print a finite number.
 _NUM_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# A decimal number as JSON writes it, up to the end of its field.
+_DECIMAL = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=[ \t\n\r]*[,}\]])"
+# The start of a JSON text that begins with a bracket or brace, written plainly or escaped.
+_BRACED = r"(?=[\[{]|\\u00[57][bB])"
+# Put before such a text, escaped and as Spark returns it.
+_TEXT_MARK, _MARK = r"\\u0001\\u0002", "\x01\x02"
 
 
 @dataclass(frozen=True)
@@ -121,10 +130,8 @@ def _leaf_ok(kind: str, x: Column) -> Column:
         return x.isNull() | (x.rlike(_NUM_RE) & x.try_cast(kind).isNotNull())
     if kind == S.BOOLEAN:
         return x.isNull() | x.isin("true", "false")
-    # A string field takes any scalar; an object or array in it is refused.
-    # Text in braces, such as "{promo}", is text unless it is JSON itself.
-    braced = (x.startswith("{") & x.endswith("}")) | (x.startswith("[") & x.endswith("]"))
-    return x.isNull() | ~F.when(braced, F.try_parse_json(x).isNotNull()).otherwise(False)
+    # A string field takes any scalar; an object or list in it is refused.
+    return x.isNull() | ~(x.startswith("{") | x.startswith("["))
 
 
 def _leaf_value(kind: str, x: Column) -> Column:
@@ -132,7 +139,27 @@ def _leaf_value(kind: str, x: Column) -> Column:
         return x.try_cast(kind)
     if kind == S.BOOLEAN:
         return x == F.lit("true")
-    return x
+    return F.when(x.startswith(_MARK), F.substring(x, len(_MARK) + 1, 2**31 - 1)).otherwise(x)
+
+
+def text_fields(shape) -> set[str]:
+    """JSON names of all string fields in ``shape``."""
+    if isinstance(shape, Arr):
+        return text_fields(shape.elem)
+    return {n for n, s in shape.fields if s == Leaf(S.STRING)}.union(
+        *(text_fields(s) for _, s in shape.fields if not isinstance(s, Leaf)))
+
+
+def explicit(message: Column, shape: Obj) -> Column:
+    """Make values of string fields keep their exact text when parsed.
+
+    Decimal numbers are put in quotes, and texts that begin like a list or an
+    object get a mark.  Quotes inside JSON texts are escaped, so a quoted field
+    name is only found where there is a field.
+    """
+    field = f'("(?:{"|".join(sorted(text_fields(shape)))})"[ \\t\\n\\r]*:[ \\t\\n\\r]*)'
+    edited = F.regexp_replace(F.regexp_replace(message, field + _DECIMAL, '$1"$2"'), field + '"' + _BRACED, f'$1"{_TEXT_MARK}')
+    return F.when(message.rlike(f'{field}(?:"{_BRACED}|-?[0-9]+[.eE])'), edited).otherwise(message)
 
 
 def problems(shape, c: Column, path: str = "") -> list[tuple[Column, str]]:
@@ -199,10 +226,13 @@ def decode_frame(df: DataFrame, shape: Obj, value: str = "value") -> DataFrame:
     )
     # In a list of one with a field after it, text that follows the object is seen.
     schema = f"struct<`m`: array<{text_ddl(shape)}>, `end`: string, `_corrupt`: string>"
-    wrapped = F.concat(F.lit('{"m": ['), v, F.lit('], "end": "."}'))
+    wrapped = F.concat(F.lit('{"m": ['), explicit(v, shape), F.lit('], "end": "."}'))
+    # Text that closes the list itself is no object on its own.
+    alone = F.from_json(F.concat(F.lit('{"m": '), v, F.lit(', "end": "."}')), "struct<`end`: string, `_corrupt`: string>", JSON_OPTIONS)
+    leaves_list = F.when(v.rlike(r'\}[ \t\n\r]*\][ \t\n\r]*,[ \t\n\r]*"'), alone.getField("_corrupt").isNotNull() | alone.getField("end").isNull())
     staged = materialize(df, pre, "_pre")
     parsed = materialize(
-        staged, F.when(F.col("_pre") == F.lit("parse"), F.from_json(wrapped, schema, JSON_OPTIONS)), "_w"
+        staged, F.when((F.col("_pre") == F.lit("parse")) & ~F.coalesce(leaves_list, F.lit(False)), F.from_json(wrapped, schema, JSON_OPTIONS)), "_w"
     )
     w = F.col("_w")
     p = F.get(w.getField("m"), F.lit(0))

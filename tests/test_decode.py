@@ -159,3 +159,26 @@ def test_encode_round_trips(spark, data_root):
     orig = {r["seq"]: r["rec"] for r in P.composite_records(spark, base).collect()}
     for r in back.select("seq", "rec").collect():
         assert r["rec"] == orig[r["seq"]], r["seq"]
+
+
+# Made-up values of a string field, as written in JSON, and the text they stand for (None: refused).
+EXACT_TEXTS = [
+    ("10.10", "10.10"), ("1e3", "1e3"), ("-0.50E+2", "-0.50E+2"), ("7", "7"), ("12345678901234567890123", "12345678901234567890123"),
+    ("true", "true"), ('"[1]"', "[1]"), (r'"{\"a\":1}"', '{"a":1}'), ('"{promo}"', "{promo}"), (r'"\u005b1]"', "[1]"), ('" [1]"', " [1]"),
+    (r'"\"type\": 1.50"', '"type": 1.50'), ("[1]", None), ('{"a": 1}', None), ("[]", None), ("1.", None), ("01.5", None), ("1.5.2", None),
+]
+
+
+def test_string_fields_keep_their_exact_text(spark):
+    rows = [(i, f'{{"note": "type: 2.50", "after": {{"type" : {v}, "amount": 2.50}}}}') for i, (v, _) in enumerate(EXACT_TEXTS)]
+    got = {r.seq: r for r in D.decode_frame(spark.createDataFrame(rows, "seq bigint, value string"), D.PAYMENT_ENVELOPE).collect()}
+    assert [got[i].rec and (got[i].rec.after.type, got[i].rec.after.amount) for i, _ in rows] == [t and (t, 2.5) for _, t in EXACT_TEXTS]
+
+
+def test_a_message_is_one_object(spark):
+    one = '{"after": {"id": 1, "type": "card"}}'
+    joined = [one + s + one for s in ("", ",", " ", '], "x": [', '], "end": ".", "x": [', ', "x": ', "]} {")]
+    whole = '{"meta": [{"a": [{"b": 1}], "c": 2}], "after": {"id": 1}}'
+    rows = list(enumerate([*joined, one + "]", whole]))
+    got = {r.seq: r.outcome for r in D.decode_frame(spark.createDataFrame(rows, "seq bigint, value string"), D.PAYMENT_ENVELOPE).collect()}
+    assert [got[i] for i, _ in rows] == ["rejected"] * 8 + ["decoded"]
