@@ -16,6 +16,7 @@ from perkflow.functions import decode as D
 from perkflow.functions import encode as E
 from perkflow.operators import changes as C
 from perkflow.operators.chunks import running_max
+from perkflow.operators.replay import replay_order as in_replay_order
 from perkflow.plans.engine import Inputs
 from perkflow.session import job_dir
 
@@ -183,6 +184,17 @@ def late_messages(spark: SparkSession, base: str, threshold_s: int = 3600, chunk
     )
 
 
+def replay_order(spark: SparkSession, base: str) -> DataFrame:
+    """One processing order of all change messages, from log positions and producer times alone.
+
+    The next message always comes from the partition whose next one is the
+    earliest, so a replay into an empty system needs no arrival numbers.
+    """
+    raw = Inputs(spark, base).raws((*S.PAYMENT_FEEDS, S.USER_FEED, S.CAMPAIGN_FEED))
+    messages = raw.select("feed", "seq", "topic_partition", "topic_offset", "msg_ts").dropDuplicates(["feed", "seq"])
+    return in_replay_order(messages, tie="seq").select("feed", "seq", "position")
+
+
 def encode_users(spark: SparkSession, base: str) -> DataFrame:
     """User after images as JSON messages keyed by user id, with the derived mapping key."""
     img = C.after_image(C.user_changes(Inputs(spark, base).raw(S.USER_FEED)))
@@ -230,6 +242,13 @@ FROM ({ALL_MESSAGES_SQL}) m
 GROUP BY feed, seq
 """
 
+REPLAY_ORDER_SQL = f"""
+WITH m AS (SELECT feed, seq, any_value(topic_partition) AS p, any_value(topic_offset) AS o, any_value(msg_ts) AS ts
+           FROM ({ALL_MESSAGES_SQL}) a WHERE feed <> 'rewardable_feed' GROUP BY feed, seq),
+d AS (SELECT *, max(ts) OVER (PARTITION BY feed, p ORDER BY o, seq ROWS UNBOUNDED PRECEDING) AS due FROM m)
+SELECT feed, seq, row_number() OVER (ORDER BY due, feed, p, o, seq) AS position FROM d
+"""
+
 LATE_MESSAGES_SQL = f"""
 WITH m AS (SELECT DISTINCT feed, seq, epoch_us(msg_ts) AS ts FROM ({ALL_MESSAGES_SQL}) a),
 l AS (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkflow.schemas import FEED_DDL
@@ -55,22 +55,26 @@ def stream_feed(
 
 
 def read_kafka(
-    spark: SparkSession, topic: str, options: dict[str, str], streaming: bool = False
+    spark: SparkSession, topics: Iterable[str], options: dict[str, str], streaming: bool = False
 ) -> DataFrame:
-    """Read a Kafka topic into the feed layout.
+    """Read Kafka topics as log messages: the feed layout without ``seq``, tagged with the topic.
 
     ``options`` are passed through as ``kafka.*`` client settings (broker
-    address, SSL and so on).  ``seq`` follows log order within a partition and
-    the producer timestamp across partitions.  Needs the Spark Kafka connector
-    on the classpath.
+    address, SSL and so on).  Kafka has no arrival order over partitions and
+    topics: :func:`perkflow.streaming.landing.land_topics` gives the messages
+    one and lands them as feeds.  Needs the Spark Kafka connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
-    r = reader.format("kafka").option("subscribe", topic)
+    r = reader.format("kafka").option("subscribe", ",".join(topics))
     for k, v in options.items():
         r = r.option(k if k.startswith("kafka.") or k in ("startingOffsets", "endingOffsets") else f"kafka.{k}", v)
-    df = r.load()
-    return df.select(
-        kafka_seq(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("seq"),
+    return log_messages(r.load())
+
+
+def log_messages(records: DataFrame) -> DataFrame:
+    """Kafka records as messages: ``feed, key, value, topic_partition, topic_offset, msg_ts``."""
+    return records.select(
+        F.col("topic").alias("feed"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("partition").alias("topic_partition"),
@@ -79,17 +83,6 @@ def read_kafka(
     )
 
 
-def kafka_seq(ts: Column, partition: Column, offset: Column) -> Column:
-    """A sortable arrival position from Kafka coordinates.
-
-    Microseconds of the log timestamp with the partition (mod 10) and offset
-    (mod 100) in the low digits as tie-breakers.  It follows log order as long
-    as timestamps do not go backwards, which Kafka does not promise across
-    partitions; pass an explicit ``seq`` when the producer provides one.
-    """
-    return F.unix_micros(ts) * F.lit(1000) + (partition % 10) * 100 + (offset % 100)
-
-
 def tag_feed(df: DataFrame, name: str) -> DataFrame:
     """Add the feed name as a ``feed`` column."""
     return df.withColumn("feed", F.lit(name))

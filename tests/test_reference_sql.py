@@ -13,6 +13,7 @@ from perkflow.plans import billing, feeds, lookups, rewarding
 CASES = [
     ("redelivered_messages", feeds.redelivered_messages, feeds.REDELIVERED_MESSAGES_SQL),
     ("dedupe_landing_copies", feeds.dedupe_landing_copies, feeds.DEDUPE_LANDING_COPIES_SQL),
+    ("replay_order", feeds.replay_order, feeds.REPLAY_ORDER_SQL),
     ("late_messages", feeds.late_messages, feeds.LATE_MESSAGES_SQL),
     ("stream_to_table", lookups.stream_to_table_batch, lookups.STREAM_TO_TABLE_SQL),
     ("latest_users", lookups.latest_users, lookups.LATEST_USERS_SQL),
