@@ -23,9 +23,14 @@ from perkflow.functions.keys import bill_state, key_text
 # Decoding
 
 
-def decode_messages(raw: DataFrame, shape: D.Obj) -> DataFrame:
-    """Attach ``outcome``, ``reason`` and the typed record ``rec`` to raw messages."""
-    return D.decode_frame(raw, shape)
+def decode_messages(raw: DataFrame, shape: D.Obj | None) -> DataFrame:
+    """Attach ``outcome``, ``reason`` and the typed record ``rec`` to raw messages; decoded ones stay as they are."""
+    return raw if "outcome" in raw.columns else D.decode_frame(raw, shape)
+
+
+def decoded(raw: DataFrame, shape: D.Obj) -> DataFrame:
+    """Decoded messages to be written once and read for changes and rejects alike; only rejects keep their text."""
+    return D.decode_frame(raw, shape).withColumn("value", F.when(F.col("outcome") == F.lit(D.REJECTED), F.col("value")))
 
 
 def distinct_messages(df: DataFrame, keys: Iterable[str] = ("feed", "seq")) -> DataFrame:
@@ -88,7 +93,7 @@ def campaign_records(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     return distinct_messages(out) if dedupe else out
 
 
-def rejects(raw: DataFrame, shape: D.Obj, dedupe: bool = True) -> DataFrame:
+def rejects(raw: DataFrame, shape: D.Obj | None, dedupe: bool = True) -> DataFrame:
     """Messages that cannot be decoded: feed, seq, value, reason."""
     d = decode_messages(raw, shape).where(F.col("outcome") == F.lit(D.REJECTED))
     out = d.select("feed", "seq", "value", "reason")
@@ -110,10 +115,9 @@ SHAPE_OF_FEED = {
 }
 
 
-def quarantine(raw: DataFrame, names: Iterable[str], dedupe: bool = True) -> DataFrame:
-    """Undecodable messages of the named feeds, each checked against its own layout."""
-    parts = [rejects(raw.where(F.col("feed") == n), SHAPE_OF_FEED[n], dedupe) for n in names]
-    return reduce(DataFrame.unionByName, parts)
+def quarantine(tables: Iterable[DataFrame], dedupe: bool = True) -> DataFrame:
+    """Undecodable messages of tables made by :func:`decoded`."""
+    return reduce(DataFrame.unionByName, [rejects(t, None, dedupe) for t in tables])
 
 
 # ---------------------------------------------------------------------------

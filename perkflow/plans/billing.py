@@ -62,10 +62,7 @@ def rekey_by_actor(spark: SparkSession, base: str) -> DataFrame:
 
 def null_bill_key_changes(spark: SparkSession, base: str) -> DataFrame:
     """Payment changes that pile into the shared ``"null"`` bill (no bill id in the raw after image)."""
-    e = Engine.from_folder(spark, base)
-    h = e.headers.where(F.col("bill_key") == F.lit("null")).select("seq", "bill_key", "pos")
-    p = e.bill_payments.where(F.col("bill_key") == F.lit("null"))
-    return h.join(p, ["bill_key", "pos"]).select(
+    return Engine.from_folder(spark, base).bill_lines().where(F.col("bill_key") == F.lit("null")).select(
         "seq", F.col("payment_id"), F.col("payment_user_id").alias("user_id")
     )
 
@@ -78,7 +75,7 @@ def _top20(counts: DataFrame, key: str, n: str) -> DataFrame:
 
 def hot_bill_keys(spark: SparkSession, base: str) -> DataFrame:
     """Top 20 bill keys by number of changes: where the fold's skew is."""
-    h = Engine.from_folder(spark, base).headers
+    h = Engine.from_folder(spark, base).fold_rows.select("bill_key", "seq").distinct()
     return _top20(h.groupBy("bill_key").agg(F.count(F.lit(1)).alias("changes")), "bill_key", "changes")
 
 
@@ -150,7 +147,7 @@ def replicate_payments(spark: SparkSession, base: str, target: str | None = None
     target = target or job_dir(spark, "payments")
     raw = Inputs(spark, base).raws(S.PAYMENT_FEEDS)
     current_payments(raw).write.mode("overwrite").parquet(f"{target}/current")
-    C.quarantine(raw, S.PAYMENT_FEEDS).write.mode("overwrite").parquet(f"{target}/rejected")
+    C.quarantine([C.decoded(raw, C.SHAPE_OF_FEED[S.PAYMENT_FEEDS[0]])]).write.mode("overwrite").parquet(f"{target}/rejected")
     return spark.read.parquet(f"{target}/current")
 
 

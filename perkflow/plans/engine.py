@@ -30,6 +30,7 @@ from perkflow.operators import versions as V
 from perkflow.operators.asof import asof_join
 from perkflow.operators.chunks import SeqChunks
 from perkflow.operators.rewards import RewardRule, apply_rule, constant_rule
+from perkflow.session import job_dir
 from perkflow.sources.feeds import read_feed, spread, tag_feed, union_feeds
 
 REWARD_COLS = ["seq", "bill_key", "actor_key", "user_id", "campaign_id", "reward_user_id", "reward_email", "currency", "amount"]
@@ -149,12 +150,28 @@ class Engine:
         return df
 
     # -- bills -------------------------------------------------------------
+    @property
+    def fold_rows(self) -> DataFrame:
+        """The payment changes that the bill fold takes; landing copies may be among them."""
+        return B.fold_input(self.payments_in, self.options.null_before)
+
     @cached_property
     def folded(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        rows = B.fold_input(self.payments_in, self.options.null_before)
-        headers, payments, ends = B.fold(rows, self.chunks)
+        headers, payments, ends = B.fold(self.fold_rows, self.chunks)
         return self.tap("bill_updates", headers), payments, ends
 
+    def bill_lines(self) -> DataFrame:
+        """Every bill update with the payment it appends, one row per change."""
+        return B.fold_lines(self.fold_rows, self.chunks)[0]
+
+    @cached_property
+    def written_fold(self) -> tuple[DataFrame, DataFrame]:
+        """Headers and payment lines for jobs that need both: folded and written once."""
+        spark = self.payments_in.sparkSession
+        path = job_dir(spark, "folded")
+        self.bill_lines().write.parquet(path)
+        return B.split_lines(spark.read.parquet(path))
+
     @property
     def headers(self) -> DataFrame:
         return self.folded[0]
@@ -164,10 +181,10 @@ class Engine:
         return self.folded[1]
 
     def bill_history(self) -> DataFrame:
-        return B.bill_history(self.headers, self.bill_payments)
+        return B.bill_history(*self.written_fold)
 
     def bills(self) -> DataFrame:
-        return B.bills(self.headers, self.bill_payments)
+        return B.bills(*self.written_fold)
 
     # -- lookup tables -----------------------------------------------------
     @cached_property

@@ -110,6 +110,30 @@ class RunInputs:
     chunks: SeqChunks | None = None  # seq chunks of the run, planned from the raw messages
 
 
+def fold_step(
+    store: RunStore, run: int, changes: DataFrame, chunks: SeqChunks,
+    options: EngineOptions = EngineOptions(), with_history: bool = False,
+) -> DataFrame:
+    """Continue the bill fold from the stored bills with a run's payment changes; returns the bill updates.
+
+    Writes the bills after the run and the payment lines it appends,
+    ``with_history`` also the whole bill after every change.  The caller commits.
+    """
+    prev = store.previous(run)
+    bill_state = store.read("bills", prev, B.STATE_DDL)
+    folded, _ = B.fold_lines(B.fold_input(changes, options.null_before), chunks, state=bill_state)
+    headers, lines = B.split_lines(store.write(folded, "folded", run))
+    payments = store.write(lines, "payments", run)
+    store.write(B.end_state(headers, bill_state), "bills", run)
+    if with_history:
+        prior = store.appended("payments", prev, PAYMENT_DDL) if prev is not None else None
+        lines = payments if prior is None else prior.join(
+            headers.select("bill_key").distinct(), "bill_key", "left_semi"
+        ).unionByName(payments)
+        store.write(B.bill_history(headers, lines), "history", run)
+    return headers
+
+
 def run_step(
     store: RunStore,
     run: int,
@@ -127,7 +151,6 @@ def run_step(
     """
     spark = store.spark
     prev = store.previous(run)
-    bill_state = store.read("bills", prev, B.STATE_DDL)
     user_state = store.read("users", prev, WIN_DDL_USER)
     camp_state = store.read("campaigns", prev, WIN_DDL_CAMPAIGN)
     chunks = chunks or inputs.chunks
@@ -137,18 +160,7 @@ def run_step(
             target_rows=options.chunk_rows, split=options.split,
         )
 
-    # Bills: continue the fold from the stored state; append the new payment lines.
-    rows = B.fold_input(inputs.payments, options.null_before)
-    folded, _ = B.fold_lines(rows, chunks, state=bill_state)
-    headers, lines = B.split_lines(store.write(folded, "folded", run))
-    payments = store.write(lines, "payments", run)
-    store.write(B.end_state(headers, bill_state), "bills", run)
-    if with_history:
-        prior = store.appended("payments", prev, PAYMENT_DDL) if prev is not None else None
-        lines = payments if prior is None else prior.join(
-            headers.select("bill_key").distinct(), "bill_key", "left_semi"
-        ).unionByName(payments)
-        store.write(B.bill_history(headers, lines), "history", run)
+    headers = fold_step(store, run, inputs.payments, chunks, options, with_history)
 
     # Lookup tables: as-of joins start from the stored winners.
     users = V.user_versions(inputs.users)
@@ -245,7 +257,12 @@ def bills_table(store: RunStore, upto: int) -> DataFrame:
 
 def upsert_bills_table(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
     """A bills table maintained by folding each run's payment changes into the stored bills."""
-    store = run_all(spark, base, runs)
+    store, options = RunStore(spark, job_dir(spark, "upsert_bills")), EngineOptions()
+    for i, (lo, hi) in enumerate(seq_ranges(spark, base, options.payment_feeds, runs)):
+        raw = Inputs(spark, base).raws(options.payment_feeds).where((F.col("seq") >= lo) & (F.col("seq") < hi))
+        chunks = SeqChunks.plan([raw], target_rows=options.chunk_rows, split=options.split)
+        fold_step(store, i, C.payment_changes(raw, dedupe=False), chunks, options)
+        store.commit(i)
     return bills_table(store, store.committed()[-1])
 
 

@@ -84,20 +84,28 @@ def run_rewards(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Run the engine once, write the rewards table and count rows per stage.
 
-    The counts are Spark observations on the same run (no second pass), in
+    Every message is decoded once, into a table that rewards and rejects are
+    taken from.  The counts are Spark observations on the same run (no second pass), in
     place of a log line per row.  Messages that cannot be decoded are written
     with their reason to the folder ``<target>-rejected``.  Returns the written
     table and the counts.
     """
     target = target or job_dir(spark, "rewards")
-    e = Engine.from_folder(spark, base, options)
+    folder, raw = job_dir(spark, "decoded"), Inputs(spark, base)
+
+    def decoded(name: str, feeds: tuple[str, ...]) -> DataFrame:
+        C.decoded(raw.raws(feeds), C.SHAPE_OF_FEED[feeds[0]]).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    pay, users, camps = tables = (decoded("payments", options.payment_feeds), decoded("users", (S.USER_FEED,)), decoded("campaigns", (S.CAMPAIGN_FEED,)))
+    chunks = raw.chunks((*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED), options.chunk_rows, options.split)
+    e = Engine(C.payment_changes(pay, dedupe=False), C.user_changes(users), C.campaign_records(camps), options, chunks)
     taps = {s: Observation(s) for s in STAGES}
     one = F.count(F.lit(1)).alias("rows")
     e.tap = lambda stage, df: df.observe(taps[stage], one)
     e.rewards().observe(taps["rewards"], one).write.mode("overwrite").parquet(target)
     counts = {s: int(taps[s].get.get("rows", 0)) for s in STAGES}
-    feeds = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
-    C.quarantine(Inputs(spark, base).raws(feeds), feeds).write.mode("overwrite").parquet(f"{target.rstrip('/')}-rejected")
+    C.quarantine(tables).write.mode("overwrite").parquet(f"{target.rstrip('/')}-rejected")
     return spark.read.parquet(target), counts
 
 

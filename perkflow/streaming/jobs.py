@@ -21,6 +21,7 @@ Passing the same ``root`` again resumes the job where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from perkflow.plans.feeds import PAYMENT_CHANGE_COLS
 from perkflow.plans.lookups import CAMPAIGN_OUT
 from perkflow.schemas import FEED_DDL
 from perkflow.session import job_dir
-from perkflow.sources.feeds import stream_feed, tag_feed
+from perkflow.sources.feeds import read_feed, stream_feed, tag_feed
 
 
 def feed_stream(spark: SparkSession, base: str, names, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -155,26 +156,56 @@ def stream_rejects(spark: SparkSession, base: str, root: str | None = None) -> D
 WAITING_DDL = FEED_DDL + ", feed string"
 
 
-def _ready(store: I.RunStore, new: DataFrame, run: int, names, last: bool) -> DataFrame:
-    """Messages up to the position that every feed has reached; later ones wait for the next run.
+def _unread(spark: SparkSession, base: str, reached: dict[str, int]) -> set[str]:
+    """Feeds that hold messages after the positions reached; files of older ones are skipped by their statistics."""
+    newer = [read_feed(spark, base, n).where(F.col("seq") > seq).select(F.lit(n).alias("feed")).limit(1) for n, seq in reached.items()]
+    return {r.feed for r in reduce(DataFrame.unionByName, newer).collect()}
 
-    Feeds arrive at different speeds.  A bill update must see exactly the
-    users and campaigns that came before it, so nothing is processed before
-    all that precede it are there.  The ``last`` run takes what still waits.
+
+def _ready(store: I.RunStore, base: str, new: DataFrame, run: int, names) -> DataFrame:
+    """Messages that nothing unread can precede; later ones wait for the next run.
+
+    Feeds arrive at different speeds, and a bill update must see exactly the
+    users and campaigns that came before it.  A feed that has unread messages
+    holds the others back to the position it has reached; an idle one doesn't.
     """
     waiting = store.read("waiting", store.previous(run), WAITING_DDL)
     messages = new if waiting is None else new.unionByName(waiting.select(new.columns))
     reached = store.read("reached", store.previous(run), "feed string, seq bigint")
     seen = new.select("feed", "seq") if reached is None else new.select("feed", "seq").unionByName(reached)
     store.write(seen.groupBy("feed").agg(F.max("seq").alias("seq")), "reached", run)
-    ends = {r.feed: r.seq for r in store.read("reached", run, "feed string, seq bigint").collect()}
-    horizon = max(ends.values(), default=0) if last else min(ends.get(n, -1) for n in names)
+    ends = dict.fromkeys(names, -1) | {r.feed: r.seq for r in store.read("reached", run, "feed string, seq bigint").collect()}
+    horizon = min((ends[n] for n in _unread(store.spark, base, ends)), default=max(ends.values()))
     store.write(messages.where(F.col("seq") > horizon), "waiting", run)
     return store.write(messages.where(F.col("seq") <= horizon), "ready", run)
 
 
+def _payments_step(store: I.RunStore, ready: DataFrame, run: int, options: EngineOptions) -> tuple[DataFrame, DataFrame]:
+    """A run's decoded payment messages, written once, and their changes; sets aside those that no bill can take."""
+    table = store.write(C.decoded(ready.where(F.col("feed").isin(*options.payment_feeds)), D.PAYMENT_ENVELOPE), "decoded-payments", run)
+    changes = C.payment_changes(table, dedupe=False)
+    store.write(C.fold_rejects(changes), "unfoldable", run)
+    return table, changes
+
+
+def _bills_job(spark: SparkSession, base: str, root: str | None, with_history: bool, options: EngineOptions = EngineOptions()) -> I.RunStore:
+    """Fold the payment streams into bills; no other feed is read or waited for."""
+    store = I.RunStore(spark, root or job_dir(spark, "bills_stream"))
+
+    def step(batch: DataFrame, run: int) -> None:
+        ready = _ready(store, base, _stage_batch(store, batch, run), run, options.payment_feeds)
+        table, changes = _payments_step(store, ready, run, options)
+        store.write(C.quarantine([table], dedupe=False), "quarantine", run)
+        chunks = SeqChunks.plan([ready], target_rows=options.chunk_rows, split=options.split)
+        I.fold_step(store, run, changes, chunks, options, with_history)
+        store.commit(run)
+
+    run_stream(feed_stream(spark, base, options.payment_feeds), store.root, step)
+    return store
+
+
 def _engine_job(
-    spark: SparkSession, base: str, root: str | None, with_history: bool,
+    spark: SparkSession, base: str, root: str | None,
     options: EngineOptions = EngineOptions(), max_files_per_trigger: int | None = None, messages: bool = False,
 ) -> I.RunStore:
     """Run the engine on the streams; each run also sets aside what it cannot decode or fold.
@@ -184,40 +215,34 @@ def _engine_job(
     store = I.RunStore(spark, root or job_dir(spark, "engine_stream"))
     names = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
 
-    def step(batch: DataFrame, run: int, last: bool = False) -> None:
-        staged = _ready(store, _stage_batch(store, batch, run), run, names, last)
-        pay = C.payment_changes(staged.where(F.col("feed").isin(*options.payment_feeds)), dedupe=False)
-        users = C.user_changes(staged.where(F.col("feed") == S.USER_FEED), dedupe=False)
-        camps = C.campaign_records(staged.where(F.col("feed") == S.CAMPAIGN_FEED), dedupe=False)
-        chunks = SeqChunks.plan([staged], target_rows=options.chunk_rows, split=options.split)
-        store.write(C.quarantine(staged, names, dedupe=False), "quarantine", run)
-        store.write(C.fold_rejects(pay), "unfoldable", run)
+    def step(batch: DataFrame, run: int) -> None:
+        ready = _ready(store, base, _stage_batch(store, batch, run), run, names)
+        pay, changes = _payments_step(store, ready, run, options)
+        users, camps = (store.write(C.decoded(ready.where(F.col("feed") == n), C.SHAPE_OF_FEED[n]), f"decoded-{n}", run) for n in (S.USER_FEED, S.CAMPAIGN_FEED))
+        store.write(C.quarantine([pay, users, camps], dedupe=False), "quarantine", run)
+        chunks = SeqChunks.plan([ready], target_rows=options.chunk_rows, split=options.split)
+        inputs = I.RunInputs(changes, C.user_changes(users, dedupe=False), C.campaign_records(camps, dedupe=False), chunks)
         send = (lambda rewards: store.write(reward_messages(rewards), "messages", run)) if messages else None
-        I.run_step(store, run, I.RunInputs(pay, users, camps, chunks), options, with_history=with_history, send=send)
+        I.run_step(store, run, inputs, options, send=send)
 
-    # Even runs are micro-batches; the odd one after the last takes what still waits.
-    run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, lambda batch, i: step(batch, 2 * i))
-    done = store.committed()
-    if done and done[-1] % 2 == 0:
-        step(spark.createDataFrame([], WAITING_DDL), done[-1] + 1, last=True)
+    run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, step)
     return store
 
 
 def stream_bills(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Streaming fold of payment changes into bills; every bill update, keyed by initiator."""
-    store = _engine_job(spark, base, root, with_history=True)
-    return _all_batches(store, "history")
+    return _all_batches(_bills_job(spark, base, root, with_history=True), "history")
 
 
 def stream_bill_snapshots(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """A continuously updated table of current bills from the payment streams."""
-    store = _engine_job(spark, base, root, with_history=False)
+    store = _bills_job(spark, base, root, with_history=False)
     return I.bills_table(store, store.committed()[-1])
 
 
 def rewards_stream(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The whole engine as one restartable stream over the four feeds; the same rewards for micro-batches of any size."""
-    store = _engine_job(spark, base, root, with_history=False, max_files_per_trigger=max_files_per_trigger)
+    store = _engine_job(spark, base, root, max_files_per_trigger=max_files_per_trigger)
     return _all_batches(store, "rewards")
 
 
@@ -228,13 +253,13 @@ def stream_reward_messages(
 
     A micro-batch that is replayed after a stop replaces its own messages.
     """
-    store = _engine_job(spark, base, root, with_history=False, max_files_per_trigger=max_files_per_trigger, messages=True)
+    store = _engine_job(spark, base, root, max_files_per_trigger=max_files_per_trigger, messages=True)
     return _all_batches(store, "messages")
 
 
 def stream_stage_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Running row counts per stage of the streaming engine, totalled over micro-batches."""
-    store = _engine_job(spark, base, root, with_history=False)
+    store = _engine_job(spark, base, root)
     return _all_batches(store, "counts").groupBy("stage").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 

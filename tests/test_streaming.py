@@ -117,3 +117,22 @@ def test_rewards_do_not_depend_on_the_size_of_micro_batches(spark, data_root):
             raw.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.mode("append").parquet(os.path.join(feeds, f"{name}.parquet"))
     got = jobs.rewards_stream(spark, feeds, max_files_per_trigger=1)
     assert _rows(got, REWARD_COLS) == _rows(rewarding.rewards_batch(spark, base), REWARD_COLS)
+
+
+def test_rewards_leave_with_the_run_that_can_first_know_them(spark, data_root):
+    """Payments come in three files; the other feeds are read at once and then stay idle, the legacy one early on."""
+    base, root = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="perkflow-idle-state-")
+    feeds = tempfile.mkdtemp(prefix="perkflow-idle-feeds-")  # scratch copy of the feeds
+    cuts = read_feed(spark, base, "payment_feed").agg(F.percentile_approx("seq", [0.3, 0.6])).first()[0]
+    for name in S.ALL_FEEDS:
+        raw = read_feed(spark, base, name)
+        raw = raw.where(F.col("seq") <= cuts[0]) if name == "legacy_payment_feed" else raw
+        bounds = [-1, *(cuts if name == "payment_feed" else []), 1 << 62]
+        for low, high in zip(bounds, bounds[1:]):
+            raw.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.mode("append").parquet(os.path.join(feeds, f"{name}.parquet"))
+    got = jobs.rewards_stream(spark, feeds, root=root, max_files_per_trigger=1)
+    want = _rows(rewarding.rewards_batch(spark, feeds), REWARD_COLS)
+    assert _rows(got, REWARD_COLS) == want
+    for run, (low, high) in enumerate(zip([-1, *cuts], [*cuts, 1 << 62])):
+        sent = spark.read.parquet(f"{root}/rewards/run={run:08d}")
+        assert _rows(sent, REWARD_COLS) == [r for r in want if low < r[0] <= high] != []
