@@ -6,6 +6,8 @@ one starts.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,28 +27,39 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return with_quality(docs, learn_quality(docs, labels), name=score).where(F.col(score) >= 0.5).drop(score)
 
 
-def without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Drop the documents that were decided not to be kept."""
-    dropped = decisions.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def kept(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that ``decide`` keeps.
+
+    Rows get a number of their own, as ids may be missing or repeated: a
+    document that is delivered twice is a copy, and one that shares its id with
+    another text is not lost.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    dropped = decide(rows, key="_row").where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return without(docs, exact_copies(docs))
+    """Keep one document of each text; null and empty texts are one text."""
+    return kept(docs, exact_copies)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return without(docs, near_copies(docs))
+    """Keep one document of each group that shares 80 % of its five-word shingles; blank texts stay."""
+    return kept(docs, near_copies)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix sources to their target weights: a document has as many rows as the mix takes copies of it."""
-    copies = (mix(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    """Mix sources to their target weights: a document has as many rows as the mix takes copies of it.
+
+    Documents are told apart by id and text.  A null source is a source of its
+    own; texts without words add nothing to a mix and are left out.
+    """
+    docs = docs.withColumn("_id", F.xxhash64("doc_id", "text"))
+    copies = (mix(docs, key="_id").where("taken > 0").select(F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
               .dropDuplicates(["_id"]))
-    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(docs.columns)
+    repeated = docs.join(copies, "_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.drop("_id", "_copies", "_copy")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
