@@ -7,26 +7,31 @@ as a starting point, appends its rewards and writes the new state.
 Storage layout under a state folder (one folder per run id, written with
 ``overwrite`` and committed by a marker file once complete):
 
-    <root>/bills/run=N        bill state after run N (one row per bill)
+    <root>/bills/run=N        state of the bills that run N changed
     <root>/payments/run=N     payment lines appended by run N (bill_key, pos, ...)
-    <root>/users/run=N        winning user per id after run N
-    <root>/campaigns/run=N    winning campaign per type after run N
+    <root>/users/run=N        winners among run N's changes of each user id
+    <root>/campaigns/run=N    winners among run N's records of each campaign type
     <root>/rewards/run=N      rewards emitted by run N
     <root>/history/run=N      bill updates (bill after each change) of run N
-    <root>/_commits/N         marker: run N is complete
+    <root>/_commits/N         marker: run N is complete; notes where the state lies
 
-A run reads the state of the latest committed run before it, so rerunning a
-failed (or finished) run replaces its own output and nothing else.  The same
-step drives the streaming engine's micro-batches (:mod:`perkflow.streaming`).
-State tables are rewritten whole each run; a table format with MERGE would
-rewrite only touched files.
+The first four are keyed tables (:mod:`perkflow.plans.state`): a run writes the
+keys it changed and reads the buckets of the keys it needs.  A run starts from
+the latest committed run before it, so rerunning a failed (or finished) run
+replaces its own output and nothing else.  The same step drives the streaming
+engine's micro-batches (:mod:`perkflow.streaming`).
+
+Every job takes a ``root``.  With the root of an earlier call it goes on after
+the last message taken then; without one it starts anew.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +44,10 @@ from perkflow.operators.asof import asof_join
 from perkflow.operators.chunks import SeqChunks
 from perkflow.operators.rewards import apply_rule
 from perkflow.plans.engine import REWARD_COLS, EngineOptions, Inputs
+from perkflow.functions.decode import PAYMENT_ENVELOPE
+from perkflow.plans.state import KeyedTable
 from perkflow.sources.feeds import read_feed
-from perkflow.session import job_dir, list_dir, path_exists, touch
-
+from perkflow.session import job_dir, list_dir, path_exists, read_text, write_text
 
 
 class RunStore:
@@ -49,6 +55,7 @@ class RunStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._noted: dict[int, dict] = {}
 
     def path(self, part: str, run: int) -> str:
         return f"{self.root}/{part}/run={run:08d}"
@@ -69,8 +76,22 @@ class RunStore:
         df.write.mode("overwrite").parquet(self.path(part, run))
         return self.spark.read.schema(df.schema).parquet(self.path(part, run))
 
+    def note(self, run: int, name: str, value) -> None:
+        """Keep a small value (anything JSON can hold) with the run's commit."""
+        self._noted.setdefault(run, {})[name] = value
+
+    def notes(self, run: int | None) -> dict:
+        """What had been noted when ``run`` was committed, by it or by earlier runs."""
+        return {} if run is None else json.loads(read_text(self.spark, f"{self.root}/_commits/{run}"))
+
     def commit(self, run: int) -> None:
-        touch(self.spark, f"{self.root}/_commits/{run}")
+        notes = self.notes(self.previous(run)) | self._noted.pop(run, {})
+        write_text(self.spark, f"{self.root}/_commits/{run}", json.dumps(notes))
+
+    @property
+    def last(self) -> int | None:
+        """The latest committed run."""
+        return max(self.committed(), default=None)
 
     def appended(self, part: str, upto: int, ddl: str) -> DataFrame | None:
         """Union of an append-only part over committed runs up to ``upto`` (inclusive)."""
@@ -100,6 +121,20 @@ REWARD_DDL = (
 )
 
 
+def stored_bills(store: RunStore) -> KeyedTable:
+    # Every change of a bill raises its count; a late message's seq may be an old one.
+    return KeyedTable(store, "bills", B.STATE_DDL, ("bill_key",), "cnt")
+
+
+def stored_payments(store: RunStore) -> KeyedTable:
+    return KeyedTable(store, "payments", PAYMENT_DDL, ("bill_key",))
+
+
+def stored_winners(store: RunStore, feed: str) -> KeyedTable:
+    part, ddl = ("users", WIN_DDL_USER) if feed == S.USER_FEED else ("campaigns", WIN_DDL_CAMPAIGN)
+    return KeyedTable(store, part, ddl, ("key",), "win")
+
+
 @dataclass
 class RunInputs:
     """Decoded messages of one run (any of them may be empty)."""
@@ -116,21 +151,20 @@ def fold_step(
 ) -> DataFrame:
     """Continue the bill fold from the stored bills with a run's payment changes; returns the bill updates.
 
-    Writes the bills after the run and the payment lines it appends,
+    ``changes`` are read twice and should come from a written table.  Writes
+    the state of the bills they change and the payment lines they append,
     ``with_history`` also the whole bill after every change.  The caller commits.
     """
-    prev = store.previous(run)
-    bill_state = store.read("bills", prev, B.STATE_DDL)
-    folded, _ = B.fold_lines(B.fold_input(changes, options.null_before), chunks, state=bill_state)
+    prev, bills, payments = store.previous(run), stored_bills(store), stored_payments(store)
+    rows = B.fold_input(changes, options.null_before)
+    folded, _ = B.fold_lines(rows, chunks, state=bills.read(prev, rows))
     headers, lines = B.split_lines(store.write(folded, "folded", run))
-    payments = store.write(lines, "payments", run)
-    store.write(B.end_state(headers, bill_state), "bills", run)
+    payments.write(lines, run)
+    bills.write(B.end_state(headers, None), run)
     if with_history:
-        prior = store.appended("payments", prev, PAYMENT_DDL) if prev is not None else None
-        lines = payments if prior is None else prior.join(
-            headers.select("bill_key").distinct(), "bill_key", "left_semi"
-        ).unionByName(payments)
-        store.write(B.bill_history(headers, lines), "history", run)
+        keys = headers.select("bill_key").distinct()
+        prior = payments.read(prev, keys).join(keys, "bill_key", "left_semi")
+        store.write(B.bill_history(headers, prior.unionByName(lines)), "history", run)
     return headers
 
 
@@ -151,8 +185,7 @@ def run_step(
     """
     spark = store.spark
     prev = store.previous(run)
-    user_state = store.read("users", prev, WIN_DDL_USER)
-    camp_state = store.read("campaigns", prev, WIN_DDL_CAMPAIGN)
+    stored_users, stored_camps = stored_winners(store, S.USER_FEED), stored_winners(store, S.CAMPAIGN_FEED)
     chunks = chunks or inputs.chunks
     if chunks is None:
         chunks = SeqChunks.plan(
@@ -166,8 +199,10 @@ def run_step(
     users = V.user_versions(inputs.users)
     c_in = inputs.campaigns.where(F.col("campaign").isNotNull())
     camps = V.campaign_versions(c_in.where(F.col("campaign.type").isNotNull()), key=F.col("campaign.type"))
-    store.write(V.winner_state(users, user_state), "users", run)
-    store.write(V.winner_state(camps, camp_state), "campaigns", run)
+    stored_users.write(V.winner_state(users), run)
+    stored_camps.write(V.winner_state(camps), run)
+    user_state = stored_users.read(prev, headers.select(F.col("actor_key").alias("key")))
+    camp_state = stored_camps.read(prev)
 
     key = F.col("type") if options.campaign_key == "type" else F.col("actor_key")
     ju = asof_join(headers, F.col("actor_key"), users.rows, "user", chunks, seed=user_state)
@@ -195,30 +230,45 @@ def run_step(
     return counts
 
 
-def seq_ranges(spark: SparkSession, base: str, feeds, n: int) -> list[tuple[int, int]]:
-    """``n`` consecutive half-open seq ranges covering every message of ``feeds``."""
-    raw = None
-    for name in feeds:
-        r = read_feed(spark, base, name).select("seq")
-        raw = r if raw is None else raw.unionByName(r)
+def seq_ranges(spark: SparkSession, base: str, feeds, n: int, after: int | None = None) -> list[tuple[int, int]]:
+    """``n`` consecutive half-open seq ranges covering every message of ``feeds``, or those from ``after`` on."""
+    raw = reduce(DataFrame.unionByName, [read_feed(spark, base, name).select("seq") for name in feeds])
+    if after is not None:
+        raw = raw.where(F.col("seq") >= after)
     row = raw.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if row["lo"] is None:
+        return []
     lo, hi = int(row["lo"]), int(row["hi"]) + 1
     step = max(1, math.ceil((hi - lo) / n))
     return [(lo + i * step, min(hi, lo + (i + 1) * step)) for i in range(n) if lo + i * step < hi]
 
 
-def run_inputs(spark: SparkSession, base: str, lo: int, hi: int, options: EngineOptions) -> RunInputs:
-    """Decoded messages with ``lo <= seq < hi``."""
-    inp = Inputs(spark, base)
+def new_runs(store: RunStore, base: str, feeds, n: int) -> Iterator[tuple[int, int, int]]:
+    """``n`` runs over the messages that no run of the store has taken: run id and seq range, each to be committed."""
+    first = -1 if store.last is None else store.last
+    for i, (lo, hi) in enumerate(seq_ranges(store.spark, base, feeds, n, store.notes(store.last).get("upto")), first + 1):
+        store.note(i, "upto", hi)
+        yield i, lo, hi
+
+
+def between(df: DataFrame, lo: int, hi: int) -> DataFrame:
+    return df.where((F.col("seq") >= F.lit(lo)) & (F.col("seq") < F.lit(hi)))
+
 
-    def rng(df: DataFrame) -> DataFrame:
-        return df.where((F.col("seq") >= F.lit(lo)) & (F.col("seq") < F.lit(hi)))
+def written_payments(store: RunStore, run: int, raw: DataFrame) -> DataFrame:
+    """A run's payment messages, decoded once and written (:func:`perkflow.operators.changes.decoded`)."""
+    return store.write(C.decoded(raw, PAYMENT_ENVELOPE), "decoded-payments", run)
 
-    seqs = [rng(read_feed(spark, base, n).select("seq")) for n in (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)]
+
+def run_inputs(store: RunStore, run: int, base: str, lo: int, hi: int, options: EngineOptions) -> RunInputs:
+    """Decoded messages with ``lo <= seq < hi``."""
+    inp = Inputs(store.spark, base)
+    feeds = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
+    seqs = [between(read_feed(store.spark, base, n).select("seq"), lo, hi) for n in feeds]
     return RunInputs(
-        payments=C.payment_changes(rng(inp.raws(options.payment_feeds)), dedupe=False),
-        users=C.user_changes(rng(inp.raw(S.USER_FEED))),
-        campaigns=C.campaign_records(rng(inp.raw(S.CAMPAIGN_FEED))),
+        payments=C.payment_changes(written_payments(store, run, between(inp.raws(options.payment_feeds), lo, hi)), dedupe=False),
+        users=C.user_changes(between(inp.raw(S.USER_FEED), lo, hi)),
+        campaigns=C.campaign_records(between(inp.raw(S.CAMPAIGN_FEED), lo, hi)),
         chunks=SeqChunks.plan(seqs, target_rows=options.chunk_rows, split=options.split),
     )
 
@@ -227,25 +277,23 @@ def run_all(
     spark: SparkSession, base: str, runs: int = 3, root: str | None = None,
     options: EngineOptions = EngineOptions(), with_history: bool = False,
 ) -> RunStore:
-    """Run the feeds of ``base`` as ``runs`` consecutive daily-style runs."""
+    """Run the new messages of the feeds of ``base`` as ``runs`` consecutive daily-style runs."""
     store = RunStore(spark, root or job_dir(spark, "incremental"))
-    feeds = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
-    for i, (lo, hi) in enumerate(seq_ranges(spark, base, feeds, runs)):
-        run_step(store, i, run_inputs(spark, base, lo, hi, options), options, with_history=with_history)
+    for run, lo, hi in new_runs(store, base, (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED), runs):
+        run_step(store, run, run_inputs(store, run, base, lo, hi, options), options, with_history=with_history)
     return store
 
 
-def rewards_incremental(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
+def rewards_incremental(spark: SparkSession, base: str, runs: int = 3, root: str | None = None) -> DataFrame:
     """The engine as consecutive incremental runs; the union of their rewards."""
-    store = run_all(spark, base, runs)
-    return store.appended("rewards", store.committed()[-1], REWARD_DDL)
+    store = run_all(spark, base, runs, root)
+    rewards = None if store.last is None else store.appended("rewards", store.last, REWARD_DDL)
+    return spark.createDataFrame([], REWARD_DDL) if rewards is None else rewards
 
 
-def bills_table(store: RunStore, upto: int) -> DataFrame:
+def bills_table(store: RunStore, upto: int | None) -> DataFrame:
     """The bills table after run ``upto``: bill state joined to its payment lines."""
-    state = store.read("bills", upto, B.STATE_DDL)
-    lines = store.appended("payments", upto, PAYMENT_DDL)
-    return lines.join(state, "bill_key").select(
+    return stored_payments(store).read(upto).join(stored_bills(store).read(upto), "bill_key").select(
         "bill_key",
         F.col("pos").cast("int").alias("pos"),
         F.col("initiator").alias("initiator_id"),
@@ -255,41 +303,47 @@ def bills_table(store: RunStore, upto: int) -> DataFrame:
     )
 
 
-def upsert_bills_table(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
+def merge_bills(store: RunStore, run: int, base: str, lo: int, hi: int, options: EngineOptions = EngineOptions()) -> None:
+    """Fold the payment changes with ``lo <= seq < hi`` into the stored bills; repeating a run changes nothing."""
+    raw = between(Inputs(store.spark, base).raws(options.payment_feeds), lo, hi)
+    chunks = SeqChunks.plan([raw], target_rows=options.chunk_rows, split=options.split)
+    fold_step(store, run, C.payment_changes(written_payments(store, run, raw), dedupe=False), chunks, options)
+    store.commit(run)
+
+
+def merge_versions(store: RunStore, run: int, base: str, feed: str, lo: int, hi: int) -> None:
+    """Merge the user changes or campaign records with ``lo <= seq < hi``; repeating a run changes nothing."""
+    raw = between(Inputs(store.spark, base).raw(feed), lo, hi)
+    v = V.user_versions(C.user_changes(raw)) if feed == S.USER_FEED else V.campaign_versions(C.campaign_records(raw))
+    stored_winners(store, feed).write(V.winner_state(v), run)
+    store.commit(run)
+
+
+def upsert_bills_table(spark: SparkSession, base: str, runs: int = 3, root: str | None = None) -> DataFrame:
     """A bills table maintained by folding each run's payment changes into the stored bills."""
-    store, options = RunStore(spark, job_dir(spark, "upsert_bills")), EngineOptions()
-    for i, (lo, hi) in enumerate(seq_ranges(spark, base, options.payment_feeds, runs)):
-        raw = Inputs(spark, base).raws(options.payment_feeds).where((F.col("seq") >= lo) & (F.col("seq") < hi))
-        chunks = SeqChunks.plan([raw], target_rows=options.chunk_rows, split=options.split)
-        fold_step(store, i, C.payment_changes(raw, dedupe=False), chunks, options)
-        store.commit(i)
-    return bills_table(store, store.committed()[-1])
-
-
-def _upsert_versions(spark: SparkSession, base: str, feed: str, runs: int, build) -> DataFrame:
-    root = job_dir(spark, f"upsert_{feed}")
-    store = RunStore(spark, root)
-    ddl = WIN_DDL_USER if feed == S.USER_FEED else WIN_DDL_CAMPAIGN
-    for i, (lo, hi) in enumerate(seq_ranges(spark, base, (feed,), runs)):
-        raw = Inputs(spark, base).raw(feed).where((F.col("seq") >= lo) & (F.col("seq") < hi))
-        prev = store.read("table", store.previous(i), ddl)
-        store.write(V.winner_state(build(raw), prev), "table", i)
-        store.commit(i)
-    return store.read("table", store.committed()[-1], ddl)
-
-
-def upsert_users_table(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
+    store = RunStore(spark, root or job_dir(spark, "upsert_bills"))
+    for run, lo, hi in new_runs(store, base, S.PAYMENT_FEEDS, runs):
+        merge_bills(store, run, base, lo, hi)
+    return bills_table(store, store.last)
+
+
+def _upsert_versions(spark: SparkSession, base: str, feed: str, runs: int, root: str | None) -> DataFrame:
+    store = RunStore(spark, root or job_dir(spark, f"upsert_{feed}"))
+    for run, lo, hi in new_runs(store, base, (feed,), runs):
+        merge_versions(store, run, base, feed, lo, hi)
+    return stored_winners(store, feed).read(store.last)
+
+
+def upsert_users_table(spark: SparkSession, base: str, runs: int = 3, root: str | None = None) -> DataFrame:
     """A users table kept by merging each run's user changes: a key changes only to a winning version."""
-    t = _upsert_versions(spark, base, S.USER_FEED, runs, lambda raw: V.user_versions(C.user_changes(raw)))
+    t = _upsert_versions(spark, base, S.USER_FEED, runs, root)
     return t.select(F.col("key").alias("user_key"), F.col("win.rank.seq").alias("winner_seq"),
                     F.col("win.inserted").alias("inserted"), F.col("win.is_special").alias("is_special"),
                     F.col("win.mail").alias("mail"))
 
 
-def upsert_campaigns_table(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
+def upsert_campaigns_table(spark: SparkSession, base: str, runs: int = 3, root: str | None = None) -> DataFrame:
     """The current campaign per type, kept by merging each run's campaign records."""
-    t = _upsert_versions(spark, base, S.CAMPAIGN_FEED, runs,
-                         lambda raw: V.campaign_versions(C.campaign_records(raw)))
+    t = _upsert_versions(spark, base, S.CAMPAIGN_FEED, runs, root)
     return t.select(F.col("key").alias("type_key"), F.col("win.rank.seq").alias("winner_seq"),
                     F.col("win.campaign_id").alias("campaign_id"), F.col("win.version").alias("version"))
-

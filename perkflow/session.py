@@ -98,10 +98,20 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to commit a finished run)."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (used to commit a finished run)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    file = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    text = jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    file.close()
+    return text

@@ -7,9 +7,9 @@ Every job is one streaming query over the feed folders:
       -> drop landing copies (equal seq), however late they come
       -> foreachBatch: the batch engine step on the micro-batch
 
-Stateful steps keep their state in versioned tables under the job folder
-(:class:`perkflow.plans.incremental.RunStore`), one version per micro-batch
-id.  Spark's checkpoint replays an unfinished batch with the same input after
+Stateful steps keep their state in keyed tables under the job folder
+(:mod:`perkflow.plans.state`), to which every micro-batch adds the keys it
+changed.  Spark's checkpoint replays an unfinished batch with the same input after
 a restart, and a replayed batch overwrites only its own output and state
 version, so a stop at any point neither loses nor repeats rows.
 
@@ -36,6 +36,7 @@ from perkflow.plans import incremental as I
 from perkflow.plans.engine import EngineOptions
 from perkflow.plans.feeds import PAYMENT_CHANGE_COLS
 from perkflow.plans.lookups import CAMPAIGN_OUT
+from perkflow.plans.state import KeyedTable
 from perkflow.schemas import FEED_DDL
 from perkflow.session import job_dir
 from perkflow.sources.feeds import read_feed, stream_feed, tag_feed
@@ -182,7 +183,7 @@ def _ready(store: I.RunStore, base: str, new: DataFrame, run: int, names) -> Dat
 
 def _payments_step(store: I.RunStore, ready: DataFrame, run: int, options: EngineOptions) -> tuple[DataFrame, DataFrame]:
     """A run's decoded payment messages, written once, and their changes; sets aside those that no bill can take."""
-    table = store.write(C.decoded(ready.where(F.col("feed").isin(*options.payment_feeds)), D.PAYMENT_ENVELOPE), "decoded-payments", run)
+    table = I.written_payments(store, run, ready.where(F.col("feed").isin(*options.payment_feeds)))
     changes = C.payment_changes(table, dedupe=False)
     store.write(C.fold_rejects(changes), "unfoldable", run)
     return table, changes
@@ -237,7 +238,7 @@ def stream_bills(spark: SparkSession, base: str, root: str | None = None) -> Dat
 def stream_bill_snapshots(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """A continuously updated table of current bills from the payment streams."""
     store = _bills_job(spark, base, root, with_history=False)
-    return I.bills_table(store, store.committed()[-1])
+    return I.bills_table(store, store.last)
 
 
 def rewards_stream(spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -265,15 +266,14 @@ def stream_stage_counts(spark: SparkSession, base: str, root: str | None = None)
 
 def _versions_job(spark: SparkSession, base: str, feed: str, root: str | None, build) -> I.RunStore:
     store = I.RunStore(spark, root or job_dir(spark, f"{feed}_stream"))
-    ddl = I.WIN_DDL_USER if feed == S.USER_FEED else I.WIN_DDL_CAMPAIGN
+    stored = I.stored_winners(store, feed)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        staged = _stage_batch(store, batch, batch_id)
-        v = build(staged)
-        prev = store.read("state", store.previous(batch_id), ddl)
-        h = V.history(v, seed=prev)
+        v = build(_stage_batch(store, batch, batch_id))
+        v = V.Versioned(store.write(v.rows, "changes", batch_id), v.payload)
+        h = V.history(v, seed=stored.read(store.previous(batch_id), v.rows))
         store.write(V.history_table(v, h), "history", batch_id)
-        store.write(V.winner_state(v, prev), "state", batch_id)
+        stored.write(V.winner_state(v), batch_id)
         store.commit(batch_id)
 
     run_stream(feed_stream(spark, base, (feed,)), store.root, batch_fn)
@@ -304,21 +304,13 @@ def stream_to_table(spark: SparkSession, base: str, root: str | None = None) ->
     """Keyed feeds compacted continuously: last message per key wins, a tombstone deletes."""
     names = ("payment_feed", S.USER_FEED, S.CAMPAIGN_FEED)
     store = I.RunStore(spark, root or job_dir(spark, "stream_to_table"))
+    table = KeyedTable(store, "table", TABLE_DDL, ("feed", "key"), "seq")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        staged = _stage_batch(store, batch, batch_id)
-        last = staged.where(F.col("key").isNotNull()).select("feed", "key", "seq", "value")
-        prev = store.read("table", store.previous(batch_id), TABLE_DDL)
-        if prev is not None:
-            last = last.unionByName(prev)
         # Tombstones stay in the stored table so that they keep deleting.
-        merged = last.groupBy("feed", "key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("m")).select(
-            "feed", "key", F.col("m.seq").alias("seq"), F.col("m.value").alias("value")
-        )
-        store.write(merged, "table", batch_id)
+        last = batch.where(F.col("key").isNotNull()).groupBy("feed", "key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("m"))
+        table.write(last.select("feed", "key", "m.*"), batch_id)
         store.commit(batch_id)
 
     run_stream(feed_stream(spark, base, names), store.root, batch_fn)
-    t = store.read("table", store.committed()[-1], TABLE_DDL)
-    return t.where(F.col("value").isNotNull())
-
+    return table.read(store.last).where(F.col("value").isNotNull())

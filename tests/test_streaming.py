@@ -76,7 +76,7 @@ def test_incremental_runs_equal_batch_and_rerun_is_harmless(spark, data_root):
     opts = EngineOptions()
     feeds = (*opts.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
     lo, hi = incremental.seq_ranges(spark, base, feeds, 4)[1]
-    incremental.run_step(store, 1, incremental.run_inputs(spark, base, lo, hi, opts), opts)
+    incremental.run_step(store, 1, incremental.run_inputs(store, 1, base, lo, hi, opts), opts)
     assert _rows(store.appended("rewards", 3, incremental.REWARD_DDL), REWARD_COLS) == want
     assert _rows(incremental.bills_table(store, 3), ["bill_key", "pos", "initiator_id", "payment_id"]) == before
     snap = ["bill_key", "pos", "initiator_id", "type", "state", "payment_id"]
