@@ -52,7 +52,8 @@ class TextEncoder:
         from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: Names of special tokens; a text that holds one is encoded whole, as they are found before words are.
+        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: A control character that merges with nothing, so that it can stand between pieces.
         self.glue = "\x01" if self.encode_one(" ") else " \x01 "
         (self.mark,) = np.frombuffer(self.encode_one(self.glue), "<u4").tolist()
@@ -72,14 +73,15 @@ class TextEncoder:
             self.ids = dict(islice(self.ids.items(), self.cached // 2))
         if len(self.parts) > 2 * self.cached:
             self.parts = dict(islice(self.parts.items(), self.cached))
-        cut = [pieces_of(t) for t in texts]
+        whole = {i: self.encode_one(t) for i, t in enumerate(texts) if any(name in t for name in self.names)}
+        cut = [[] if i in whole else pieces_of(t) for i, t in enumerate(texts)]
         codes = [list(map(self.ids.get, pieces)) for pieces in cut]
         gaps = [[i for i, c in enumerate(code) if c is None] if None in code else [] for code in codes]
         self.learn({pieces[i] for pieces, gap in zip(cut, gaps, strict=True) for i in gap})
         for pieces, code, gap in zip(cut, codes, gaps, strict=True):
             for i in gap:
                 code[i] = self.ids[pieces[i]]
-        return [b"".join(code) for code in codes]
+        return [whole.get(i, b"".join(code)) for i, code in enumerate(codes)]
 
     def cut(self, piece: str) -> tuple[str, str]:
         """A piece's word and the punctuation after it, which have the ids of the piece one after the other."""

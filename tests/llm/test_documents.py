@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from perkflow.llm.codes import decode_ids, encode_ids, read_codes, write_codes
 from perkflow.llm.exact import exact_copies
@@ -109,11 +110,11 @@ def test_mix(docs, empty):
 
 def test_encoder_equals_whole_texts():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
-        encoder = TextEncoder(tokenizer_file(name), cached=50)
-        texts = [*TEXTS.values(), "it's 'sure' \n", "a\0b", "x\x01 y", "<|endoftext|> end"]
+        encoder, plain = TextEncoder(tokenizer_file(name), cached=50), Tokenizer.from_file(tokenizer_file(name))
+        texts = [*TEXTS.values(), "it's 'sure' \n", "a\0b", "x\x01 y", "<|endoftext|> end", "an  <|endoftext|>end<|startoftext|>", "<|ENDOFTEXT|> <|endoftext"]
         for _ in range(2):
             for text, ids in zip(texts, encoder.encode(texts), strict=True):
-                assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+                assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing(docs, empty):
