@@ -129,12 +129,15 @@ def compact_keyed(raw: DataFrame) -> DataFrame:
 
 
 def mail_identity(mail):
-    """Mail text for matching accounts: outer white space trimmed, case folded.
+    """Mail text for matching accounts: outer white space trimmed, Unicode case folded.
 
-    Lower-casing plus the two folds it misses (sharp s and final sigma).
+    Upper case and back brings together what case folding does, but for three
+    letters: sharp s and final sigma remain, and the dotless i, which folding
+    keeps apart from i, is set aside as a character that no text holds.  (Without
+    a step in between, the optimizer would leave out the upper case.)
     """
-    t = F.regexp_replace(mail, r"(?U)^\s+|\s+$", "")
-    return F.regexp_replace(F.regexp_replace(F.lower(t), "ß", "ss"), "ς", "σ")
+    t = F.translate(F.regexp_replace(mail, r"(?U)^\s+|\s+$", ""), "ı", "\uffff")
+    return F.regexp_replace(F.regexp_replace(F.lower(F.translate(F.upper(t), "\uffff", "ı")), "ß", "ss"), "ς", "σ")
 
 
 def shared_mail_accounts(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from perkflow import schemas as S
 from perkflow.plans import lookups
 
@@ -45,6 +47,15 @@ def test_chain_links_three_accounts(spark):
     assert got == {"1": ("1", 3), "2": ("1", 3), "3": ("1", 3)}
 
 
+def test_mails_match_by_case_folding(spark):
+    """Every letter that has case, alone and before another letter, folds together with the same letters as in Python."""
+    texts = [c + end for c in map(chr, [*range(0xD800), *range(0xE000, 0xFFFF)]) if c.casefold() != c or c in "ıßς" for end in ("", "x")]
+    texts += [t.casefold() for t in texts]
+    rows = spark.createDataFrame([(t,) for t in texts], "mail string").select("mail", lookups.mail_identity(F.col("mail")).alias("id")).collect()
+    pairs = {(r.mail.casefold(), r.id) for r in rows}
+    assert len(pairs) == len({p for p, _ in pairs}) == len({i for _, i in pairs})
+
+
 def test_matches_union_find(spark, data_root):
     base = f"{data_root}/sf0.1"
     users = M.user_changes(raw_rows(base, S.USER_FEED))
