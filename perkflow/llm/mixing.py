@@ -25,17 +25,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 PICKED_TOGETHER = 4096
 
 
-def quotas(sizes: dict[str | None, int], weights: Sequence[float], most: int) -> dict[str | None, float]:
+def quotas(sizes: dict[str | None, int], weights: Sequence[float], most: int, total: int | None = None) -> dict[str | None, float]:
     """Words wanted from each source.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and
-    share the sum of all sizes.  No source gives more than ``most`` times its
+    share ``total`` words, or the sum of all sizes.  No source gives more than ``most`` times its
     size; what it can't give is shared again by weight.
     """
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
     out: dict[str | None, float] = {}
-    left, open_ = float(sum(sizes.values())), set(names)
+    left, open_ = float(sum(sizes.values()) if total is None else total), set(names)
     while open_:
         per = left / sum(weight[s] for s in open_)
         full = {s for s in open_ if per * weight[s] >= most * sizes[s]}
@@ -95,7 +95,8 @@ def mix(docs: DataFrame, sources: str = "source", key: str = "doc_id", text: str
     ``sources`` is a text column or, for documents that lie in several
     sources, an array of texts.  Returns ``doc_id, sources`` (an array),
     ``size`` (words), ``source_size`` and ``target`` (both of the document's
-    first source), and ``taken``: ``size`` times the number of copies in the
+    first source; the targets of all sources add up to the words of all
+    documents, each counted once), and ``taken``: ``size`` times the number of copies in the
     mix, at most ``most``.
 
     A null source is a source of its own.  Texts without words, and null, have
@@ -116,7 +117,7 @@ def mix(docs: DataFrame, sources: str = "source", key: str = "doc_id", text: str
     for p, n in patterns.items():
         for s in p:
             sizes[s] += n
-    wanted = quotas(sizes, weights, most)
+    wanted = quotas(sizes, weights, most, sum(patterns.values()))  # words in several sources count once
     taken = flow({s: round(t) for s, t in wanted.items()}, patterns, most)
 
     rows = [(list(p), max(1, r.n // PICKED_TOGETHER), taken[p] // max(n, 1), taken[p] % max(n, 1), sizes[p[0]], wanted[p[0]])

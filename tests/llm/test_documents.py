@@ -108,6 +108,15 @@ def test_mix(docs, empty):
     assert mix(empty).count() == 0
 
 
+def test_mix_of_overlapping_sources_is_as_large_as_the_documents(spark):
+    """Made-up documents of ten words: in both sources, or half of them in one alone."""
+    for alone in (0, 25):
+        rows = [(i, ["a"] if i < alone else ["a", "b"], " ".join(["word"] * 10)) for i in range(50)]
+        got = mix(spark.createDataFrame(rows, "doc_id long, source array<string>, text string")).collect()
+        assert [r.taken for r in got] == [10] * 50
+        assert {r.source_size for r in got} == {500}
+
+
 def test_encoder_equals_whole_texts():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder, plain = TextEncoder(tokenizer_file(name), cached=50), Tokenizer.from_file(tokenizer_file(name))
