@@ -11,6 +11,7 @@ from perkflow.operators import changes as C
 from perkflow.operators.asof import asof_join
 from perkflow.operators.bills import fold_input, fold_lines
 from perkflow.operators.chunks import materialize_once
+from perkflow.operators.replay import numbered
 from perkflow.operators.rewards import apply_rule, campaign_terms_rule, constant_rule
 from perkflow.plans.engine import LITERAL, REWARD_COLS, Engine, EngineOptions, Inputs
 from perkflow.plans.billing import BILL_HEADERS_SQL
@@ -18,6 +19,7 @@ from perkflow.plans.feeds import DECODE_PAYMENT_CHANGES_SQL, composite_records
 from perkflow.plans.lookups import CAMPAIGN_HISTORY_SQL, USER_HISTORY_SQL
 from perkflow.session import job_dir
 from perkflow.sources.feeds import write_messages
+from perkflow.sources.outbox import Topic, deliver
 
 STAGES = ("bill_updates", "user_changes", "campaign_records", "rewards")
 
@@ -126,12 +128,19 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([(s, counts[s]) for s in STAGES], "stage string, rows bigint")
 
 
-def sink_rewards(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Rewards as JSON messages under the actor key, written to a folder (a rerun replaces it)."""
-    target = target or job_dir(spark, "sink_rewards")
+def sink_rewards(spark: SparkSession, base: str, target: str | None = None, topic: Topic | None = None) -> DataFrame:
+    """Rewards as JSON messages under the actor key, written to a folder (a rerun replaces it).
+
+    With ``topic`` they are sent there too; a rerun with the same ``target``
+    sends only those that the topic doesn't hold yet.
+    """
+    target = (target or job_dir(spark, "sink_rewards")).rstrip("/")
     r = Engine.from_folder(spark, base).rewards()
     write_messages(reward_messages(r), target)
-    return spark.read.schema("seq bigint, key string, value string").json(target)
+    sent = spark.read.schema("seq bigint, key string, value string").json(target)
+    if topic is not None:
+        deliver(sent, topic, f"{target}-sending")
+    return sent
 
 
 def rewards_per_campaign(spark: SparkSession, base: str) -> DataFrame:
@@ -237,14 +246,18 @@ def campaign_reward_rules(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def rewards_by_arrival_window(spark: SparkSession, base: str, positions: int = 1000) -> DataFrame:
+def rewards_by_arrival_window(spark: SparkSession, base: str, messages: int = 1000) -> DataFrame:
     """Rewards with update caching: of the updates of a bill within one window, only the last emits.
 
-    A window is ``positions`` places of the arrival order, the way a record
-    cache that is flushed at intervals merges updates of one key.
+    A window is ``messages`` messages of all the engine's feeds in arrival
+    order, the way a record cache that is flushed at intervals merges updates
+    of one key.  ``window_start`` numbers a window's first message, from 1.
     """
     e = Engine.from_folder(spark, base)
-    h = e.headers.select("seq", "bill_key", "actor_key", "type", (F.floor(F.col("seq") / positions) * positions).alias("window_start"))
+    feeds = (*e.options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
+    arrived = numbered(Inputs(spark, base).raws(feeds).select("seq").distinct(), ["seq"])
+    start = F.col("position") - F.pmod(F.col("position") - 1, F.lit(messages))
+    h = e.headers.select("seq", "bill_key", "actor_key", "type").join(arrived, "seq").withColumn("window_start", start)
     last = h.groupBy("bill_key", "window_start").agg(F.max(F.struct("seq", "actor_key", "type")).alias("h"))
     acts = last.select("bill_key", "window_start", "h.*")
     ju = asof_join(acts, F.col("actor_key"), e.user_table.rows, "user", e.chunks)

@@ -101,16 +101,3 @@ def union_feeds(dfs: Iterable[DataFrame]) -> DataFrame:
 def write_messages(df: DataFrame, path: str) -> None:
     """Write ``(seq, key, value)`` messages as JSON lines; a rerun replaces the folder."""
     df.select("seq", "key", "value").write.mode("overwrite").json(path)
-
-
-def write_kafka(df: DataFrame, topic: str, options: dict[str, str]) -> None:
-    """Send ``(key, value)`` messages to a Kafka topic (needs the Spark Kafka connector).
-
-    ``options`` are passed as ``kafka.*`` producer settings.  Kafka's sink is
-    at-least-once: a rerun may send a message again.
-    """
-    w = df.select(F.col("key").cast("string"), F.col("value").cast("string")).write.format("kafka")
-    w = w.option("topic", topic)
-    for k, v in options.items():
-        w = w.option(k if k.startswith("kafka.") else f"kafka.{k}", v)
-    w.save()

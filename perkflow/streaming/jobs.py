@@ -38,8 +38,9 @@ from perkflow.plans.feeds import PAYMENT_CHANGE_COLS
 from perkflow.plans.lookups import CAMPAIGN_OUT
 from perkflow.plans.state import KeyedTable
 from perkflow.schemas import FEED_DDL
-from perkflow.session import job_dir
+from perkflow.session import job_dir, path_exists, read_text, write_text
 from perkflow.sources.feeds import read_feed, stream_feed, tag_feed
+from perkflow.sources.outbox import Topic, deliver
 
 
 def feed_stream(spark: SparkSession, base: str, names, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -169,6 +170,7 @@ def _ready(store: I.RunStore, base: str, new: DataFrame, run: int, names) -> Dat
     Feeds arrive at different speeds, and a bill update must see exactly the
     users and campaigns that came before it.  A feed that has unread messages
     holds the others back to the position it has reached; an idle one doesn't.
+    A run that is repeated after a stop takes the same messages again.
     """
     waiting = store.read("waiting", store.previous(run), WAITING_DDL)
     messages = new if waiting is None else new.unionByName(waiting.select(new.columns))
@@ -176,7 +178,10 @@ def _ready(store: I.RunStore, base: str, new: DataFrame, run: int, names) -> Dat
     seen = new.select("feed", "seq") if reached is None else new.select("feed", "seq").unionByName(reached)
     store.write(seen.groupBy("feed").agg(F.max("seq").alias("seq")), "reached", run)
     ends = dict.fromkeys(names, -1) | {r.feed: r.seq for r in store.read("reached", run, "feed string, seq bigint").collect()}
-    horizon = min((ends[n] for n in _unread(store.spark, base, ends)), default=max(ends.values()))
+    decided = f"{store.root}/horizon/{run}"
+    if not path_exists(store.spark, decided):
+        write_text(store.spark, decided, str(min((ends[n] for n in _unread(store.spark, base, ends)), default=max(ends.values()))))
+    horizon = int(read_text(store.spark, decided))
     store.write(messages.where(F.col("seq") > horizon), "waiting", run)
     return store.write(messages.where(F.col("seq") <= horizon), "ready", run)
 
@@ -207,11 +212,11 @@ def _bills_job(spark: SparkSession, base: str, root: str | None, with_history: b
 
 def _engine_job(
     spark: SparkSession, base: str, root: str | None,
-    options: EngineOptions = EngineOptions(), max_files_per_trigger: int | None = None, messages: bool = False,
+    options: EngineOptions = EngineOptions(), max_files_per_trigger: int | None = None, messages: bool = False, topic: Topic | None = None,
 ) -> I.RunStore:
     """Run the engine on the streams; each run also sets aside what it cannot decode or fold.
 
-    With ``messages`` every run writes its rewards as JSON messages too.
+    With ``messages`` every run writes its rewards as JSON messages too, and sends them to ``topic``.
     """
     store = I.RunStore(spark, root or job_dir(spark, "engine_stream"))
     names = (*options.payment_feeds, S.USER_FEED, S.CAMPAIGN_FEED)
@@ -223,8 +228,13 @@ def _engine_job(
         store.write(C.quarantine([pay, users, camps], dedupe=False), "quarantine", run)
         chunks = SeqChunks.plan([ready], target_rows=options.chunk_rows, split=options.split)
         inputs = I.RunInputs(changes, C.user_changes(users, dedupe=False), C.campaign_records(camps, dedupe=False), chunks)
-        send = (lambda rewards: store.write(reward_messages(rewards), "messages", run)) if messages else None
-        I.run_step(store, run, inputs, options, send=send)
+
+        def send(rewards: DataFrame) -> None:
+            written = store.write(reward_messages(rewards), "messages", run)
+            if topic is not None:
+                deliver(written, topic, f"{store.root}/sending/{run}")
+
+        I.run_step(store, run, inputs, options, send=send if messages else None)
 
     run_stream(feed_stream(spark, base, names, max_files_per_trigger), store.root, step)
     return store
@@ -248,13 +258,14 @@ def rewards_stream(spark: SparkSession, base: str, root: str | None = None, max_
 
 
 def stream_reward_messages(
-    spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, base: str, root: str | None = None, max_files_per_trigger: int | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Rewards sent as JSON messages with every micro-batch; returns all messages sent so far.
 
-    A micro-batch that is replayed after a stop replaces its own messages.
+    A micro-batch that is replayed after a stop replaces its own messages in
+    the job's folder, and sends ``topic`` only those that hadn't got there.
     """
-    store = _engine_job(spark, base, root, max_files_per_trigger=max_files_per_trigger, messages=True)
+    store = _engine_job(spark, base, root, max_files_per_trigger=max_files_per_trigger, messages=True, topic=topic)
     return _all_batches(store, "messages")
 
 

@@ -20,6 +20,11 @@ def terms(seq: int, cid: int, type_: str, kind: str, base: str, end: int | None
     return msg(seq, {"id": cid, "lastChangeTimeInstance": 1, "from": 0, "to": end, "type": type_, "calculationBase": base, "calculationType": kind})
 
 
+def msg_at(seq: int, message: tuple) -> tuple:
+    """The same message at another position."""
+    return (seq, *message[1:])
+
+
 @pytest.mark.parametrize(("text", "outcome"), [
     ('{"after": {"id": 1}} \n', "decoded"), ('{"after": {"id": 1}}{"after": {"id": 2}}', "rejected"),
     ('{"after": {"id": 1}},{"after": {"id": 2}}', "rejected"), ('{"after": {"id": 1}} xx }', "rejected"), ('{"after": {"id": 1}}}', "rejected"),
@@ -68,9 +73,12 @@ def test_a_completed_bill_earns_once_on_each_payment_once(spark):
 
 
 def test_updates_of_one_arrival_window_earn_once(spark):
-    base = write_feeds(spark, {"user_feed": [user(1, "9", 5)], "campaign_feed": [campaign(2, 40, 1, "card")],
-                               "payment_feed": [payment(3, 5, 9, True), payment(4, 5, 9, False), payment(11, 5, 9, False), payment(12, 6, 9, True)]})
-    assert sorted(r.seq for r in rewarding.rewards_by_arrival_window(spark, base, positions=10).collect()) == [4, 11, 12]
+    far = 10**14  # positions have gaps, so windows count messages
+    base = write_feeds(spark, {"user_feed": [msg_at(far, user(1, "9", 5))], "campaign_feed": [msg_at(2 * far, campaign(2, 40, 1, "card"))],
+                               "payment_feed": [msg_at(far * n, payment(n, bill, 9, first)) for n, bill, first in
+                                                ((3, 5, True), (4, 5, False), (4, 5, False), (11, 5, False), (12, 6, True), (13, 5, False), (14, 5, False), (15, 5, False))]})
+    rows = rewarding.rewards_by_arrival_window(spark, base, messages=4).collect()
+    assert sorted((r.window_start, r.bill_key, r.seq // far) for r in rows) == [(1, "5", 4), (5, "5", 14), (5, "6", 12), (9, "5", 15)]
 
 
 def test_messages_and_rejects_of_streamed_and_batch_runs(spark, tmp_path):
