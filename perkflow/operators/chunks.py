@@ -189,3 +189,29 @@ def running_max(
         .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(w)))
         .drop("_carry", CHUNK)
     )
+
+
+def running_latest(rows: DataFrame, key: str, values: list[str], chunks: SeqChunks = SINGLE, order: str = "seq") -> DataFrame:
+    """Replace each of ``values`` by its latest value that is not null in earlier rows of the same ``key``.
+
+    Each result is a struct ``(at, value)`` with the position the value had, or
+    null.  The row itself doesn't count.  ``order`` is unique per key.  Keys
+    larger than a chunk are split, as in :func:`running_max`, for all values at once.
+    """
+    placed = {v: F.when(F.col(v).isNotNull(), F.struct(F.col(order).alias("at"), F.col(v).alias("value"))) for v in values}
+    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    if chunks.single:
+        return rows.withColumns({v: F.max(p).over(w) for v, p in placed.items()})
+    base = materialize_once(rows)
+    hot = chunks.hot_keys(base, key)
+    if hot is not None and not hot:
+        return base.withColumns({v: F.max(p).over(w) for v, p in placed.items()})
+    r = base.withColumn(CHUNK, chunks.chunk_of(F.col(key), F.col(order), hot))
+    ends = (r if hot is None else r.where(F.col(key).isin(hot))).groupBy(key, CHUNK).agg(*[F.max(p).alias(f"_{v}") for v, p in placed.items()])
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumns({f"_{v}": F.max(f"_{v}").over(earlier) for v in values})
+    w = Window.partitionBy(key, CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # What the chunk itself has seen is later than anything carried in.
+    return (r.join(carried, [key, CHUNK], "left")
+            .withColumns({v: F.coalesce(F.max(p).over(w), F.col(f"_{v}")) for v, p in placed.items()})
+            .drop(CHUNK, *[f"_{v}" for v in values]))

@@ -118,18 +118,21 @@ def _bill_sizes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Messages without redeliveries, which have the text of an earlier message of their feed."""
+    text = F.sha2("value", 256).alias("_text")
+    return raw.where(F.col("value").isNotNull()).groupBy("feed", text).agg(
+        F.min(F.struct("seq", "key", "msg_ts", "value")).alias("m")).select("feed", "m.*")
+
+
 def current_payments(raw: DataFrame) -> DataFrame:
     """The payments table behind a change feed: partial updates merged, deletes applied.
 
-    A message with the text of an earlier one of its feed is a redelivery and
-    is ignored, so that it cannot bring back an old state.  Each field has
-    the last value that is not null, of the changes after the payment's last
-    deletion.
+    Redeliveries are ignored, so that they cannot bring back an old state.
+    Each field has the last value that is not null, of the changes after the
+    payment's last deletion.
     """
-    text = F.sha2("value", 256).alias("_text")
-    firsts = raw.where(F.col("value").isNotNull()).groupBy("feed", text).agg(
-        F.min(F.struct("seq", "key", "msg_ts", "value")).alias("m")).select("feed", "m.*")
-    changes = C.payment_changes(firsts, dedupe=False)
+    changes = C.payment_changes(first_deliveries(raw), dedupe=False)
     deleted = changes.where("has_before and not has_after").groupBy("feed", F.col("before_id").alias("id")).agg(
         F.max("seq").alias("_deleted"))
     written = C.drop_deletes(changes).select("feed", "seq", *[C.patched(c).alias(c) for c in C.PAYMENT_IMAGE_COLS])

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from perkflow import schemas as S
-from perkflow.plans import billing, feeds, lookups, rewarding
+from perkflow.plans import billing, feeds, lookups, rewarding, source_audits
 
 CASES = [
     ("redelivered_messages", feeds.redelivered_messages, feeds.REDELIVERED_MESSAGES_SQL),
@@ -49,6 +49,7 @@ CASES = [
     ("stage_counts", rewarding.stage_counts, rewarding.STAGE_COUNTS_SQL),
     ("payment_rewards", rewarding.payment_rewards, rewarding.PAYMENT_REWARDS_SQL),
     ("key_by", lookups.key_by, lookups.KEY_BY_SQL),
+    ("lost_changes", source_audits.lost_changes, source_audits.LOST_CHANGES_SQL),
 ]
 
 
