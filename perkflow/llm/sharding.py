@@ -1,15 +1,16 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-A link is a group of equal texts.  Links of at least a hundredth of a shard
-are placed first, largest first: each goes whole to the fullest shard that has
-room for it.  Only a link that no shard can take whole is cut; it fills the
-emptiest shard and goes on to the next.
-
-Documents of smaller links start on shards by their hash.  In every round each
-link votes for the shard that holds most of it, of those with room for all of
-it, and moves there as a whole as far as the room goes.  Links that find no
-room, and documents without links, then level the shards: they are dealt out
-by size class, largest first, each to the emptiest shard.
+A link is a group of equal texts.  Documents start on shards by their hash.  In
+every round each link votes for the shard that holds most of it, of those with
+room for all of it, and moves there as a whole as far as the room goes.  Links
+of at least a hundredth of a shard move first, the largest of a shard's voters
+before the others.
+
+Only links larger than a shard cannot move: they are placed before all others,
+each filling one shard after the other, emptiest first.  So are large links
+that found no room for all of them.  Smaller ones, and documents without links,
+then level the shards: they are dealt out by size class, largest first, each to
+the emptiest shard.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import reduce
 from heapq import heapify, heapreplace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkflow.llm.common import running_total, written
@@ -30,13 +31,13 @@ from perkflow.llm.common import running_total, written
 OVERHEAD = 16
 
 
-#: Links of at least a shard's capacity divided by this are placed one by one.
+#: Links of at least a shard's capacity divided by this move first.
 LARGE = 100
 
 
-def fitted(links: Iterable[tuple[str, int, int]], shards: int, capacity: int) -> tuple[dict[str, list[tuple[int, int]]], dict[int, int]]:
-    """Place links (name, documents, size of each): shards with their number of documents by link, and the loads."""
-    rooms, homes = [(capacity, s) for s in range(shards)], defaultdict(list)
+def fitted(links: Iterable[tuple[str, int, int]], loads: dict[int, int], shards: int, capacity: int) -> tuple[dict[str, list[tuple[int, int]]], dict[int, int]]:
+    """Place links (name, documents, size of each) beside ``loads``: shards with their number of documents by link, and the new loads."""
+    rooms, homes = sorted((capacity - loads.get(s, 0), s) for s in range(shards)), defaultdict(list)
     for link, n, each in sorted(links, key=lambda x: (-x[1] * x[2], x[0])):
         while n:
             at = bisect_left(rooms, (n * each, -1))
@@ -49,12 +50,13 @@ def fitted(links: Iterable[tuple[str, int, int]], shards: int, capacity: int) ->
     return homes, {s: capacity - room for room, s in rooms}
 
 
-def propagated(linked: DataFrame, loads: dict[int, int], shards: int, capacity: int) -> tuple[DataFrame, DataFrame]:
+def propagated(linked: DataFrame, loads: dict[int, int], shards: int, capacity: int, few: bool = False) -> tuple[DataFrame, DataFrame]:
     """Move links (of ``row, doc_id, size, link``) to the shards that hold most of them, and update ``loads``.
 
     Returns the links that found room (``link, shard``) and the others
     (``row, doc_id, size, link``, one row each).  Rounds end when less than a
-    hundredth of the links still waiting finds room.
+    hundredth of the links still waiting finds room.  If there are only a ``few``
+    thousand, a shard takes the largest first.
     """
     spark = linked.sparkSession
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
@@ -67,7 +69,9 @@ def propagated(linked: DataFrame, loads: dict[int, int], shards: int, capacity:
         best = F.array_max(F.filter("held", lambda h: F.get("rooms", h["shard"]) >= F.col("size")))
         votes = written(waiting.crossJoin(rooms).withColumn("to", best["shard"]).where("to is not null")
                         .select("link", "size", "to", F.get("rooms", F.col("to")).alias("room")), "shard-votes")
-        moves = written(running_total(votes, "size", ["link"], ["to"]).where("before + size <= room").select("link", "size", F.col("to").alias("shard")), "shard-moves")
+        largest = Window.partitionBy("to").orderBy(F.desc("size"), "link").rowsBetween(Window.unboundedPreceding, -1)
+        queued = votes.withColumn("before", F.coalesce(F.sum("size").over(largest), F.lit(0))) if few else running_total(votes, "size", ["link"], ["to"])
+        moves = written(queued.where("before + size <= room").select("link", "size", F.col("to").alias("shard")), "shard-moves")
         found = 0
         for r in moves.groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect():
             loads[r.shard] = loads.get(r.shard, 0) + r["size"]
@@ -129,22 +133,25 @@ def shard(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text")
                                 F.crc32(F.coalesce(body, F.lit(""))).alias("text_crc32"), F.md5(body).alias("link")), "shard-sizes")
     narrow = sized.select("row", "doc_id", "size", F.when(F.col("size") > OVERHEAD, F.col("link")).alias("link"))
     capacity = -(-(sized.agg(F.sum("size")).first()[0] or 0) // shards)
+    all_of_it = F.col("n") * F.col("each")
     shared = written(narrow.where("link is not null").groupBy("link").agg(F.count("*").alias("n"), F.max("size").alias("each")).where("n > 1")
-                     .withColumn("large", F.col("n") * F.col("each") * LARGE >= capacity), "shard-shared")
-    linked = written(narrow.join(shared.select("link", "large"), "link", "left"), "shard-linked")
-
-    homes, loads = fitted(map(tuple, shared.where("large").select("link", "n", "each").collect()), shards, capacity)
-    ends = [(link, [s for s, _ in own], list(accumulate(n for _, n in own))) for link, own in homes.items()]
+                     .withColumn("kind", F.when(all_of_it > capacity, "huge").when(all_of_it * LARGE >= capacity, "large").otherwise("small")), "shard-shared")
+    linked = written(narrow.join(shared.select("link", "kind"), "link", "left"), "shard-linked")
+    of = {kind: linked.where(F.col("kind") == kind).select("row", "doc_id", "size", "link") for kind in ("huge", "large", "small")}
+
+    huge, loads = fitted(map(tuple, shared.where("kind = 'huge'").select("link", "n", "each").collect()), {}, shards, capacity)
+    moved_first, stuck = propagated(of["large"], loads, shards, capacity, few=True)
+    cut, loads = fitted(map(tuple, shared.join(stuck.select("link"), "link").select("link", "n", "each").collect()), loads, shards, capacity)
+    ends = [(link, [s for s, _ in own], list(accumulate(n for _, n in own))) for link, own in (huge | cut).items()]
     plan = docs.sparkSession.createDataFrame(ends, "link string, shards array<int>, ends array<long>")
-    ranked = running_total(linked.where("large").select("row", "doc_id", "size", "link"), F.lit(1), ["doc_id", "row"], ["link"], "rank")
+    ranked = running_total(of["huge"].unionByName(of["large"]), F.lit(1), ["doc_id", "row"], ["link"], "rank")
     large = ranked.join(F.broadcast(plan), "link").select(
         "row", "doc_id", "size", F.get("shards", F.size(F.filter("ends", lambda e: e <= F.col("rank")))).alias("shard"))
 
-    small = linked.where("not large").select("row", "doc_id", "size", "link")
-    moved, waiting = propagated(small, loads, shards, capacity)
-    single = linked.where("large is null").select("row", "doc_id", "size", F.lit(None).cast("string").alias("link"))
+    moved, waiting = propagated(of["small"], loads, shards, capacity)
+    single = linked.where("kind is null").select("row", "doc_id", "size", F.lit(None).cast("string").alias("link"))
     dealt = written(levelled(single.unionByName(waiting), loads, shards), "shard-dealt")
-    whole = small.join(moved.unionByName(dealt.where("link is not null").select("link", "shard")), "link").drop("link")
+    whole = of["large"].unionByName(of["small"]).join(moved_first.unionByName(moved).unionByName(dealt.where("link is not null").select("link", "shard")), "link").drop("link")
     placed = written(large.unionByName(whole).unionByName(dealt.where("link is null").drop("link")), "shard-placed")
     slots = running_total(placed, F.lit(1), ["doc_id", "row"], ["shard"], "slot")
     return slots.join(sized.select("row", "text_crc32"), "row").select("doc_id", "size", "text_crc32", "shard", "slot")

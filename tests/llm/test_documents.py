@@ -20,7 +20,8 @@ from perkflow.llm.near import near_copies
 from perkflow.llm.packing import packed_sequences, patterns_of
 from perkflow.llm.quality import learn_quality, with_quality
 from perkflow.llm.scoring import score_texts
-from perkflow.llm.sharding import shard
+from perkflow.llm import sharding
+from perkflow.llm.sharding import fitted, shard
 from perkflow.llm.tokens import TextEncoder, tokenizer_file
 from perkflow.session import job_dir
 from pyspark.sql import functions as F
@@ -203,6 +204,15 @@ def test_shards_keep_groups_whole(spark):
     assert max(loads.values()) < 1.02 * mean and min(loads.values()) > 0.98 * mean
 
 
+def test_links_move_by_votes(spark, monkeypatch):
+    """On a small table every link is large, and all of them find a shard by votes."""
+    left = []
+    monkeypatch.setattr(sharding, "fitted", lambda links, *rest: fitted(left.append(own := list(links)) or own, *rest))
+    texts = [f"{i % 60:03} made up text" for i in range(400)]
+    rows = shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    assert len({(texts[r.doc_id], r.shard) for r in rows}) <= 60 + sum(map(len, left)) * 7 and sum(map(len, left)) <= 8
+
+
 def test_languages(spark, docs, empty):
     # invented words in two made-up languages
     r = random.Random(2)
