@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkflow.llm.common import text_runs
+from perkflow.llm.common import text_runs, written
 from perkflow.llm.tokens import encoder
 
 #: Parts hold ascending ranges of documents, and segments ascend in each; before: ids of the part's earlier segments; ends: of each document,
@@ -30,6 +30,8 @@ SEGMENTS = ("part long, segment long, before long, n_tokens long, doc_ids array<
 KINDS = [*[pa.int64()] * 4, *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.binary())] * 3]
 NAMES = ["part", "segment", "before", "n_tokens", "doc_ids", "ends", "chunks", "more", "ranks"]
 STEP = 512
+#: Ranges and segments meet in stretches of two to this power of ids.
+STRETCH = 18
 
 
 def encode_ids(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
@@ -100,6 +102,54 @@ def write_codes(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: st
      .mapInArrow(encode, SEGMENTS).write.parquet(path))
 
 
+def placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The segments of a folder with ``first``, the number of ids in all segments before each."""
+    segments = spark.read.schema(SEGMENTS).parquet(path)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(  # a row for each task that wrote
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_first"))
+    return segments.join(F.broadcast(parts), "part").withColumn("first", F.col("part_first") + F.col("before"))
+
+
+def read_tokens(spark: SparkSession, path: str, ranges: DataFrame) -> DataFrame:
+    """Ids at any places of the whole corpus, found by the directories of the codes.
+
+    ``ranges`` has ``start`` and ``stop`` (not included), counted over all
+    documents in order; it may hold many ranges, which may overlap.  Returns
+    ``start, stop, at, ids``: a range's ids (little-endian unsigned 32-bit) from
+    place ``at`` on, in one row for each segment that it touches.  What lies
+    beyond the ids there are is left out, and so are empty and null ranges.
+    Segments without a range are dropped before their codes are read by a task;
+    in the others only the ids of the ranges are decoded.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                first, size, wanted, *levels = (batch.column(c)[row].as_py() for c in ("first", "n_tokens", "wanted", "chunks", "more", "ranks"))
+                for r in wanted:
+                    a, b = max(r["start"], first), min(r["stop"], first + size)
+                    yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in (r["start"], r["stop"], a)]
+                                                     + [pa.array([decode_ids(*levels, a - first, b - first).tobytes()], pa.binary())], ["start", "stop", "at", "ids"])
+
+    segments = placed_segments(spark, path)
+    # Both sides are dealt by stretches of the corpus, so that a range meets only the segments near it.
+    stretch = lambda a, b: F.explode(F.sequence(F.shiftright(a, STRETCH), F.shiftright(b - 1, STRETCH))).alias("stretch")
+    spans = segments.select("part", "segment", "first", (F.col("first") + F.col("n_tokens")).alias("last"))
+    end = spans.agg(F.coalesce(F.max("last"), F.lit(0))).first()[0]
+    asked = ranges.where("start is not null").select(F.greatest(F.col("start").cast("long"), F.lit(0)).alias("start"), F.col("stop").cast("long").alias("stop")).where(
+        (F.col("start") < F.col("stop")) & (F.col("start") < end)).distinct()
+    met = written(asked.select("start", "stop", stretch(F.col("start"), F.least("stop", F.lit(end))))
+                  .join(spans.select("*", stretch(F.col("first"), F.col("last"))), "stretch").where("start < last and first < stop")
+                  .select("part", "segment", "start", "stop").distinct(), "code-ranges")
+    # A segment that many ranges touch is read once for every thousand of them.
+    shares = met.groupBy("part", "segment").agg(F.ceil(F.count("*") / 1000).alias("shares"))
+    wanted = (met.join(shares, ["part", "segment"]).groupBy("part", "segment", F.pmod(F.xxhash64("start", "stop"), "shares").alias("share"))
+              .agg(F.collect_list(F.struct("start", "stop")).alias("wanted")))
+    return segments.join(wanted, ["part", "segment"]).select("first", "n_tokens", "wanted", "chunks", "more", "ranks").mapInArrow(
+        decode, "start long, stop long, at long, ids binary")
+
+
 def read_codes(spark: SparkSession, path: str) -> DataFrame:
     """Read every document back: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``, little-endian unsigned 32-bit."""
 
@@ -115,9 +165,4 @@ def read_codes(spark: SparkSession, path: str) -> DataFrame:
                         [pa.array(keys[some], pa.int64()), pa.array([first + a for a in starts[some]], pa.int64()), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "ids"])
 
-    segments = spark.read.schema(SEGMENTS).parquet(path)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(  # a row for each task that wrote
-        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_first"))
-    placed = segments.join(F.broadcast(parts), "part").withColumn("first", F.col("part_first") + F.col("before"))
-    return placed.mapInArrow(decode, "doc_id long, start long, ids binary")
+    return placed_segments(spark, path).mapInArrow(decode, "doc_id long, start long, ids binary")

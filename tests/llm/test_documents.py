@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from perkflow.llm.codes import decode_ids, encode_ids, read_codes, write_codes
+from perkflow.llm.codes import decode_ids, encode_ids, read_codes, read_tokens, write_codes
 from perkflow.llm.exact import exact_copies
 from perkflow.llm.language import identify, learn_languages
 from perkflow.llm.mixing import flow, mix, quotas
@@ -174,6 +174,24 @@ def test_codes_round_trip(spark, docs):
         at += len(ids) // 4
 
 
+def test_token_ranges_from_files(spark, docs, empty):
+    path, name = job_dir(spark, "codes-test"), tokenizer_file("byte_bpe_50k.json")
+    write_codes(docs, path, name, 2, segment_tokens=500)
+    whole = b"".join(bytes(r.ids) for r in sorted(read_codes(spark, path).collect()))
+    n = len(whole) // 4
+    some = random.Random(6)
+    ranges = [(0, n), (0, 1), (n - 1, n + 50), (n, n + 9), (7, 7), (9, 3), (-5, 2), (None, 4), (4, None), (499, 502), (499, 502)]
+    ranges += [(a, a + 1 + i % 40) for i in range(1500) for a in [some.randrange(600)]]  # more than one share of a segment
+    found = defaultdict(dict)
+    for r in read_tokens(spark, path, spark.createDataFrame(ranges, "start long, stop long")).collect():
+        assert r.at not in found[r.start, r.stop]
+        found[r.start, r.stop][r.at] = bytes(r.ids)
+    expected = {(max(a, 0), b): whole[4 * max(a, 0):4 * b] for a, b in ranges if None not in (a, b) and max(a, 0) < min(b, n)}
+    assert {k: b"".join(v[at] for at in sorted(v)) for k, v in found.items()} == expected
+    write_codes(empty, f"{path}-empty", name, 2)
+    assert read_tokens(spark, f"{path}-empty", spark.createDataFrame([(0, 5)], "start long, stop long")).count() == 0
+
+
 def test_shards(docs, empty):
     rows = shard(docs, 4).collect()
     assert len(rows) == len(ROWS)
