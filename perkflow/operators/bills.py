@@ -40,6 +40,7 @@ PAYMENT_COLS = [f"payment_{c}" for c in PAYMENT_IMAGE_COLS]
 HEADER_COLS = [
     "seq", "feed", "msg_ts", "bill_key", "pos", "initiator_id", "type", "state", "actor_key", "amount_total",
 ]
+BLOCK = 128  # payments that are joined to a bill's changes as one row
 # Stored per-bill state: enough to continue the fold.
 STATE_DDL = (
     "bill_key string, cnt bigint, last_first struct<seq: bigint, type: string, state: int>, "
@@ -293,26 +294,33 @@ def end_state(headers: DataFrame, state: DataFrame | None) -> DataFrame:
     return kept.unionByName(last)
 
 
+def _block(pos: Column) -> Column:
+    return F.floor((pos - 1) / BLOCK)
+
+
+def bill_blocks(headers: DataFrame) -> DataFrame:
+    """Every change with the blocks of payments that its bill then has, one row per block."""
+    spread = int(headers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return headers.select(
+        "seq", "bill_key", "actor_key", "initiator_id", "type", "state", F.col("pos").alias("_upto"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), _block(F.col("pos")))).alias("_block"),
+    ).repartition(spread, "bill_key", "_block")  # by number: few rows here become many, so tasks must not be merged
+
+
 def bill_history(headers: DataFrame, payments: DataFrame) -> DataFrame:
     """The whole bill after every change: one row per change and payment position.
 
-    Each header at position ``k`` is expanded to positions ``1..k`` and joined
-    to the payments on ``(bill_key, pos)``, an equi-join whose rows spread over
-    positions, so a long bill is not one task.  The output itself grows with
-    the square of a bill's length.
+    Payments are gathered in blocks of ``BLOCK`` positions.  A header at position
+    ``k`` meets the blocks up to its own and takes their payments ``1..k``.  So the
+    output, which grows with the square of a bill's length, is made after the
+    last shuffle, and a long bill is spread over its blocks.
     """
-    exp = headers.select(
-        "seq",
-        "bill_key",
-        "actor_key",
-        "initiator_id",
-        "type",
-        "state",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("pos"))).alias("pos"),
-    )
-    return exp.join(payments, ["bill_key", "pos"]).select(
+    blocks = payments.groupBy("bill_key", _block(F.col("pos")).alias("_block")).agg(
+        F.collect_list(F.struct(F.col("pos").alias("_pos"), *PAYMENT_COLS)).alias("_lines"))
+    met = bill_blocks(headers).join(blocks, ["bill_key", "_block"]).select("*", F.inline("_lines"))
+    return met.where(F.col("_pos") <= F.col("_upto")).select(
         "seq",
-        F.col("pos").cast("int").alias("pos"),
+        F.col("_pos").cast("int").alias("pos"),
         "bill_key",
         "actor_key",
         "initiator_id",

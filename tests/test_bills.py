@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from perkflow.operators import bills as B
 from perkflow.plans import billing
 from perkflow.plans.engine import Engine, EngineOptions
 
@@ -71,3 +72,11 @@ def test_history_and_bills_match_model(spark, data_root):
     got_b = sorted(tuple(r) for r in billing.bills(spark, base).select(
         "bill_key", "pos", "initiator_id", "payment_id", "changes").collect())
     assert got_b == want_b
+
+
+def test_changes_of_a_long_bill_meet_blocks_not_single_payments(spark):
+    base = write_feeds(spark, {"payment_feed": [payment(i, 1, 7, i == 1) for i in range(1, 301)]})
+    e = Engine.from_folder(spark, base)
+    assert B.bill_blocks(e.headers).count() <= 300 * (300 // B.BLOCK + 1)
+    got = sorted(tuple(r) for r in e.bill_history().select("seq", "pos").collect())
+    assert got == [(seq, pos) for seq in range(1, 301) for pos in range(1, seq + 1)]
