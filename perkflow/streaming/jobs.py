@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from perkflow import schemas as S
 from perkflow.functions import decode as D
 from perkflow.functions.encode import reward_messages
+from perkflow.operators import bills as B
 from perkflow.operators import changes as C
 from perkflow.operators import versions as V
 from perkflow.operators.chunks import SeqChunks
@@ -194,7 +195,7 @@ def _payments_step(store: I.RunStore, ready: DataFrame, run: int, options: Engin
     return table, changes
 
 
-def _bills_job(spark: SparkSession, base: str, root: str | None, with_history: bool, options: EngineOptions = EngineOptions()) -> I.RunStore:
+def _bills_job(spark: SparkSession, base: str, root: str | None, options: EngineOptions = EngineOptions()) -> I.RunStore:
     """Fold the payment streams into bills; no other feed is read or waited for."""
     store = I.RunStore(spark, root or job_dir(spark, "bills_stream"))
 
@@ -203,7 +204,7 @@ def _bills_job(spark: SparkSession, base: str, root: str | None, with_history: b
         table, changes = _payments_step(store, ready, run, options)
         store.write(C.quarantine([table], dedupe=False), "quarantine", run)
         chunks = SeqChunks.plan([ready], target_rows=options.chunk_rows, split=options.split)
-        I.fold_step(store, run, changes, chunks, options, with_history)
+        I.fold_step(store, run, changes, chunks, options)
         store.commit(run)
 
     run_stream(feed_stream(spark, base, options.payment_feeds), store.root, step)
@@ -241,13 +242,18 @@ def _engine_job(
 
 
 def stream_bills(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Streaming fold of payment changes into bills; every bill update, keyed by initiator."""
-    return _all_batches(_bills_job(spark, base, root, with_history=True), "history")
+    """Streaming fold of payment changes into bills; every bill update, keyed by initiator.
+
+    Micro-batches write each update with the payment it appends.  The whole bills
+    after every change, which grow with the square of a bill's length, are made on reading.
+    """
+    updates = _all_batches(_bills_job(spark, base, root), "folded")
+    return B.bill_history(*B.split_lines(updates))
 
 
 def stream_bill_snapshots(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """A continuously updated table of current bills from the payment streams."""
-    store = _bills_job(spark, base, root, with_history=False)
+    store = _bills_job(spark, base, root)
     return I.bills_table(store, store.last)
 
 

@@ -13,6 +13,8 @@ from perkflow.plans.engine import REWARD_COLS, EngineOptions
 from perkflow.sources.feeds import read_feed
 from perkflow.streaming import jobs
 
+from .feedkit import payment, write_feeds
+
 HIST = ["seq", "pos", "bill_key", "actor_key", "initiator_id", "type", "state", "payment_id", "payment_amount"]
 
 
@@ -136,3 +138,12 @@ def test_rewards_leave_with_the_run_that_can_first_know_them(spark, data_root):
     for run, (low, high) in enumerate(zip([-1, *cuts], [*cuts, 1 << 62])):
         sent = spark.read.parquet(f"{root}/rewards/run={run:08d}")
         assert _rows(sent, REWARD_COLS) == [r for r in want if low < r[0] <= high] != []
+
+
+def test_stream_of_a_long_bill_writes_each_payment_once(spark, tmp_path):
+    n = 60
+    base = write_feeds(spark, {"payment_feed": [payment(i, 1, 7, i == 1) for i in range(1, n + 1)]})
+    got = jobs.stream_bills(spark, base, root=str(tmp_path))
+    assert _rows(got, ["seq", "pos"]) == [(seq, pos) for seq in range(1, n + 1) for pos in range(1, seq + 1)]
+    written = {p.name: spark.read.parquet(str(p)).count() for p in tmp_path.iterdir() if any(p.glob("run=*/**/*.parquet"))}
+    assert written["folded"] == n == max(written.values())
