@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from perkflow import schemas as S
 from perkflow.functions import decode as D
@@ -182,3 +183,24 @@ def test_a_message_is_one_object(spark):
     rows = list(enumerate([*joined, one + "]", whole]))
     got = {r.seq: r.outcome for r in D.decode_frame(spark.createDataFrame(rows, "seq bigint, value string"), D.PAYMENT_ENVELOPE).collect()}
     assert [got[i] for i, _ in rows] == ["rejected"] * 8 + ["decoded"]
+
+
+def test_plain_messages_skip_the_checks_of_single_fields(spark):
+    """Values are made up for the test."""
+    values = {
+        '7, "amount": 2.5, "type": "x"': (True, "decoded", 7),
+        '"7", "amount": 1e3': (True, "decoded", 7),
+        '-9223372036854775808': (False, "decoded", -(2**63)),
+        '9223372036854775808': (False, "rejected", None),
+        '1, "type": "[a]"': (False, "decoded", 1),
+        '1, "type": "a\\u001fb"': (False, "decoded", 1),
+        '"\\u0000"': (False, "rejected", None),
+        '"1\\u001f2"': (False, "rejected", None),
+        '1.5': (False, "rejected", None),
+        'null, "isFirst": "yes"': (False, "rejected", None),
+    }
+    df = spark.createDataFrame([(i, '{"id": ' + v + "}") for i, v in enumerate(values)], "i int, value string")
+    parsed = df.withColumn("p", F.from_json(D.explicit(F.col("value"), D.PAYMENT), D.text_ddl(D.PAYMENT), D.JSON_OPTIONS))
+    plain = [r[0] for r in parsed.orderBy("i").select(D.plain(D.PAYMENT, F.col("value"), F.col("p"))).collect()]
+    got = D.decode_frame(df, D.PAYMENT).orderBy("i").select("outcome", "rec.id").collect()
+    assert [(bool(p), *r) for p, r in zip(plain, got)] == list(values.values())
