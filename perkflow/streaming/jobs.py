@@ -85,7 +85,7 @@ def _decode_job(spark: SparkSession, base: str, names, root: str | None, select)
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         staged = _stage_batch(store, batch, batch_id)
         for n in names:
-            d = D.decode_frame(staged.where(F.col("feed") == n), C.SHAPE_OF_FEED[n])
+            d = store.write(C.decoded(staged.where(F.col("feed") == n), C.SHAPE_OF_FEED[n]), f"outcomes/{n}", batch_id)
             store.write(select(n, d.where(F.col("outcome") != F.lit(D.REJECTED))), f"decoded/{n}", batch_id)
             store.write(
                 d.where(F.col("outcome") == F.lit(D.REJECTED)).select("feed", "seq", "value", "reason"),
@@ -104,7 +104,7 @@ def _all_batches(store: I.RunStore, part: str) -> DataFrame:
 
 
 def _payment_select(name: str, d: DataFrame) -> DataFrame:
-    return C.payment_changes(d.select("feed", "seq", "key", "msg_ts", "value"), dedupe=False).select(*PAYMENT_CHANGE_COLS)
+    return C.payment_changes(d, dedupe=False).select(*PAYMENT_CHANGE_COLS)
 
 
 def source_payments(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def source_users(spark: SparkSession, base: str, root: str | None = None) -> Dat
     """The user feed read as a stream of typed user changes; rejects quarantined."""
 
     def sel(name, d):
-        return C.user_changes(d.select("feed", "seq", "key", "value"), dedupe=False).select(
+        return C.user_changes(d, dedupe=False).select(
             "seq", "table_name", "operation_type", "before", "after"
         )
 
@@ -133,7 +133,7 @@ def source_campaigns(spark: SparkSession, base: str, root: str | None = None) ->
     """The campaign feed read as a stream of typed campaigns; rejects quarantined."""
 
     def sel(name, d):
-        return C.campaign_records(d.select("feed", "seq", "key", "value"), dedupe=False).select("seq", "campaign")
+        return C.campaign_records(d, dedupe=False).select("seq", "campaign")
 
     store = _decode_job(spark, base, (S.CAMPAIGN_FEED,), root, sel)
     return _all_batches(store, f"decoded/{S.CAMPAIGN_FEED}")

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from perkflow import schemas as S
+from perkflow.functions import decode as D
 from perkflow.plans import billing, incremental, lookups, rewarding
 from perkflow.plans.engine import REWARD_COLS, EngineOptions
 from perkflow.sources.feeds import read_feed
@@ -147,3 +148,11 @@ def test_stream_of_a_long_bill_writes_each_payment_once(spark, tmp_path):
     assert _rows(got, ["seq", "pos"]) == [(seq, pos) for seq in range(1, n + 1) for pos in range(1, seq + 1)]
     written = {p.name: spark.read.parquet(str(p)).count() for p in tmp_path.iterdir() if any(p.glob("run=*/**/*.parquet"))}
     assert written["folded"] == n == max(written.values())
+
+
+def test_streamed_messages_are_decoded_once(spark, monkeypatch):
+    base = write_feeds(spark, {"payment_feed": [payment(1, 1, 7, True)]})
+    decode, shapes = D.decode_frame, []
+    monkeypatch.setattr(D, "decode_frame", lambda df, shape, *a: shapes.append(shape) or decode(df, shape, *a))
+    assert _rows(jobs.source_payments(spark, base), ["seq", "after_id"]) == [(1, 1)]
+    assert len(shapes) == len(S.PAYMENT_FEEDS)
