@@ -204,3 +204,22 @@ def test_plain_messages_skip_the_checks_of_single_fields(spark):
     plain = [r[0] for r in parsed.orderBy("i").select(D.plain(D.PAYMENT, F.col("value"), F.col("p"))).collect()]
     got = D.decode_frame(df, D.PAYMENT).orderBy("i").select("outcome", "rec.id").collect()
     assert [(bool(p), *r) for p, r in zip(plain, got)] == list(values.values())
+
+
+def test_values_of_the_right_type_are_parsed_once(spark):
+    """Only messages whose typed values may differ from what was sent are read as text.  Values are made up for the test."""
+    values = {
+        '7, "amount": 2.5, "type": "x"': (True, 7, "x"),
+        '7, "type": 12': (True, 7, "12"),
+        '7, "type": 1.50': (False, 7, "1.50"),
+        '7, "type": "[a]"': (False, 7, "[a]"),
+        '"7", "type": "x"': (False, 7, "x"),
+        '7, "amount": "NaN"': (False, None, None),
+        '7, "type": {"a": 1}': (False, None, None),
+    }
+    df = spark.createDataFrame([(i, '{"id": ' + v + "}") for i, v in enumerate(values)], "i int, value string")
+    w, first = F.col("w"), F.get(F.col("w.m"), F.lit(0))
+    parsed = D.materialize(df, D.wrapped(F.col("value"), D.typed_ddl(D.PAYMENT)), "w").orderBy("i")
+    direct = [r[0] for r in parsed.select(D.whole(w) & D.certain(D.PAYMENT, first)).collect()]
+    got = D.decode_frame(df, D.PAYMENT).orderBy("i").select("rec.id", "rec.type").collect()
+    assert [(d, *r) for d, r in zip(direct, got)] == list(values.values())
