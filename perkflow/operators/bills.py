@@ -72,8 +72,11 @@ def _nonzero(c: Column) -> Column:
 
 
 def _distinct(r: DataFrame, part: list[str], dedupe: bool) -> DataFrame:
-    """Drop landing copies (equal seq) inside the current partitioning."""
-    return r.dropDuplicates([*part, "seq"]) if dedupe else r
+    """Drop landing copies (equal seq) inside the current partitioning, in the order that the scan sorts by anyway."""
+    if not dedupe:
+        return r
+    before = F.lag("seq").over(Window.partitionBy(*part).orderBy("seq"))
+    return r.withColumn("_before", before).where(~F.col("seq").eqNullSafe(F.col("_before"))).drop("_before")
 
 
 def _first_struct() -> Column:
