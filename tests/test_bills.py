@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from perkflow.operators import bills as B
-from perkflow.plans import billing
+from perkflow.plans import billing, engine
 from perkflow.plans.engine import Engine, EngineOptions
 
 from . import model as M
@@ -80,3 +80,11 @@ def test_changes_of_a_long_bill_meet_blocks_not_single_payments(spark):
     assert B.bill_blocks(e.headers).count() <= 300 * (300 // B.BLOCK + 1)
     got = sorted(tuple(r) for r in e.bill_history().select("seq", "pos").collect())
     assert got == [(seq, pos) for seq in range(1, 301) for pos in range(1, seq + 1)]
+
+
+def test_copies_are_dropped_without_an_aggregation(spark):
+    rows = [payment(1, 1, 7, True), payment(2, 1, 8, False), payment(2, 1, 8, False), payment(3, 2, 8, False), payment(3, 2, 8, False)]
+    e = Engine.from_folder(spark, write_feeds(spark, {"payment_feed": rows}))
+    lines = e.bill_lines()
+    assert sorted((r.seq, r.bill_key, r.pos) for r in lines.collect()) == [(1, "1", 1), (2, "1", 2), (3, "2", 1)]
+    assert "Aggregate" not in lines._jdf.queryExecution().optimizedPlan().toString()
