@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkflow import schemas as S
+from perkflow.functions.decode import REJECTED
 from perkflow.functions.keys import key_text
 from perkflow.operators import changes as C
 from perkflow.operators.chunks import running_max
@@ -118,11 +119,20 @@ def _bill_sizes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Messages without redeliveries, which have the text of an earlier message of their feed."""
-    text = F.sha2("value", 256).alias("_text")
-    return raw.where(F.col("value").isNotNull()).groupBy("feed", text).agg(
-        F.min(F.struct("seq", "key", "msg_ts", "value")).alias("m")).select("feed", "m.*")
+def decoded_texts(raw: DataFrame) -> DataFrame:
+    """Decoded payment messages with a hash of their text, by which redeliveries are known."""
+    return C.decoded(raw.withColumn("text_hash", F.sha2("value", 256)), C.SHAPE_OF_FEED[S.PAYMENT_FEEDS[0]])
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Good messages without redeliveries, which have the text of an earlier message of their feed.
+
+    ``messages`` are raw, or decoded by :func:`decoded_texts`.
+    """
+    decoded = messages if "text_hash" in messages.columns else decoded_texts(messages)
+    good = decoded.where(F.col("text_hash").isNotNull() & (F.col("outcome") != F.lit(REJECTED)))
+    return good.groupBy("feed", "text_hash").agg(
+        F.min_by(F.struct("seq", "key", "msg_ts", "outcome", "rec"), "seq").alias("m")).select("feed", "m.*")
 
 
 def current_payments(raw: DataFrame) -> DataFrame:
