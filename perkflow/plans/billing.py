@@ -135,14 +135,14 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
         F.min_by(F.struct("seq", "key", "msg_ts", "outcome", "rec"), "seq").alias("m")).select("feed", "m.*")
 
 
-def current_payments(raw: DataFrame) -> DataFrame:
+def current_payments(decoded: DataFrame) -> DataFrame:
     """The payments table behind a change feed: partial updates merged, deletes applied.
 
     Redeliveries are ignored, so that they cannot bring back an old state.
     Each field has the last value that is not null, of the changes after the
     payment's last deletion.
     """
-    changes = C.payment_changes(first_deliveries(raw), dedupe=False)
+    changes = C.payment_changes(first_deliveries(decoded), dedupe=False)
     deleted = changes.where("has_before and not has_after").groupBy("feed", F.col("before_id").alias("id")).agg(
         F.max("seq").alias("_deleted"))
     written = C.drop_deletes(changes).select("feed", "seq", *[C.patched(c).alias(c) for c in C.PAYMENT_IMAGE_COLS])
@@ -158,9 +158,11 @@ def current_payments(raw: DataFrame) -> DataFrame:
 def replicate_payments(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Write the current payments of both feeds, and beside them the messages that cannot be decoded."""
     target = target or job_dir(spark, "payments")
-    raw = Inputs(spark, base).raws(S.PAYMENT_FEEDS)
-    current_payments(raw).write.mode("overwrite").parquet(f"{target}/current")
-    C.quarantine([C.decoded(raw, C.SHAPE_OF_FEED[S.PAYMENT_FEEDS[0]])]).write.mode("overwrite").parquet(f"{target}/rejected")
+    folder = job_dir(spark, "decoded")
+    decoded_texts(Inputs(spark, base).raws(S.PAYMENT_FEEDS)).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    current_payments(table).write.mode("overwrite").parquet(f"{target}/current")
+    C.quarantine([table]).write.mode("overwrite").parquet(f"{target}/rejected")
     return spark.read.parquet(f"{target}/current")
 
 

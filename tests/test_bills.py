@@ -88,3 +88,11 @@ def test_copies_are_dropped_without_an_aggregation(spark):
     lines = e.bill_lines()
     assert sorted((r.seq, r.bill_key, r.pos) for r in lines.collect()) == [(1, "1", 1), (2, "1", 2), (3, "2", 1)]
     assert "Aggregate" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_current_payments_are_taken_from_decoded_messages(spark):
+    first = payment(1, 1, 7, True, pid=5, amount=1.0)
+    rows = [first, payment(2, 1, 7, True, pid=5, amount=2.0), (3, *first[1:]), (4, None, "{", 0, 4, first[-1])]
+    raw = engine.Inputs(spark, write_feeds(spark, {"payment_feed": rows})).raw("payment_feed")
+    got = billing.current_payments(billing.decoded_texts(raw)).select("id", "amount", "last_seq").collect()
+    assert [tuple(r) for r in got] == [(5, 2.0, 2)]
