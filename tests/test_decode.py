@@ -223,3 +223,29 @@ def test_values_of_the_right_type_are_parsed_once(spark):
     direct = [r[0] for r in parsed.select(D.whole(w) & D.certain(D.PAYMENT, first)).collect()]
     got = D.decode_frame(df, D.PAYMENT).orderBy("i").select("rec.id", "rec.type").collect()
     assert [(d, *r) for d, r in zip(direct, got)] == list(values.values())
+
+
+def test_quoted_numbers_and_booleans_are_read_with_their_types(spark):
+    """Such messages needn't be checked field by field, and give what that check gives.  Values are made up for the test."""
+    values = {
+        '"7"': True,
+        '"-7", "amount" : "12.50", "isFirst":"false"': True,
+        '7, "amount": "-0.0", "taxAmount": "3"': True,
+        '"7", "other": {"amount": "1.5"}, "type": "x \\"id\\": \\"8\\""': True,
+        '"7", "type": 1.50': False,
+        '"007"': False,
+        '7, "amount": "1e3"': False,
+        '7, "amount": "-0"': False,
+        '"7.0"': False,
+        '"7"8': False,
+        '7, "isFirst": "True"': False,
+        '"123456789012345678901"': False,
+    }
+    df = spark.createDataFrame([(i, '{"id": ' + v + "}") for i, v in enumerate(values)], "i int, value string")
+    v, w = F.col("value"), F.col("w")
+    parsed = D.materialize(df, D.read_typed(v, D.PAYMENT), "w").orderBy("i")
+    direct = [r[0] for r in parsed.select(D.whole(w) & D.certain(D.PAYMENT, F.get(F.col("w.m"), F.lit(0)))).collect()]
+    assert direct == list(values.values())
+    checked = D.materialize(df, D.checked(D.PAYMENT, v, F.lit(True)), "d").orderBy("i").select("d.*").collect()
+    got = D.decode_frame(df, D.PAYMENT).orderBy("i").select("outcome", "reason", "rec").collect()
+    assert list(map(str, got)) == list(map(str, checked))
