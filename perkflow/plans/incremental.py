@@ -157,7 +157,7 @@ def fold_step(
     """
     prev, bills, payments = store.previous(run), stored_bills(store), stored_payments(store)
     rows = B.fold_input(changes, options.null_before)
-    folded, _ = B.fold_lines(rows, chunks, state=bills.read(prev, rows))
+    folded, _ = B.fold_lines(rows, chunks, state=bills.carried(prev, rows))
     headers, lines = B.split_lines(store.write(folded, "folded", run))
     payments.write(lines, run)
     bills.write(B.end_state(headers, None), run)
@@ -196,8 +196,8 @@ def run_step(
     camps = V.campaign_versions(c_in.where(F.col("campaign.type").isNotNull()), key=F.col("campaign.type"))
     stored_users.write(V.winner_state(users), run)
     stored_camps.write(V.winner_state(camps), run)
-    user_state = stored_users.read(prev, headers.select(F.col("actor_key").alias("key")))
-    camp_state = stored_camps.read(prev)
+    user_state = stored_users.carried(prev, headers.select(F.col("actor_key").alias("key")))
+    camp_state = stored_camps.carried(prev)
 
     key = F.col("type") if options.campaign_key == "type" else F.col("actor_key")
     ju = asof_join(headers, F.col("actor_key"), users.rows, "user", chunks, seed=user_state)

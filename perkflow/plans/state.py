@@ -63,6 +63,10 @@ class KeyedTable:
             held = {r.bucket: held.get(r.bucket, []) for r in keys.select(self.bucket().alias("bucket")).distinct().collect()}
         return self._rows([path for some in held.values() for _, path in some])
 
+    def carried(self, run: int | None, keys: DataFrame | None = None) -> DataFrame | None:
+        """What a scan after ``run`` continues from (:meth:`read`); None if nothing is stored, so that it needn't look."""
+        return self.read(run, keys) if self.folders(run) else None
+
     def write(self, changed: DataFrame, run: int) -> None:
         """Add the rows that ``run`` changed; they count from its commit on."""
         held = self.folders(self.store.previous(run))

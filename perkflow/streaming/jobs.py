@@ -184,7 +184,7 @@ def _ready(store: I.RunStore, base: str, new: DataFrame, run: int, names) -> Dat
         write_text(store.spark, decided, str(min((ends[n] for n in _unread(store.spark, base, ends)), default=max(ends.values()))))
     horizon = int(read_text(store.spark, decided))
     store.write(messages.where(F.col("seq") > horizon), "waiting", run)
-    return store.write(messages.where(F.col("seq") <= horizon), "ready", run)
+    return messages.where(F.col("seq") <= horizon)  # from tables that are written already
 
 
 def _payments_step(store: I.RunStore, ready: DataFrame, run: int, options: EngineOptions) -> tuple[DataFrame, DataFrame]:

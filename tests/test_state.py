@@ -86,3 +86,11 @@ def test_upserts_of_empty_feeds(spark):
     assert incremental.upsert_campaigns_table(spark, base).count() == 0
     assert incremental.upsert_bills_table(spark, base).count() == 0
     assert incremental.rewards_incremental(spark, base).where(F.col("seq") > 0).count() == 0
+
+
+def test_a_first_run_continues_from_nothing(spark, tmp_path):
+    """Scans then needn't look for a stored value of every key."""
+    t = _table(spark, tmp_path)
+    assert t.carried(None) is None
+    _run(t, 0, [("k", 1, "v")])
+    assert [tuple(r) for r in t.carried(0).collect()] == [("k", 1, "v")]
