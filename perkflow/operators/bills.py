@@ -129,7 +129,7 @@ def fold_lines(
     whole = chunks.single or (hot is not None and not hot)
     if whole:
         part = ["bill_key"]
-        r = (rows if base is None else base).withColumn(CHUNK, F.lit(0).cast("bigint")).repartition(*part)
+        r = chunks.by_key((rows if base is None else base).withColumn(CHUNK, F.lit(0).cast("bigint")), *part)
         if state is not None:
             # A stored bill carries straight into the run's only chunk.
             carried0 = state.select(
@@ -149,9 +149,9 @@ def fold_lines(
         part = ["bill_key", CHUNK]
         base = base.withColumn(CHUNK, chunks.chunk_of(F.col("bill_key"), F.col("seq"), hot))
         split_rows = base if hot is None else base.where(F.col("bill_key").isin(hot))
-        narrow = split_rows.select(*part, "seq", "_f", "_u", "_type", "_state", "payment_amount").repartition(*part)
-        summ = _summaries(_local_scan(_distinct(narrow, part, dedupe), part))
-        r = base.repartition(*part)
+        narrow = split_rows.select(*part, "seq", "_f", "_u", "_type", "_state", "payment_amount")
+        summ = _summaries(_local_scan(_distinct(chunks.by_key(narrow, *part), part, dedupe), part))
+        r = chunks.by_key(base, *part)
 
     if state is not None:
         summ = summ.unionByName(
