@@ -40,6 +40,8 @@ PAYMENT_COLS = [f"payment_{c}" for c in PAYMENT_IMAGE_COLS]
 HEADER_COLS = [
     "seq", "feed", "msg_ts", "bill_key", "pos", "initiator_id", "type", "state", "actor_key", "amount_total",
 ]
+# What the headers are made of; the fold takes rows with or without the rest of the payment.
+HEADER_INPUT_COLS = ["seq", "feed", "msg_ts", "bill_key", "_f", "_u", "_type", "_state", "payment_amount"]
 BLOCK = 128  # payments that are joined to a bill's changes as one row
 # Stored per-bill state: enough to continue the fold.
 STATE_DDL = (
@@ -236,12 +238,17 @@ def fold_lines(
             F.when(in_epoch, F.col("_llast.state")).otherwise(F.col("first_before.state")), F.lit(S.STATE_NONE)
         ).alias("state"),
         (F.coalesce(F.col("amt_before"), F.lit(0.0)) + F.col("_lsum")).alias("amount_total"),
-        *PAYMENT_COLS,
+        *[c for c in PAYMENT_COLS if c in rows.columns],
     ).withColumn("actor_key", F.col("initiator_id").cast("string"))
     headers = h.select(*HEADER_COLS)
     if (whole and state is not None) or hot:
         ends = end_state(headers, state)
-    return h.select(*HEADER_COLS, *PAYMENT_COLS), ends
+    return h.select(*HEADER_COLS, *[c for c in PAYMENT_COLS if c in rows.columns]), ends
+
+
+def fold_headers(rows: DataFrame, chunks: SeqChunks = SINGLE) -> DataFrame:
+    """Only the headers of :func:`fold`: the other payment columns are neither written nor shuffled."""
+    return fold_lines(rows.select(*HEADER_INPUT_COLS), chunks)[0].select(*HEADER_COLS)
 
 
 def split_lines(folded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -62,7 +62,8 @@ def unjoined_bill_updates(spark: SparkSession, base: str) -> DataFrame:
     arrive after the update (a plain per-key minimum, joined back).
     """
     e = Engine.from_folder(spark, base)
-    missed = e.join_users(how="anti").select("seq", "bill_key", "actor_key")
+    updates = e.headers.select("seq", "bill_key", "actor_key")
+    missed = asof_join(updates, F.col("actor_key"), e.user_table.rows, "user", e.chunks, how="anti").drop("user")
     first = e.user_table.rows.groupBy("key").agg(F.min("seq").alias("later_user_seq"))
     return missed.join(first, missed["actor_key"] == first["key"], "left").select(
         "seq", "bill_key", "actor_key", "later_user_seq"

@@ -96,3 +96,12 @@ def test_current_payments_are_taken_from_decoded_messages(spark):
     raw = engine.Inputs(spark, write_feeds(spark, {"payment_feed": rows})).raw("payment_feed")
     got = billing.current_payments(billing.decoded_texts(raw)).select("id", "amount", "last_seq").collect()
     assert [tuple(r) for r in got] == [(5, 2.0, 2)]
+
+
+def test_headers_leave_out_the_payments_they_do_not_need(spark, monkeypatch):
+    written = []
+    keep = B.materialize_once
+    monkeypatch.setattr(B, "materialize_once", lambda df: written.append(df.columns) or keep(df))
+    rows = [payment(i, i % 3, 5, i < 3) for i in range(1, 41)]
+    assert _headers(spark, rows, chunk_rows=7) == _headers(spark, rows)
+    assert len(written) == 1 and [c for c in written[0] if c.startswith("payment_")] == ["payment_amount"]
